@@ -2,19 +2,13 @@
 
 import dataclasses
 import importlib
+import json
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +66,7 @@ class Fitted(Model, MLWritable, MLReadable):
 
     @classmethod
     def read(cls) -> MLReader:
-        return _Reader(cls)
+        return _Reader()
 
 
 class _Writer(MLWriter):
@@ -82,9 +76,12 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         """Write the parts first and their index last, so that a folder with an index is complete."""
-        state = {field.name: getattr(self.model, field.name) for field in dataclasses.fields(self.model)}
-        index = self._save(state, path)
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"state": index})
+        metadata = {
+            **self._save(self.model, path),
+            "uid": self.model.uid,
+            "sparkVersion": self.sparkSession.version,
+        }
+        small_table(self.sparkSession, [[json.dumps(metadata)]], "value string").write.text(f"{path}/metadata")
 
     def _save(self, value: Any, path: str) -> dict:
         if isinstance(value, dict):
@@ -95,20 +92,19 @@ class _Writer(MLWriter):
         if isinstance(value, DataFrame):
             value.write.parquet(path)
             return {"schema": value.schema.toDDL()}
+        named = {"class": f"{type(value).__module__}.{type(value).__name__}"}
+        if isinstance(value, Fitted):
+            state = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
+            return named | {"state": self._save(state, path)}
         if isinstance(value, MLWritable):
             value.write().session(self.sparkSession).save(path)
-            return {"class": f"{type(value).__module__}.{type(value).__name__}"}
+            return named
         return {"value": value}
 
 
 class _Reader(MLReader):
-    def __init__(self, model_class: type[Fitted]):
-        super().__init__()
-        self.model_class = model_class
-
-    def load(self, path: str) -> Fitted:
-        index = DefaultParamsReader.loadMetadata(path, self.sparkSession)["state"]
-        return self.model_class(**self._load(index, path))
+    def load(self, path: str) -> Model:
+        return self._load(DefaultParamsReader.loadMetadata(path, self.sparkSession), path)
 
     def _load(self, entry: dict, path: str) -> Any:
         if "parts" in entry:
@@ -118,22 +114,21 @@ class _Reader(MLReader):
         if "schema" in entry:
             table = self.sparkSession.read.schema(entry["schema"]).parquet(path)
             return Lookup(table, entry["keys"]) if "keys" in entry else table
-        if "class" in entry:
-            return _load_model(self.sparkSession, entry["class"], path)
-        return entry["value"]
-
-
-def _load_model(spark: SparkSession, class_name: str, path: str) -> Model:
-    if not class_name.startswith(("gaugecast.models.", "pyspark.ml.")):
-        raise ValueError(f"{path} holds a model of the unknown class {class_name}.")
-    module, _, name = class_name.rpartition(".")
-    return getattr(importlib.import_module(module), name).read().session(spark).load(path)
-
-
-def fit_once(learner: Estimator, read_rows: Callable[[], DataFrame], path: str, spark: SparkSession) -> Model:
+        if "class" not in entry:
+            return entry["value"]
+        module, _, name = entry["class"].rpartition(".")
+        if not module.startswith(("gaugecast.models.", "pyspark.ml.")):
+            raise ValueError(f"{path} holds a model of the unknown class {entry['class']}.")
+        model_class = getattr(importlib.import_module(module), name)
+        if "state" in entry:
+            return model_class(**self._load(entry["state"], path))
+        return model_class.read().session(self.sparkSession).load(path)
+
+
+def fit_once(spark: SparkSession, learner: Estimator, read_rows: Callable[[], DataFrame], path: str) -> Model:
     """The model saved at `path`. If no complete one is there, `learner` is fitted and saved first."""
     if is_complete(spark, path):
-        return _load_model(spark, DefaultParamsReader.loadMetadata(path, spark)["class"], path)
+        return _Reader().session(spark).load(path)
     model = learner.fit(read_rows())
     model.write().overwrite().save(path)
     touch(spark, f"{path}/_SUCCESS")

@@ -87,5 +87,7 @@ class FittedPreparation(Fitted):
         The station enters by its mean label, the order in which a tree best splits a category.
         Unlike an indicator per station, that keeps the width fixed as the network grows.
         """
-        prepared = self.transform(rows.withColumn("_row", F.struct("*")))
-        return prepared.select("_row.*", input_array(["te_location", *self.features]).alias(name))
+        unfilled = {f"_unfilled_{measure}": F.col(measure) for measure in WEATHER}
+        kept = [f"_unfilled_{column} AS {column}" if column in WEATHER else f"`{column}`" for column in rows.columns]
+        prepared = self.transform(rows.withColumns(unfilled))
+        return prepared.select(*map(F.expr, kept), input_array(["te_location", *self.features]).alias(name))

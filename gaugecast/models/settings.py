@@ -58,6 +58,7 @@ CALIBRATOR = TreeSettings(max_depth=5, learning_rate=0.2, n_trees=5000)
 # pass over the rows per level.
 GLOBAL_TREES = 20
 STATION_TREES = 40
+GRID_TREES = 100
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """MLlib's gradient-boosted trees, made repeatable and safe on degenerate rows."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from gaugecast.models.base import Fitted
 from gaugecast.models.settings import SEED, TreeSettings
+from gaugecast.schema import KEY
 
-# Candidate thresholds per input. Rain has a long tail that MLlib's default of 32 would lump together.
-SPLIT_BINS = 128
+# MLlib checkpoints its running predictions after so many trees, which keeps their lineage short.
+TREES_PER_CHECKPOINT = 25
 
 # Examples get a partition per so many rows; few examples are still cut into several partitions.
 ROWS_PER_PARTITION = 250_000
@@ -37,7 +38,7 @@ class Examples:
     only_label: float | None
 
     def boost(self, settings: TreeSettings, loss: str = "squared") -> "FittedTrees":
-        """Fit trees with "squared", "absolute" or "logistic" loss.
+        """Fit trees with "squared" or "logistic" loss.
 
         MLlib measures the gain of a split per row rather than in total, so `min_gain` is divided by
         the rows. It has no leaf penalties, and counts the rows of a leaf rather than their weight.
@@ -54,7 +55,7 @@ class Examples:
             minInfoGain=settings.min_gain / self.count,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.column_share)),
-            maxBins=SPLIT_BINS,
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=SEED,
         )
         model = estimator.fit(self.rows).setFeaturesCol("_features").setPredictionCol("_output")
@@ -65,26 +66,27 @@ class Examples:
 
 @contextmanager
 def training_examples(
-    rows: DataFrame, key: Sequence[str], inputs: Column, label: Column, weight: Column | None = None
+    rows: DataFrame, prepared: DataFrame, inputs: Column, label: Column, weight: Column | None = None, fits: int = 1
 ) -> Iterator[Examples]:
-    """The labelled `rows` as `Examples`, cached while the block runs.
+    """The labelled `rows` as `Examples` for so many simultaneous `fits`, cached while the block runs.
 
-    MLlib draws its random rows per partition. So the examples are laid out by their unique `key`
-    in a number of partitions that follows from the row count alone: the same rows then give the
-    same trees whatever their order, the size of the cluster or the executors lost on the way.
+    `prepared` holds the same rows with their `inputs`, and is computed only once. MLlib draws its
+    random rows per partition, so the examples are laid out by key in a number of partitions that
+    follows from their count. The same rows then give the same trees whatever their order, the size
+    of the cluster or the executors lost on the way.
     """
-    rows = rows.where(label.isNotNull())
-    count, lowest, highest = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
-    few = min(math.ceil(count / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_FEW_ROWS)
+    count, lowest, highest = rows.agg(F.count(label), F.min(label), F.max(label)).first()
+    few = min(math.ceil(count / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_FEW_ROWS // fits)
     examples = (
-        rows.select(
-            F.struct(*key).alias("key"),
+        prepared.where(label.isNotNull())
+        .select(
+            *KEY,
             inputs.alias("inputs"),
             label.cast("double").alias("label"),
             (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
         )
-        .repartition(max(math.ceil(count / ROWS_PER_PARTITION), few, 1), "key")
-        .sortWithinPartitions("key")
+        .repartition(max(math.ceil(count / ROWS_PER_PARTITION), few, 1), *KEY)
+        .sortWithinPartitions(*KEY)
         .select(array_to_vector(F.col("inputs")).alias("features"), "label", "weight")
         .persist()
     )

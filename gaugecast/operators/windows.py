@@ -4,7 +4,8 @@ They count rows, not days: on a panel with gaps, lag 1 is the previous report. A
 partitioning and order, so any number of them costs one shuffle and one sort.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,14 +13,6 @@ from pyspark.sql import functions as F
 from gaugecast.functions.numeric import median_of_sorted
 from gaugecast.schema import MEAN_TEMP, MEAN_WIND, PEAK_60, present
 
-_AGGREGATES = {
-    "mean": F.avg,
-    "sum": F.sum,
-    "min": F.min,
-    "max": F.max,
-    "std": F.stddev_samp,
-    "var": F.var_samp,
-}
 STATISTICS = ("count", "mean", "sum", "min", "max", "median", "std", "var")
 
 
@@ -60,22 +53,47 @@ def with_trailing_stats(
     if unknown:
         raise ValueError(f"Unknown statistics {sorted(unknown)}; choose from {STATISTICS}.")
     order = station_days()
-    sorted_values, added = {}, {}
+    framed, added = {}, {}
     for column in present(panel, spans):
         for k in spans[column]:
-            frame, needed = order.rowsBetween(-k, -1), k if min_values is None else min_values
+            aggregate = partial(_framed_aggregate, framed, column, k, order.rowsBetween(-k, -1))
+            needed = k if min_values is None else min_values
             for statistic in statistics:
-                if statistic == "count":
-                    value = F.count(column).over(frame).cast("int")
-                elif statistic == "median":
-                    sorted_values[f"_{column}_{k}"] = F.sort_array(F.collect_list(column).over(frame))
-                    value = median_of_sorted(F.col(f"_{column}_{k}"))
-                else:
-                    value = _AGGREGATES[statistic](column).over(frame)
+                value = _statistic(statistic, aggregate, from_sorted="median" in statistics)
                 if needed > 1 and statistic != "count":
-                    value = F.when(F.count(column).over(frame) >= needed, value)
+                    value = F.when(aggregate(F.count) >= needed, value)
                 added[name.format(column=column, statistic=statistic, k=k)] = value
-    return _with_filled(panel.withColumns(sorted_values), added, fill_value).drop(*sorted_values)
+    return _with_filled(panel.withColumns(framed), added, fill_value).drop(*framed)
+
+
+def _framed_aggregate(framed: dict[str, Column], column: str, k: int, frame: WindowSpec, function: Callable) -> Column:
+    """The column of `framed` that holds `function` over `frame`.
+
+    Spark evaluates a sliding frame anew for every row and aggregate, so each is asked for only once.
+    """
+    name = f"_{function.__name__}_{column}_{k}"
+    if name not in framed:
+        value = function(column).over(frame)
+        framed[name] = F.sort_array(value) if function is F.collect_list else value
+    return F.col(name)
+
+
+def _statistic(statistic: str, aggregate: Callable[[Callable], Column], from_sorted: bool) -> Column:
+    """One of `STATISTICS`. Once the values are sorted for a median, they also give the count and the range."""
+    match statistic, from_sorted:
+        case "median", _:
+            return median_of_sorted(aggregate(F.collect_list))
+        case "min" | "max", True:
+            return F.try_element_at(aggregate(F.collect_list), F.lit(1 if statistic == "min" else -1))
+        case "count", True:
+            return F.size(aggregate(F.collect_list))
+        case "mean", True:
+            return F.try_divide(aggregate(F.sum), F.size(aggregate(F.collect_list)))
+        case "count", False:
+            return aggregate(F.count).cast("int")
+        case "std", _:
+            return F.sqrt(aggregate(F.var_samp))
+    return aggregate({"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "var": F.var_samp}[statistic])
 
 
 def _with_filled(panel: DataFrame, added: dict[str, Column], fill_value: float | None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.models.settings import GLOBAL_TREES
+from gaugecast.models.settings import GRID_TREES
 from gaugecast.models.stacking import (
     BASE_PREDICTIONS,
     BlendSearch,
@@ -36,7 +36,7 @@ def _read_comparable(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def evaluation_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_trees: int | None = GLOBAL_TREES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_trees: int | None = GRID_TREES
 ) -> DataFrame:
     """Run the whole evaluation: stack, blend and calibrate the logged forecasts, and compare all models.
 
@@ -93,7 +93,7 @@ def stack_linear(spark: SparkSession, input_dir: str) -> DataFrame:
     return model.transform(rows).select("forecast_id", *fitted, model.output)
 
 
-def stack_trees(spark: SparkSession, input_dir: str, max_trees: int | None = GLOBAL_TREES) -> DataFrame:
+def stack_trees(spark: SparkSession, input_dir: str, max_trees: int | None = GRID_TREES) -> DataFrame:
     """Combine the two base predictions with boosted trees fitted against the truth."""
     rows = _read_log(spark, input_dir)
     model = TreeStacker(max_trees=max_trees).fit(rows)
@@ -122,7 +122,7 @@ def calibrate_isotonic(spark: SparkSession, input_dir: str) -> DataFrame:
     return model.transform(rows).select("forecast_id", model.prediction, model.output)
 
 
-def calibrate_trees(spark: SparkSession, input_dir: str, max_trees: int | None = GLOBAL_TREES) -> DataFrame:
+def calibrate_trees(spark: SparkSession, input_dir: str, max_trees: int | None = GRID_TREES) -> DataFrame:
     """Correct the ensemble's bias with an outlier-resistant tree map from prediction to truth."""
     rows = _read_log(spark, input_dir)
     model = TreeCalibrator(max_trees=max_trees).fit(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugecast.operators.correlation import best_neighbors, correlate_stations, likely_neighbors
 from gaugecast.operators.history import CLOSE_MIN_R, CLOSE_NEIGHBORS, RAIN_LAGS
 from gaugecast.operators.neighbors import (
-    listed_edges,
+    NeighborGraph,
     with_neighbor_axis_lags,
     with_neighbor_day_lags,
     with_neighbor_row_lags,
@@ -49,16 +49,16 @@ def _rain_and_register(spark: SparkSession, input_dir: str) -> tuple[DataFrame,
 def neighbor_day_lag(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each station-day its listed neighbours' mean and maximum rain on that day and the day before."""
     panel, stations = _rain_and_register(spark, input_dir)
-    return with_neighbor_day_lags(panel, listed_edges(stations), (0, 1), value="rain").drop("rain")
+    return with_neighbor_day_lags(panel, NeighborGraph.listed_in(stations), (0, 1), value="rain").drop("rain")
 
 
 def neighbor_row_lag(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lag the listed neighbours' mean rain along each station's own rows."""
     panel, stations = _rain_and_register(spark, input_dir)
-    return with_neighbor_row_lags(panel, listed_edges(stations), (1, 2, 3), stations, value="rain").drop("rain")
+    return with_neighbor_row_lags(panel, NeighborGraph.listed_in(stations), (1, 2, 3), stations, value="rain").drop("rain")
 
 
 def neighbor_axis_lag(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lag the listed neighbours' mean rain along the dates of the whole panel, up to 91 steps back."""
     panel, stations = _rain_and_register(spark, input_dir)
-    return with_neighbor_axis_lags(panel, listed_edges(stations), RAIN_LAGS, value="rain").drop("rain")
+    return with_neighbor_axis_lags(panel, NeighborGraph.listed_in(stations), RAIN_LAGS, value="rain").drop("rain")

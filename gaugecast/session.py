@@ -21,6 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feature projections are wide, and the JVM does not compile methods above 8,000 bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -53,5 +54,6 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     would merge such work into a few long tasks.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
