@@ -34,7 +34,7 @@ def bin_index(value: Column, edges: Sequence[float], include_lowest: bool = True
     return index
 
 
-def double_array(values: Sequence[float | None]) -> Column:
+def double_array(values: Sequence[float]) -> Column:
     """An array literal that reaches Spark in one piece, where `lit` would send each element apart."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugecast.functions.dates import time_sigmoid
 from gaugecast.models.base import Fitted, Learner, Lookup
@@ -131,13 +130,13 @@ class FittedDesign(Fitted):
         hot = F.array_compact(F.array("position"))
         measures = F.array(*[F.coalesce(name, F.lit(float("nan"))) for name in self.measures])
         sparse = F.struct(
-            F.lit(0).alias("type"),
+            F.lit(0).cast("tinyint").alias("type"),
             F.lit(width).alias("size"),
             F.concat(hot, F.lit(list(range(self.n_stations, width)))).alias("indices"),
             F.concat(F.array_repeat(F.lit(1.0), F.size(hot)), measures).alias("values"),
         )
-        # Spark has no cast from a struct to a vector, but it reads a vector from the struct's JSON.
-        vector = F.from_json(F.to_json(F.struct(sparse.alias("v"))), StructType().add("v", VectorUDT())).v
+        # Spark has no cast from a struct to a vector, but in Arrow the two are laid out alike.
+        vector = F.arrow_udf(lambda same: same, VectorUDT())(sparse)
         return self.positions.attach(rows).select(*rows.columns, vector.alias("features"))
 
     def unpack(self, vectors: DataFrame) -> DataFrame:

@@ -39,19 +39,27 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
 
 
 def audit_repeated_keys(reports: DataFrame) -> DataFrame:
-    """The station-days with several rows. More than one of `n_versions` means that they conflict."""
+    """The station-days with several rows. More than one of `n_versions` means that they conflict.
+
+    Their rows are reduced to reports, then to versions, then to days, so no task gets a whole day.
+    """
+    measures = present(reports, MEASURES)
     repeated = reports.groupBy(KEY).count().where("count > 1")
-    version = F.struct(*[(F.col(name) + 0.0).alias(name) for name in present(reports, MEASURES)])
-    per_version = (
+    per_report = (
         reports.join(repeated, KEY, "left_semi")
-        .groupBy(*KEY, version)
+        .groupBy("report_id")
         .agg(
+            *[F.any_value(name).alias(name) for name in (*KEY, *measures)],
             F.count("*").alias("n_rows"),
-            F.count_distinct("report_id").alias("n_reports"),
-            F.max("report_id").alias("report_id"),
             F.max("received_at").alias("received_at"),
         )
     )
+    per_version = per_report.groupBy(*KEY, *measures).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_reports"),
+        F.max("report_id").alias("report_id"),
+        F.max("received_at").alias("received_at"),
+    )
     return per_version.groupBy(KEY).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_reports").alias("n_reports"),

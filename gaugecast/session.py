@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     # Feature projections are wide, and the JVM does not compile methods above 8,000 bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A station's whole record fits in a window's fast in-memory buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "100000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
