@@ -21,7 +21,19 @@ from gaugecast.plans import (
 )
 from gaugecast.streaming import jobs as streaming
 
-JOB_MODULES = (intake, cleaning, exploration, neighbors, features, splits, training, stations, forecasting, evaluation, streaming)
+JOB_MODULES = (
+    intake,
+    cleaning,
+    exploration,
+    neighbors,
+    features,
+    splits,
+    training,
+    stations,
+    forecasting,
+    evaluation,
+    streaming,
+)
 
 
 def _is_job(member: object, module: object) -> bool:

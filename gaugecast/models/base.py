@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.session import concurrently, small_table
-from gaugecast.sources.storage import is_complete, materialize, touch
+from gaugecast.sources.storage import is_complete, output_folder, touch, write_table
 
 
 class Lookup:
     """Fitted statistics with one row per value of `keys`, or a single row if there are no keys.
 
-    A keyed lookup grows with the stations, so it stays a table and Spark chooses the join by its
-    size. The single row is turned into literals.
+    A keyed lookup grows with the stations, so it is a written table, which Spark broadcasts only if
+    its files are small. The single row is turned into literals.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -31,7 +31,7 @@ class Lookup:
     def compute(cls, statistics: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Evaluate `statistics` now, so that the lookup no longer depends on the rows behind them."""
         if keys:
-            return cls(materialize(statistics), keys)
+            return cls(write_table(statistics, output_folder(statistics.sparkSession)), keys)
         return cls(small_table(statistics.sparkSession, [statistics.first()], statistics.schema), keys)
 
     @cached_property

@@ -3,7 +3,7 @@
 `models` maps the short name that a model has in reports to the column with its predictions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +35,10 @@ def with_errors(rows: DataFrame, models: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(errors)
 
 
-def overall_rmse(rows: DataFrame, models: Mapping[str, str]) -> DataFrame:
-    """One row: the row count and each model's root mean squared error."""
+def overall_rmse(rows: DataFrame, models: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """The row count and each model's root mean squared error, in one row or one per group of `by`."""
     errors = [root_mean_square(_error(column)).alias(f"rmse_{name}") for name, column in models.items()]
-    return rows.agg(F.count("*").alias("n_rows"), *errors)
+    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), *errors)
 
 
 def station_mae(rows: DataFrame, models: Mapping[str, str]) -> DataFrame:

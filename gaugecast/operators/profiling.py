@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.operators.distributions import QUARTILES
@@ -12,8 +12,9 @@ from gaugecast.sources.storage import materialize
 
 # 2^14 registers count distinct values with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Sketched quantiles are off by at most 1/20,000 of the rows.
-QUANTILE_SKETCH_ACCURACY = 20_000
+# A sketched quantile is off by at most one in so many rows. The far tail needs the finer sketch.
+QUARTILE_SKETCH_ACCURACY = 2_000
+TAIL_SKETCH_ACCURACY = 20_000
 
 
 def overview(reports: DataFrame) -> DataFrame:
@@ -113,27 +114,26 @@ def busiest_station_totals(panel: DataFrame, count: int = 5) -> DataFrame:
 
 def sketch_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: exact count and range, and sketched distinct count and quartiles, in one pass."""
-    cells = rows.unpivot([], list(columns), "column_name", "value")
-    value = F.col("value") + 0.0
-    distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
-    quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_SKETCH_ACCURACY)
-    names = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))), F.lit(None))
-    return (
-        cells.union(names)
-        .groupBy("column_name")
-        .agg(
+
+    def profile(name: str) -> Column:
+        value = F.col(name) + 0.0
+        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+        quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUARTILE_SKETCH_ACCURACY)
+        return F.struct(
+            F.lit(name).alias("column_name"),
             F.count(value).alias("n_values"),
             F.hll_sketch_estimate(distinct).alias("n_distinct"),
             F.min(value).alias("min_value"),
-            *[quartiles[place].alias(name) for place, name in enumerate(QUARTILES)],
+            *[quartiles[place].alias(quartile) for place, quartile in enumerate(QUARTILES)],
             F.max(value).alias("max_value"),
         )
-    )
+
+    return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def sketch_rain_by_month(panel: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     """Per calendar month with rain values: their count, sketched quantiles and maximum."""
-    sketched = F.percentile_approx(RAIN, list(probabilities.values()), QUANTILE_SKETCH_ACCURACY)
+    sketched = F.percentile_approx(RAIN, list(probabilities.values()), TAIL_SKETCH_ACCURACY)
     return (
         panel.where(F.isnotnull(RAIN))
         .groupBy(F.month("date").alias("month"))

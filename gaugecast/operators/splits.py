@@ -61,6 +61,13 @@ def with_holdout(rows: DataFrame, months: int = VALIDATION_MONTHS, include_cutof
     return rows.withColumn("cutoff", cutoff).withColumn("role", _role(validates))
 
 
+def with_date_holdout(rows: DataFrame, share: float) -> DataFrame:
+    """Add a `role` that validates the latest `share` of the distinct dates, the same for all stations."""
+    dates = sorted(row.date for row in rows.select("date").distinct().collect())
+    held_out = dates[len(dates) - int(share * len(dates)) :]
+    return rows.withColumn("role", _role(F.col("date") >= held_out[0] if held_out else F.lit(False)))
+
+
 def mask_validation_rain(rows: DataFrame) -> DataFrame:
     """Blank the rain of validation rows, so that they look like days still to be forecast."""
     return rows.withColumn(RAIN, F.when(F.col("role") == TRAIN, F.col(RAIN)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugecast.schema import LABEL
@@ -43,9 +43,12 @@ def with_tail_weights(rows: DataFrame) -> DataFrame:
     )
 
 
-def dry_per_wet() -> Column:
-    """Aggregate: dry rows per wet row, the weight that balances the two classes; null without wet rows."""
-    return F.try_divide(F.count("is_wet") - F.sum("is_wet"), F.sum("is_wet"))
+def dry_per_wet(over: WindowSpec | None = None) -> Column:
+    """Dry rows per wet row of a group or window, the weight that balances the two; null without wet rows."""
+    n_rows, n_wet = F.count("is_wet"), F.sum("is_wet")
+    if over is not None:
+        n_rows, n_wet = n_rows.over(over), n_wet.over(over)
+    return F.try_divide(n_rows - n_wet, n_wet)
 
 
 def wet_weights(rows: DataFrame) -> DataFrame:

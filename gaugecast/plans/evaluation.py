@@ -17,6 +17,7 @@ from gaugecast.models.stacking import (
 )
 from gaugecast.operators import delivery, metrics
 from gaugecast.operators.panel import latest_per_day
+from gaugecast.operators.splits import train_rows, with_date_holdout
 from gaugecast.plans.inputs import read_rain
 from gaugecast.schema import KEY, LABEL
 from gaugecast.session import concurrently
@@ -35,24 +36,29 @@ def _read_comparable(spark: SparkSession, input_dir: str) -> DataFrame:
     return _read_log(spark, input_dir).dropna(subset=[*LOGGED_MODELS.values(), LABEL])
 
 
+def _fit_second_level(rows: DataFrame, max_trees: int | None) -> tuple[PipelineModel, dict[str, str]]:
+    """All stackers and calibrators as one model, and the prediction column of each and of the logged models."""
+    learners = (
+        LinearStacker(output="stack_linear"),
+        TreeStacker(output="stack_trees", max_trees=max_trees),
+        BlendSearch(output="blend_search"),
+        IsotonicCalibrator(output="calibrate_isotonic"),
+        TreeCalibrator(output="calibrate_trees", max_trees=max_trees),
+    )
+    fitted = concurrently(rows.sparkSession, *[partial(learner.fit, rows) for learner in learners])
+    return PipelineModel(fitted), LOGGED_MODELS | {learner.output: learner.output for learner in learners}
+
+
 def evaluation_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_trees: int | None = GRID_TREES
 ) -> DataFrame:
     """Run the whole evaluation: stack, blend and calibrate the logged forecasts, and compare all models.
 
-    Everything is fitted and scored on the same rows, so the errors are lower bounds. Writes
+    Everything is fitted and scored on the same rows, which flatters the flexible models. Writes
     `predictions`, `rmse`, `mae_by_station`, `mae_by_intensity` and `worst_stacker_errors`.
     """
     folder, rows = output_folder(spark, output_dir), _read_comparable(spark, input_dir)
-    learners = (
-        LinearStacker(output="stack_linear"),
-        TreeStacker(output="stack_trees", max_trees=max_trees),
-        BlendSearch(output="blend_search"),
-        IsotonicCalibrator(output="calibrate_isotonic"),
-        TreeCalibrator(output="calibrate_trees", max_trees=max_trees),
-    )
-    fitted = PipelineModel(concurrently(spark, *[partial(learner.fit, rows) for learner in learners]))
-    models = LOGGED_MODELS | {learner.output: learner.output for learner in learners}
+    fitted, models = _fit_second_level(rows, max_trees)
     scored = write_table(metrics.with_errors(fitted.transform(rows), models), f"{folder}/predictions")
     return write_tables(
         folder,
@@ -63,6 +69,19 @@ def evaluation_report(
     )["rmse"]
 
 
+def evaluation_holdout(
+    spark: SparkSession, input_dir: str, held_out_share: float = 0.25, max_trees: int | None = GRID_TREES
+) -> DataFrame:
+    """Tell whether stacking or calibrating pays off on days that it was not fitted on.
+
+    The latest dates of the log are held out. One row per `role` has every model's error, and the gap
+    between the two rows is how much each model overfits.
+    """
+    rows = with_date_holdout(_read_comparable(spark, input_dir), held_out_share)
+    fitted, models = _fit_second_level(train_rows(rows), max_trees)
+    return metrics.overall_rmse(fitted.transform(rows), models, by=["role"])
+
+
 def forecast_log_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the latest logged forecast of every station-day as the CSV export `forecast`."""
     latest = latest_per_day(_read_log(spark, input_dir), "forecast_id")

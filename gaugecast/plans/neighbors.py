@@ -55,7 +55,8 @@ def neighbor_day_lag(spark: SparkSession, input_dir: str) -> DataFrame:
 def neighbor_row_lag(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lag the listed neighbours' mean rain along each station's own rows."""
     panel, stations = _rain_and_register(spark, input_dir)
-    return with_neighbor_row_lags(panel, NeighborGraph.listed_in(stations), (1, 2, 3), stations, value="rain").drop("rain")
+    graph = NeighborGraph.listed_in(stations)
+    return with_neighbor_row_lags(panel, graph, (1, 2, 3), registered=stations, value="rain").drop("rain")
 
 
 def neighbor_axis_lag(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 -- The exact upper quantiles of each station's labels.
-WITH sorted AS (SELECT location, count(*) AS n_rows, list(y_true ORDER BY y_true) AS xs FROM {training_split} GROUP BY ALL),
+WITH sorted AS (
+    SELECT location, count(*) AS n_rows, list(y_true ORDER BY y_true) AS xs FROM {training_split} GROUP BY ALL
+),
 tails AS (
     SELECT location, n_rows, xs[n_rows] AS max_value, p, p * (n_rows - 1) AS place, xs[floor(place)::INT + 1] AS low,
         low + (xs[ceil(place)::INT + 1] - low) * (place - floor(place)) AS q

@@ -1,5 +1,7 @@
 -- Precision, recall and F1 of the wet-day calls.
-WITH calls AS (SELECT y_true > 1 AS wet, p_wet > 0.5 AS said_wet FROM {finite_forecasts} WHERE p_wet + y_true IS NOT NULL),
+WITH calls AS (
+    SELECT y_true > 1 AS wet, p_wet > 0.5 AS said_wet FROM {finite_forecasts} WHERE p_wet + y_true IS NOT NULL
+),
 counts AS (
     SELECT label, count(*) FILTER (wet = side AND said_wet = side) AS hits, count(*) FILTER (said_wet = side) AS said,
         count(*) FILTER (wet = side) AS support, coalesce(avg((wet = said_wet)::INT), 0) AS accuracy

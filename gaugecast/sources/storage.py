@@ -30,6 +30,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match the glob `pattern`."""
+    files, location = _resolve(spark, pattern)
+    return len(files.globStatus(location) or ())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder `path` ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -46,14 +52,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder of its own.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-            folder = tempfile.mkdtemp(prefix="gaugecast-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured:
+        files, location = _resolve(spark, configured)
+        if not (current or "").startswith(f"{files.makeQualified(location).toString()}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="gaugecast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -64,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """`output_dir`, or without one a new folder in the shared folder."""
     return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 

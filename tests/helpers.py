@@ -64,7 +64,8 @@ def frame_of(rows: DataFrame | pa.Table) -> pd.DataFrame:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows. Doubles may differ by `tolerance`, but null is not NaN."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema], (actual.schema, expected.schema)
+    assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)
+    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     left, right = frame_of(actual), frame_of(expected)
     for field in actual.schema:

@@ -40,7 +40,8 @@ def weather_tables() -> dict[str, list[dict]]:
     offsets = [*range(-1100, -800), *range(-60, FUTURE_DAYS)]
     names = ["Alder", "Birch, Upper", "Cédre", "Dune", "Elm", "Fen"]
     rains = dict(zip(names, np.vstack([regional_rain(random, 3, len(offsets)) for _ in range(2)])))
-    rains |= {"Always_Dry": np.zeros(len(offsets)), "Young": rains["Elm"], "Unseen": rains["Fen"], "Brief": rains["Dune"]}
+    rains["Always_Dry"] = np.zeros(len(offsets))
+    rains |= {"Young": rains["Elm"], "Unseen": rains["Fen"], "Brief": rains["Dune"]}
     opens = {"Young": -40, "Unseen": 0, "Brief": -3}
     rows = [
         {"location": name, "date": day(offset)} | measures(random, rain)
@@ -103,10 +104,11 @@ def odd_tables() -> dict[str, list[dict]]:
         a, b = (round(max(known * random.uniform(0.3, 1.2) + random.normal(), 0), 1) for _ in range(2))
         scores = {"p_wet": round(a / (a + 2), 1), "pred_a": a, "pred_b": b, "pred_ens": (a + b) / 2, "y_true": rain}
         logged.append(_spoiled(random, row | scores | {"forecast_id": number}, scores))
+    future = [row for row in rows if row["date"] >= day(0)] + [{"location": "New", "date": day(1)}]
     lists = [None, [], [None, "Nowhere"], [names[3], names[0], names[0], None], names, ["No_Rain"], ["Once", "Silent"]]
     return {
         "observations": delivered([row for row in rows if row["date"] < day(0)]),
-        "future_observations": delivered([row for row in rows if row["date"] >= day(0)] + [{"location": "New", "date": day(1)}]),
+        "future_observations": delivered(future),
         "ground_truth": [row | {"location": row["location"].upper()} for row in rows[::3]] + rows[::5],
         "forecast_log": logged,
         "stations": [

@@ -35,7 +35,8 @@ def test_description_is_exact_across_ranges_with_a_hot_value(spark, many_ranges)
     values = [*np.random.default_rng(6).exponential(size=2000), *[0.0] * 1500, None]
     described = distributions.describe(counts_of(spark, values), {"a": 0, "b": 0.4287, "c": 0.999, "d": 1}).first()
     series = pd.Series(values, dtype=float)
-    expected = [3501, 3500, 100 / 3501, series.mean(), series.std(), 0, *series.quantile([0, 0.4287, 0.999, 1]), series.max()]
+    quantiles = series.quantile([0, 0.4287, 0.999, 1])
+    expected = [3501, 3500, 100 / 3501, series.mean(), series.std(), 0, *quantiles, series.max()]
     assert described[1:] == pytest.approx(expected, rel=1e-12)
 
 

@@ -69,9 +69,12 @@ def test_classifier_learns_probabilities(examples):
     assert np.abs(p_wet - is_wet).max() < 0.2
 
 
-@pytest.mark.parametrize(("label", "loss", "expected"), [([1, 1], "logistic", 1), ([0], "logistic", 0), ([], "squared", 0)])
+@pytest.mark.parametrize(
+    ("label", "loss", "expected"), [([1, 1], "logistic", 1), ([0], "logistic", 0), ([], "squared", 0)]
+)
 def test_one_label_or_none_gives_a_constant(label, loss, expected):
-    boosting = Boosting(np.ones((len(label), 2), np.float32), np.array(label, float), np.ones(len(label)), [WET_DAY], loss)
+    inputs = np.ones((len(label), 2), np.float32)
+    boosting = Boosting(inputs, np.array(label, float), np.ones(len(label)), [WET_DAY], loss)
     saved = boosting.grow([0], 5).forest().to_bytes()
     assert Forest.from_bytes(saved).predict(np.zeros((3, 2))).tolist() == [expected] * 3
 

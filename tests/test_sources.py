@@ -11,7 +11,6 @@ from gaugecast.plans.evaluation import forecast_log_export
 from gaugecast.plans.inputs import read_panel
 from gaugecast.plans.intake import EXCHANGED_TABLES, load_csv_inputs
 from gaugecast.schema import KEY, MEAN_TEMP, RAIN, SCHEMAS, double_columns, present
-from gaugecast.sources import partitioned
 from gaugecast.sources.csv_files import read_csv
 from gaugecast.sources.partitioned import PartitionedTable, by_period
 from gaugecast.sources.storage import fingerprint, shared_folder
@@ -96,29 +95,32 @@ def doubled(table):
 
 
 def test_a_revision_applies_once_and_leaves_other_partitions_alone(table, tmp_path):
-    untouched = set((tmp_path / "table" / "part=2023-01-01").iterdir())
+    untouched = set((tmp_path / "table" / "year_start=2023-01-01").iterdir())
     for change_id in (1, 1, 2):
         table.revise(change_id, doubled(table))
     table.revise(3, lambda: table.read([]))
     assert series_of(table.read(), RAIN) == [1, 8]
-    assert set((tmp_path / "table" / "part=2023-01-01").iterdir()) == untouched
+    assert set((tmp_path / "table" / "year_start=2023-01-01").iterdir()) == untouched
 
 
 @pytest.mark.parametrize(("next_change", "expected"), [(1, 4), (2, 8)])
 def test_a_revision_that_stopped_half_published_is_finished_first(spark, table, monkeypatch, next_change, expected):
-    replacing = partitioned._replacing_partitions
-
-    def spoil_and_stop(rows):
-        replacing(rows.withColumn(RAIN, F.lit(-1.0))).parquet(table.path)
+    def spoil_and_stop(staging):
+        table.replace(panel_of(spark, A=[-1]))
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(partitioned, "_replacing_partitions", spoil_and_stop)
+        patched.setattr(table, "_publish", spoil_and_stop)
         table.revise(1, doubled(table))
     table.revise(next_change, doubled(table))
     assert series_of(table.read(), RAIN) == [1, expected]
 
 
+def test_a_table_keeps_its_partitioning(table):
+    with pytest.raises(ValueError, match="not partitioned by month_start"):
+        PartitionedTable(table.path, table.read(), by_period("month"))
+
+
 def test_command_line_runs_a_job_with_arguments(spark, small_dir, tmp_path):
     main(["rain_histogram", "--input", small_dir, "--output", str(tmp_path), "--set", "bins=7"])
     assert len(pd.read_parquet(tmp_path / "result")) == 7
