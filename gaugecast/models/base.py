@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.session import concurrently, small_table
-from gaugecast.sources.storage import is_complete, output_folder, touch, write_table
+from gaugecast.sources.storage import claim, is_complete, output_folder, touch, write_table
 
 
 class Lookup:
@@ -125,11 +125,16 @@ class _Reader(MLReader):
         return model_class.read().session(self.sparkSession).load(path)
 
 
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+    """Save `model`, replacing an earlier one, and mark the folder as complete."""
+    model.write().session(spark).overwrite().save(claim(spark, path))
+    touch(spark, f"{path}/_SUCCESS")
+
+
 def fit_once(spark: SparkSession, learner: Estimator, read_rows: Callable[[], DataFrame], path: str) -> Model:
     """The model saved at `path`. If no complete one is there, `learner` is fitted and saved first."""
     if is_complete(spark, path):
         return _Reader().session(spark).load(path)
     model = learner.fit(read_rows())
-    model.write().overwrite().save(path)
-    touch(spark, f"{path}/_SUCCESS")
+    save_model(spark, model, path)
     return model

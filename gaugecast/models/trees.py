@@ -19,7 +19,7 @@ from gaugecast.schema import KEY
 TREES_PER_CHECKPOINT = 25
 
 # Examples get a partition per so many rows; few examples are still cut into several partitions.
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 100_000
 MIN_ROWS_PER_PARTITION = 8_000
 PARTITIONS_OF_FEW_ROWS = 8
 

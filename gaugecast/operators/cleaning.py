@@ -13,14 +13,14 @@ from gaugecast.sources.storage import materialize
 INTERPOLATED_DAYS = 3
 
 
-def has_signal(rows: DataFrame) -> Column:
-    """Whether a row of `rows` has any measure."""
-    return F.coalesce(*present(rows, MEASURES), F.lit(None)).isNotNull()
+def has_signal(rows: DataFrame, measures: Sequence[str] = MEASURES) -> Column:
+    """Whether a row of `rows` has any of the `measures`."""
+    return F.coalesce(*present(rows, measures), F.lit(None)).isNotNull()
 
 
-def drop_no_signal(rows: DataFrame) -> DataFrame:
-    """The rows that have at least one measure."""
-    return rows.where(has_signal(rows))
+def drop_no_signal(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The rows that have at least one of the `measures`."""
+    return rows.where(has_signal(rows, measures))
 
 
 def fill_peaks(rows: DataFrame) -> DataFrame:

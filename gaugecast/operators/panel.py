@@ -41,32 +41,25 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
 def audit_repeated_keys(reports: DataFrame) -> DataFrame:
     """The station-days with several rows. More than one of `n_versions` means that they conflict.
 
-    Their rows are reduced to reports, then to versions, then to days, so no task gets a whole day.
+    Rows are reduced to reports, then to versions, then to days, so no task gets a whole busy day.
     """
     measures = present(reports, MEASURES)
-    repeated = reports.groupBy(KEY).count().where("count > 1")
-    per_report = (
-        reports.join(repeated, KEY, "left_semi")
-        .groupBy("report_id")
-        .agg(
-            *[F.any_value(name).alias(name) for name in (*KEY, *measures)],
-            F.count("*").alias("n_rows"),
-            F.max("received_at").alias("received_at"),
-        )
-    )
+    last_received = F.max("received_at").alias("received_at")
+    per_report = reports.groupBy(*KEY, *measures, "report_id").agg(F.count("*").alias("n_rows"), last_received)
     per_version = per_report.groupBy(*KEY, *measures).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_reports"),
         F.max("report_id").alias("report_id"),
-        F.max("received_at").alias("received_at"),
+        last_received,
     )
-    return per_version.groupBy(KEY).agg(
+    per_day = per_version.groupBy(KEY).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_reports").alias("n_reports"),
         F.count("*").alias("n_versions"),
         F.max("report_id").alias("latest_report_id"),
         F.datediff(F.max("received_at").cast("date"), "date").alias("max_delay_days"),
     )
+    return per_day.where("n_rows > 1")
 
 
 def lookup_station_days(rows: DataFrame, requests: DataFrame) -> DataFrame:

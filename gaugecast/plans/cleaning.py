@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugecast.models.imputation import MedianImputer
 from gaugecast.operators.cleaning import clean, fill_report, has_signal
 from gaugecast.operators.gaps import audit_gaps, insert_missing_days, pad_years
-from gaugecast.operators.panel import daily_panel, stack_sources
+from gaugecast.operators.panel import daily_panel, latest_per_day, stack_sources
 from gaugecast.plans.inputs import read_future, read_panel
 from gaugecast.schema import KEY, MEASURES, WEATHER
 from gaugecast.session import concurrently
@@ -24,8 +24,9 @@ def clean_panel(spark: SparkSession, input_dir: str, table: str = "observations"
     Rain itself is never filled. `table` may also be "future_observations". Logs how many
     station-days were dropped because they had no measure at all.
     """
-    panel = materialize(daily_panel(read_table(spark, input_dir, table)))
-    cleaned, no_signal = concurrently(spark, lambda: clean(panel), panel.where(~has_signal(panel)).count)
+    reports = read_table(spark, input_dir, table)
+    silent = latest_per_day(reports.withColumn("has_signal", has_signal(reports))).where("NOT has_signal")
+    cleaned, no_signal = concurrently(spark, lambda: clean(daily_panel(reports)), silent.count)
     log.info("Dropped %d station-days of %s that had no signal.", no_signal, table)
     return cleaned
 

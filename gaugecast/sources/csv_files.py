@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, Struc
 from gaugecast.functions.numeric import finite
 from gaugecast.functions.text import MISSING_SPELLINGS, iso_day
 from gaugecast.schema import KEY
+from gaugecast.sources.storage import claim
 
 # Inner quotes are doubled, and outer spaces belong to the value.
 _DIALECT = {
@@ -22,7 +23,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     The files of sorted `rows` are sorted, and follow each other in the order of their names.
     """
-    rows.write.mode("overwrite").csv(path, **_DIALECT)
+    rows.write.mode("overwrite").csv(claim(rows.sparkSession, path), **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:

@@ -47,6 +47,21 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Record beside `path` that a job writes it, and return `path`.
+
+    Raises FileExistsError if something is there that no job wrote. Every write that replaces an
+    earlier version goes through here, so a mistyped output folder cannot cost anyone their files.
+    """
+    _, location = _resolve(spark, path)
+    marker = location.suffix(f"/../.{location.getName()}.gaugecast").toString()
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by a gaugecast job, so it will not be replaced.")
+        touch(spark, marker)
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
 
@@ -80,7 +95,7 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a Parquet table, replacing an earlier version, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(claim(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -106,7 +106,7 @@ def test_monthly_sketches_keep_their_error_bounds(spark, sketched_dir):
 
 def test_profile_report_writes_every_table(spark, small_dir, tmp_path):
     exploration.profile_report(spark, small_dir, tmp_path)
-    sizes = {folder.name: len(pd.read_parquet(folder)) for folder in tmp_path.iterdir()}
+    sizes = {folder.name: len(pd.read_parquet(folder)) for folder in tmp_path.iterdir() if folder.is_dir()}
     fixed = {
         "profile": 17,
         "panel_overview": 2,
