@@ -57,7 +57,7 @@ CALIBRATOR = TreeSettings(max_depth=5, learning_rate=0.2, n_trees=5000)
 # weight, so these already give most of the accuracy. A tree of a model over all stations costs one
 # pass over the rows per level.
 GLOBAL_TREES = 20
-STATION_TREES = 40
+STATION_TREES = 100
 GRID_TREES = 100
 
 
