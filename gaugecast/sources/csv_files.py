@@ -1,5 +1,8 @@
 """Headered CSV files and folders."""
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, StructField, StructType
@@ -7,6 +10,7 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, Struc
 from gaugecast.functions.numeric import finite
 from gaugecast.functions.text import MISSING_SPELLINGS, iso_day
 from gaugecast.schema import KEY
+from gaugecast.session import small_table
 from gaugecast.sources.storage import claim
 
 # Inner quotes are doubled, and outer spaces belong to the value.
@@ -27,26 +31,44 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
-    """Read a CSV file or folder as `schema`, matching columns by name in any case and order.
+    """Read a CSV file or folder as `schema`, matching each file's columns by name in any case and order.
 
     Unknown columns are ignored and absent ones are null, but `date` and `location` must be there.
-    Non-finite numbers load as null. Text that is not of its column's type fails the job, as does
-    a file whose header differs from that of the others. `multiline` allows line breaks inside
-    quoted fields, at the price of one task per file. Reports that come without a `report_id` are
-    numbered as they are read, so within a file a later line supersedes an earlier one.
+    Non-finite numbers load as null, and text that is not of its column's type fails the job.
+    `multiline` allows line breaks inside quoted fields, at the price of one task per file. Reports
+    that come without a `report_id` are numbered as they are read, so within a file a later line
+    supersedes an earlier one.
     """
-    text = spark.read.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-    written = {name.lower(): name for name in text.columns}
-    lacking = [name for name in KEY if name in schema.names and name not in written]
-    if lacking:
-        raise ValueError(f"{path} has no column {' or '.join(lacking)}.")
-
-    def column(field: StructField) -> Column:
-        if field.name in written:
-            return _typed(text[written[field.name]], field)
-        return F.monotonically_increasing_id() if field.name == "report_id" else F.lit(None)
-
-    return text.select([column(field).cast(field.dataType).alias(field.name) for field in schema])
+    layouts = _files_by_header(spark, path)
+    tables = []
+    for header, files in layouts.items():
+        names = [name.lower() for name in next(csv.reader([header]))]
+        lacking = [name for name in KEY if name in schema.names and name not in names]
+        if lacking:
+            raise ValueError(f"{files[0]} has no column {' or '.join(lacking)}.")
+        unique = [name if names.index(name) == place else f"{name}_{place}" for place, name in enumerate(names)]
+        as_text = StructType([StructField(name, StringType()) for name in unique])
+        text = spark.read.csv(path, as_text, multiLine=multiline, mode="FAILFAST", **_DIALECT)
+        if len(layouts) > 1:
+            text = text.where(F.col("_metadata.file_path").isin(files))
+        tables.append(text.select([_column(field, names) for field in schema]))
+    rows = reduce(DataFrame.union, tables) if tables else small_table(spark, [], schema)
+    if "report_id" in schema.names:
+        return rows.withColumn("report_id", F.coalesce("report_id", F.monotonically_increasing_id()))
+    return rows
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under `path` by their first line. Spark itself would read them all by one file's header."""
+    starts = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    lines = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    return dict(sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()))
+
+
+def _column(field: StructField, names: list[str]) -> Column:
+    value = _typed(F.col(field.name), field) if field.name in names else F.lit(None)
+    return value.cast(field.dataType).alias(field.name)
 
 
 def _typed(text: Column, field: StructField) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugecast.functions.numeric import finite
 from gaugecast.schema import SCHEMAS, double_columns
 from gaugecast.sources.csv_files import read_csv
-from gaugecast.sources.storage import exists
+from gaugecast.sources.storage import exists, is_folder
 
 
 def without_non_finite(rows: DataFrame) -> DataFrame:
@@ -34,3 +34,11 @@ def delivered_columns(spark: SparkSession, input_dir: str, name: str) -> list[tu
     """The names and types of the columns that a table's files really have."""
     path = table_path(spark, input_dir, name)
     return (spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)).dtypes
+
+
+def suitable_grain(spark: SparkSession, input_dir: str, name: str) -> str:
+    """The period by which to partition what is derived from a table.
+
+    A folder can grow without limit, so it gets months. One file would only be cut into crumbs by that.
+    """
+    return "month" if is_folder(spark, table_path(spark, input_dir, name)) else "year"

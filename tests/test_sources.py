@@ -31,6 +31,16 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert rows == [(day(0), None, None, 80, None), (day(1), -1, None, None, None)]
 
 
+def test_each_csv_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "external_series.csv"
+    folder.mkdir()
+    (folder / "first one.csv").write_text("\ufeffdate,oni,dmi\r\n2024-01-01,1,2\r\n")
+    (folder / "second.csv").write_text('\n"dmi",oni,date,oni\n4,3,2024-01-02,x\n')
+    (folder / "empty.csv").write_text("")
+    rows = read_table(spark, tmp_path, "external_series").select("date", "oni", "dmi").collect()
+    assert sorted(rows) == [(day(0), 1, 2), (day(1), 3, 4)]
+
+
 def test_a_later_csv_line_supersedes_an_earlier_one(spark, tmp_path):
     (tmp_path / "observations.csv").write_text(f"location,date,{RAIN}\nA,2024-01-01,5\nA,2024-01-01,3\n")
     assert read_panel(spark, tmp_path).select(RAIN, MEAN_TEMP).collect() == [(3, None)]
