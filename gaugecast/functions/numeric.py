@@ -57,12 +57,16 @@ def median_of_sorted(values: Column) -> Column:
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
+def varies(value: Column) -> Column:
+    """Aggregate: whether the values differ. A variance cannot tell, as merging partial means adds float noise."""
+    return F.min(value) < F.max(value)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: the correlation over rows that have both values, null if either is constant."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
 
 
 def root_mean_square(value: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.functions.numeric import varies
 from gaugecast.operators.ordering import with_running_totals
 from gaugecast.session import small_table
 
@@ -66,7 +67,7 @@ def describe(
     ranked = with_running_totals(weighted, ["value"], ["n", "amount"], groups)
     mean = F.try_divide("amount_total", "n_total")
     n_rows, n_values = F.sum("n_rows"), F.sum(n)
-    squares = F.when(F.min(value) < F.max(value), F.sum(n * (value - mean) ** 2)).otherwise(0.0)
+    squares = F.when(varies(value), F.sum(n * (value - mean) ** 2)).otherwise(0.0)
     return ranked.groupBy(groups).agg(
         n_rows.alias("n_rows"),
         n_values.alias("n_values"),

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugecast.functions.numeric import varies
 from gaugecast.schema import KEY, MEASURES, present
 
 
@@ -27,8 +28,9 @@ def daily_panel(reports: DataFrame) -> DataFrame:
 
 
 def daily_mean(reports: DataFrame, column: str) -> DataFrame:
-    """A panel of `column` averaged over all reports of each station-day."""
-    return reports.groupBy(KEY).agg(F.avg(column).alias(column))
+    """A panel of `column` averaged over all reports of each station-day. Equal reports keep their exact value."""
+    mean = F.when(varies(F.col(column)), F.avg(column)).otherwise(F.min(column))
+    return reports.groupBy(KEY).agg(mean.alias(column))
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:

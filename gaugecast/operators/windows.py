@@ -15,6 +15,9 @@ from gaugecast.schema import MEAN_TEMP, MEAN_WIND, PEAK_60, present
 
 STATISTICS = ("count", "mean", "sum", "min", "max", "median", "std", "var")
 
+# The rows before a day that its rolling weather features look at.
+ROLLING_LEAD_IN = 6
+
 
 def station_days(series: Sequence[str] = ("location",)) -> WindowSpec:
     """The rows of each series, by default each station, in date order."""
@@ -118,7 +121,8 @@ def with_lag_or_current(
 
 def rolling_weather(series: Sequence[str] = ("location",)) -> dict[str, Column]:
     """Seven-row means of temperature and wind and the three-row hourly peak, this row included."""
-    week, three_days = station_days(series).rowsBetween(-6, 0), station_days(series).rowsBetween(-2, 0)
+    order = station_days(series)
+    week, three_days = order.rowsBetween(-ROLLING_LEAD_IN, 0), order.rowsBetween(-2, 0)
     return {
         "mean_temp_roll_7d": F.avg(MEAN_TEMP).over(week),
         "max_rain_roll_3d": F.max(PEAK_60).over(three_days),

@@ -11,23 +11,26 @@ from gaugecast.operators.gaps import audit_gaps, insert_missing_days, pad_years
 from gaugecast.operators.panel import daily_panel, latest_per_day, stack_sources
 from gaugecast.plans.inputs import read_future, read_panel
 from gaugecast.schema import KEY, MEASURES, WEATHER
-from gaugecast.session import concurrently
+from gaugecast.session import concurrently, small_table
 from gaugecast.sources.storage import materialize, output_folder, write_table, write_tables
 from gaugecast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def clean_panel(spark: SparkSession, input_dir: str, table: str = "observations") -> DataFrame:
+def clean_panel(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "observations"
+) -> DataFrame:
     """Turn raw reports into a gap-free daily panel with filled temperatures, winds and rain peaks.
 
-    Rain itself is never filled. `table` may also be "future_observations". Logs how many
-    station-days were dropped because they had no measure at all.
+    Rain itself is never filled. `table` may also be "future_observations". Writes `dropped_rows`,
+    the number of station-days that had no measure at all.
     """
     reports = read_table(spark, input_dir, table)
     silent = latest_per_day(reports.withColumn("has_signal", has_signal(reports))).where("NOT has_signal")
     cleaned, no_signal = concurrently(spark, lambda: clean(daily_panel(reports)), silent.count)
     log.info("Dropped %d station-days of %s that had no signal.", no_signal, table)
+    write_tables(output_folder(spark, output_dir), dropped_rows=small_table(spark, [[no_signal]], "no_signal bigint"))
     return cleaned
 
 

@@ -1,7 +1,7 @@
 -- The correlation of every two stations' mean reported rain.
 WITH rain AS (
-    SELECT location, date, avg(daily_rainfall_total_mm) AS rain
-    FROM observations WHERE isfinite(daily_rainfall_total_mm) GROUP BY ALL
+    SELECT location, date, if(min(x) = max(x), min(x), avg(x)) AS rain
+    FROM (SELECT *, daily_rainfall_total_mm AS x FROM observations) WHERE isfinite(x) GROUP BY ALL
 )
 SELECT a.location AS location_a, b.location AS location_b, count(*) AS n_days, corr(a.rain, b.rain) AS r
 FROM rain a JOIN rain b ON a.date = b.date AND a.location < b.location

@@ -60,7 +60,7 @@ def test_each_filling_stage_sees_the_earlier_ones(spark):
 
 def test_future_rows_are_cleaned_without_rain_and_the_drop_is_logged(spark, weather_dir, caplog):
     with caplog.at_level("INFO", "gaugecast"):
-        cleaned = frame_of(clean_panel(spark, weather_dir, "future_observations"))
+        cleaned = frame_of(clean_panel(spark, weather_dir, table="future_observations"))
     assert list(cleaned) == ["date", "location", *WEATHER]
     assert cleaned.notna().all(axis=None)
     assert "Dropped 1 station-days" in caplog.text
