@@ -19,6 +19,18 @@ from gaugecast.session import concurrently
 # Trees cannot take nulls, so a missing input gets a value above all real ones to split on.
 MISSING_INPUT = 1e30
 
+# Features that a model may be told to go `without`: those that look at other rows, so that each
+# report can be scored alone, and those that give away the day's own rain.
+ROLLING_FEATURES = ("mean_temp_roll_7d", "max_rain_roll_3d", "mean_wind_roll_7d")
+SAME_DAY_RAIN_FEATURES = (
+    *PEAKS,
+    *[f"{peak}_bin" for peak in PEAKS],
+    "rain_intensity_ratio",
+    "max_rain_roll_3d",
+    "wind_x_rain",
+    "dmi_x_rainfall",
+)
+
 
 def input_array(columns: Sequence[str]) -> Column:
     """`columns` as an array of finite floats.
@@ -34,13 +46,12 @@ def input_array(columns: Sequence[str]) -> Column:
 class FeaturePreparation(Learner):
     """Learns medians, date bounds and the encodings of `label`, separately for each group of `scope`.
 
-    Without `rolling` no feature looks at another row, so each report can be prepared alone. Climate
-    series that the rows carry become features too.
+    `without` names features to leave out. Climate series that the rows carry become features too.
     """
 
     label: str = LABEL
     scope: Sequence[str] = ()
-    rolling: bool = True
+    without: Sequence[str] = ()
 
     def _fit(self, rows: DataFrame) -> "FittedPreparation":
         steps = (
@@ -49,7 +60,7 @@ class FeaturePreparation(Learner):
             StationMonthEncoder(self.label, scope=self.scope),
         )
         fitted = concurrently(rows.sparkSession, *[partial(step.fit, rows) for step in steps])
-        return FittedPreparation(self.scope, self.rolling, present(rows, CLIMATE_SERIES), *fitted)
+        return FittedPreparation(self.scope, self.without, present(rows, CLIMATE_SERIES), *fitted)
 
 
 @dataclass(eq=False)
@@ -57,7 +68,7 @@ class FittedPreparation(Fitted):
     """Fills the measures and adds the columns named in `features`. It never reads a label."""
 
     scope: Sequence[str]
-    rolling: bool
+    without: Sequence[str]
     climate_series: Sequence[str]
     medians: FittedMedians
     trend: FittedTrend
@@ -69,13 +80,14 @@ class FittedPreparation(Fitted):
 
     @cached_property
     def _weather(self) -> dict[str, Column]:
-        rolling = rolling_weather(self.encoding.stations.keys) if self.rolling else {}
+        rolling = rolling_weather(self.encoding.stations.keys)
         return temperature_features() | wind_rain_features() | rolling | interaction_features(self.climate_series)
 
     @property
     def features(self) -> list[str]:
         """The prepared columns. The date, the role and the labels are not among them."""
-        return [*WEATHER, *self._calendar, "time_sigmoid", self.encoding.output, *self._weather, *self.climate_series]
+        names = [*WEATHER, *self._calendar, "time_sigmoid", self.encoding.output, *self._weather, *self.climate_series]
+        return [name for name in names if name not in self.without]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         encoded = self.encoding.transform(self.trend.transform(self.medians.transform(rows)))

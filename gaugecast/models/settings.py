@@ -22,6 +22,11 @@ class TreeSettings:
     l1: float | None = None
     l2: float | None = None
 
+    @classmethod
+    def from_row(cls, row: Mapping) -> "TreeSettings":
+        """The settings in a row of a tuning job's result."""
+        return cls(**{name: row[name] for name in SETTING_NAMES})
+
     def limited_to(self, max_trees: int | None) -> "TreeSettings":
         """These settings with at most `max_trees` trees; None sets no limit."""
         return self if max_trees is None else replace(self, n_trees=min(self.n_trees, max_trees))

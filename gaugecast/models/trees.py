@@ -72,7 +72,7 @@ def training_examples(
 
     `prepared` holds the same rows with their `inputs`, and is computed only once. MLlib draws its
     random rows per partition, so the examples are laid out by key in a number of partitions that
-    follows from their count. The same rows then give the same trees whatever their order, the size
+    follows from their count. The same rows are then drawn whatever the order of the input, the size
     of the cluster or the executors lost on the way.
     """
     count, lowest, highest = rows.agg(F.count(label), F.min(label), F.max(label)).first()

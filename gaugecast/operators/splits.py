@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugecast.functions.weather import is_wet
 from gaugecast.operators.cleaning import drop_no_signal, fill_peaks
 from gaugecast.operators.windows import station_days
-from gaugecast.schema import LABEL, RAIN
+from gaugecast.schema import LABEL, RAIN, WET_ABOVE_MM
 
 TRAIN, VALIDATION = "train", "validation"
 
@@ -46,11 +46,11 @@ def years_after(panel: DataFrame, year: int, missing_rain: str = "drop") -> Data
 
 
 def labelled_rows(
-    panel: DataFrame, after_year: int = LAST_UNUSED_YEAR, missing_rain: str = "zero"
+    panel: DataFrame, after_year: int = LAST_UNUSED_YEAR, missing_rain: str = "zero", wet_above: float = WET_ABOVE_MM
 ) -> DataFrame:
     """The rows that models learn from, with the labels `y_true` and `is_wet`."""
     rows = fill_peaks(years_after(drop_no_signal(panel), after_year, missing_rain))
-    return rows.withColumns({LABEL: F.col(RAIN), "is_wet": is_wet(F.col(RAIN))})
+    return rows.withColumns({LABEL: F.col(RAIN), "is_wet": is_wet(F.col(RAIN), wet_above)})
 
 
 def with_holdout(rows: DataFrame, months: int = VALIDATION_MONTHS, include_cutoff: bool = False) -> DataFrame:

@@ -5,17 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.models.tuning import score_climatology
 from gaugecast.operators import splits, weights
 from gaugecast.operators.distributions import describe, value_counts
-from gaugecast.plans.inputs import read_labelled, read_split
+from gaugecast.plans.inputs import read_labelled, read_panel, read_split
 from gaugecast.schema import KEY, LABEL, MEASURES
 from gaugecast.sources.storage import materialize, output_folder, write_tables
 
 
-def training_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare labelled training rows and a masked 24-month validation period for every station.
+def training_split(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    after_year: int = splits.LAST_UNUSED_YEAR,
+    missing_rain: str = "zero",
+    months: int = splits.VALIDATION_MONTHS,
+) -> DataFrame:
+    """Prepare labelled training rows and a masked validation period, by default 24 months, for every station.
 
-    Writes `train`, `validation` without its labels, and `validation_labels`.
+    `missing_rain` is "zero", "drop" or "keep". Writes `train`, `validation` without its labels, and
+    `validation_labels`.
     """
-    masked = splits.mask_validation_rain(read_split(spark, input_dir))
+    labelled = splits.labelled_rows(read_panel(spark, input_dir), after_year, missing_rain)
+    masked = splits.mask_validation_rain(splits.with_holdout(labelled, months))
     split = materialize(masked.select(*KEY, "role", *MEASURES, LABEL, "is_wet"))
     write_tables(
         output_folder(spark, output_dir),
