@@ -13,7 +13,7 @@ from gaugecast.models.base import Fitted, Learner
 from gaugecast.models.encoding import FittedStationMonths, FittedTrend, StationMonthEncoder, TrendEncoder
 from gaugecast.models.imputation import FittedMedians, MedianImputer
 from gaugecast.operators.windows import rolling_weather
-from gaugecast.schema import CLIMATE_SERIES, LABEL, WEATHER, present
+from gaugecast.schema import CLIMATE_SERIES, LABEL, PEAKS, WEATHER, present
 from gaugecast.session import concurrently
 
 # Trees cannot take nulls, so a missing input gets a value above all real ones to split on.
