@@ -2,10 +2,11 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
-from helpers import assert_same_rows, day, frame_of, panel_of, series_of
+from helpers import assert_same_rows, day, frame_of, panel_of, run_sql, series_of
 from pyspark.sql import functions as F
 
 from gaugecast.__main__ import main
+from gaugecast.catalog import result_sql
 from gaugecast.operators.delivery import EXPORT_HEADER, attach_predictions
 from gaugecast.plans.evaluation import forecast_log_export
 from gaugecast.plans.inputs import read_panel
@@ -25,6 +26,15 @@ def test_csv_exchange_returns_every_row_unchanged(spark, odd_dir, tmp_path):
         assert_same_rows(read_table(spark, f"{tmp_path}/typed", name).select(columns), table.select(columns), 0)
 
 
+def test_csv_inputs_become_a_typed_input_folder(spark, small_dir, tmp_path):
+    for name in EXCHANGED_TABLES:
+        table = pd.read_parquet(f"{small_dir}/{name}.parquet").drop(columns="remark", errors="ignore")
+        table.to_csv(tmp_path / f"{name}.csv", index=False)
+    totals = load_csv_inputs(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(totals, run_sql(small_dir, result_sql("load_csv_inputs")))
+    assert_same_rows(read_panel(spark, tmp_path / "out" / "typed"), read_panel(spark, small_dir), 0)
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "external_series.csv").write_text("RH,other,date,ONI\n80,x,2024-01-01,NA\ninf,y,2024-01-02, -1e0\n")
     rows = read_table(spark, tmp_path, "external_series").collect()
