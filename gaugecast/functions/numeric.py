@@ -51,10 +51,10 @@ def bin_among(column: str, edges: Sequence[float]) -> Column:
     return F.when(F.isnotnull(column), F.expr(search(0, len(edges))))
 
 
-def median_of_sorted(values: Column) -> Column:
-    """The median of a sorted array without nulls; null if it is empty."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+def array_median(values: Column) -> Column:
+    """The median of an array without nulls; null if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
 def varies(value: Column) -> Column:

@@ -4,16 +4,27 @@ They count rows, not days: on a panel with gaps, lag 1 is the previous report. A
 partitioning and order, so any number of them costs one shuffle and one sort.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugecast.functions.numeric import median_of_sorted
+from gaugecast.functions.numeric import array_median
 from gaugecast.schema import MEAN_TEMP, MEAN_WIND, PEAK_60, present
 
-STATISTICS = ("count", "mean", "sum", "min", "max", "median", "std", "var")
+# Each statistic is an aggregate over the frame, and possibly a step on its result. Spark evaluates a
+# sliding frame anew for every row and aggregate, so statistics share aggregates where they can.
+STATISTICS = {
+    "count": (F.collect_list, F.size),
+    "mean": (F.avg, None),
+    "sum": (F.sum, None),
+    "min": (F.collect_list, F.array_min),
+    "max": (F.collect_list, F.array_max),
+    "median": (F.collect_list, array_median),
+    "std": (F.var_samp, F.sqrt),
+    "var": (F.var_samp, None),
+}
 
 # The rows before a day that its rolling weather features look at.
 ROLLING_LEAD_IN = 6
@@ -43,7 +54,7 @@ def with_lags(
 def with_trailing_stats(
     panel: DataFrame,
     spans: Mapping[str, Sequence[int]],
-    statistics: Sequence[str] = ("mean",),
+    statistics: Collection[str] = ("mean",),
     min_values: int | None = 1,
     name: str = "{column}_roll_{statistic}_{k}",
     fill_value: float | None = None,
@@ -52,53 +63,24 @@ def with_trailing_stats(
 
     A statistic other than the count is null with fewer than `min_values` values; None asks for all k.
     """
-    unknown = set(statistics) - set(STATISTICS)
-    if unknown:
-        raise ValueError(f"Unknown statistics {sorted(unknown)}; choose from {STATISTICS}.")
+    if unknown := set(statistics) - set(STATISTICS):
+        raise ValueError(f"Unknown statistics {sorted(unknown)}; choose from {list(STATISTICS)}.")
     order = station_days()
     framed, added = {}, {}
     for column in present(panel, spans):
-        for k in spans[column]:
-            aggregate = partial(_framed_aggregate, framed, column, k, order.rowsBetween(-k, -1))
-            needed = k if min_values is None else min_values
-            for statistic in statistics:
-                value = _statistic(statistic, aggregate, from_sorted="median" in statistics)
-                if needed > 1 and statistic != "count":
-                    value = F.when(aggregate(F.count) >= needed, value)
-                added[name.format(column=column, statistic=statistic, k=k)] = value
+        for k, statistic in product(spans[column], statistics):
+            frame, needed = order.rowsBetween(-k, -1), k if min_values is None else min_values
+            aggregate, finish = STATISTICS[statistic]
+            shared, count = f"_{aggregate.__name__}_{column}_{k}", f"_count_{column}_{k}"
+            framed[shared] = aggregate(column).over(frame)
+            value = finish(F.col(shared)) if finish else F.col(shared)
+            if needed > 1 and statistic != "count":
+                framed[count] = F.count(column).over(frame)
+                value = F.when(F.col(count) >= needed, value)
+            added[name.format(column=column, statistic=statistic, k=k)] = value
     return _with_filled(panel.withColumns(framed), added, fill_value).drop(*framed)
 
 
-def _framed_aggregate(framed: dict[str, Column], column: str, k: int, frame: WindowSpec, function: Callable) -> Column:
-    """The column of `framed` that holds `function` over `frame`.
-
-    Spark evaluates a sliding frame anew for every row and aggregate, so each is asked for only once.
-    """
-    name = f"_{function.__name__}_{column}_{k}"
-    if name not in framed:
-        value = function(column).over(frame)
-        framed[name] = F.sort_array(value) if function is F.collect_list else value
-    return F.col(name)
-
-
-def _statistic(statistic: str, aggregate: Callable[[Callable], Column], from_sorted: bool) -> Column:
-    """One of `STATISTICS`. Once the values are sorted for a median, they also give the count and the range."""
-    match statistic, from_sorted:
-        case "median", _:
-            return median_of_sorted(aggregate(F.collect_list))
-        case "min" | "max", True:
-            return F.try_element_at(aggregate(F.collect_list), F.lit(1 if statistic == "min" else -1))
-        case "count", True:
-            return F.size(aggregate(F.collect_list))
-        case "mean", True:
-            return F.try_divide(aggregate(F.sum), F.size(aggregate(F.collect_list)))
-        case "count", False:
-            return aggregate(F.count).cast("int")
-        case "std", _:
-            return F.sqrt(aggregate(F.var_samp))
-    return aggregate({"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "var": F.var_samp}[statistic])
-
-
 def _with_filled(panel: DataFrame, added: dict[str, Column], fill_value: float | None) -> DataFrame:
     extended = panel.withColumns(added)
     return extended if fill_value is None or not added else extended.fillna(fill_value, list(added))
@@ -114,9 +96,7 @@ def with_lag_or_current(
 ) -> DataFrame:
     """Add `<column>_lag<lag>`: the value that many rows earlier, or else the row's own."""
     order = station_days()
-    return panel.withColumns(
-        {f"{name}_lag{lag}": F.coalesce(F.lag(name, lag).over(order), name) for name in columns}
-    )
+    return panel.withColumns({f"{name}_lag{lag}": F.coalesce(F.lag(name, lag).over(order), name) for name in columns})
 
 
 def rolling_weather(series: Sequence[str] = ("location",)) -> dict[str, Column]:
