@@ -41,7 +41,7 @@ def test_interpolation_fills_the_start_of_a_run_on_the_slope_of_all_of_it(spark)
     assert series_of(interpolate(panel, [MEAN_TEMP]), MEAN_TEMP) == [N, 10, 12, 14, 16, N, N, 22, 22, 22, 22, N]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.none() | st.floats(-50, 50), min_size=1, max_size=20), min_size=5, max_size=10))
 def test_interpolation_agrees_with_pandas(spark, stations):
     panel = panel_of(spark, MEAN_TEMP, **{f"S{place}": values for place, values in enumerate(stations)})
