@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
+INPUT_BYTES_PER_TASK = 2**20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,9 +54,19 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Hash `rows` over all cores for work that is heavy for its size in bytes.
 
     The partition count is explicit, because adaptive execution sizes tasks by bytes alone and
-    would merge such work into a few long tasks.
+    would merge such work into a few long tasks. It grows with the input, from the cores up to the
+    session's shuffle partitions.
     """
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+    partitions = tasks_per_core * spark.sparkContext.defaultParallelism
+    if configured > partitions:
+        partitions = max(partitions, min(configured, _input_bytes(rows) // INPUT_BYTES_PER_TASK))
+    return rows.repartition(partitions, *keys)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the tables that `rows` are computed from."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
