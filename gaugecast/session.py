@@ -50,6 +50,12 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Hash `rows` over all cores for work that is heavy for its size in bytes.
 
@@ -58,15 +64,14 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     session's shuffle partitions.
     """
     spark = rows.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = shuffle_partitions(spark)
     partitions = tasks_per_core * spark.sparkContext.defaultParallelism
     if configured > partitions:
-        partitions = max(partitions, min(configured, _input_bytes(rows) // INPUT_BYTES_PER_TASK))
+        partitions = max(partitions, min(configured, input_bytes(rows) // INPUT_BYTES_PER_TASK))
     return rows.repartition(partitions, *keys)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the tables that `rows` are computed from."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))

@@ -5,6 +5,7 @@ import hashlib
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI, which means the same on every machine."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     files, location = _resolve(spark, path)
@@ -94,9 +101,16 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a Parquet table, replacing an earlier version, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(claim(rows.sparkSession, path))
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(claim(rows.sparkSession, path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and later steps read only the columns they use."""
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
