@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from gaugecast.catalog import JOBS
 from gaugecast.session import build_session
@@ -20,15 +20,15 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()]
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    summaries = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="gaugecast",
-        description="Run one job on a folder of weather tables.",
+        description="Run one job on a folder of tables.",
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("--input", required=True, help="folder with the input tables")
     parser.add_argument("--output", required=True, help="folder for `result` and whatever else the job writes")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of `result`")
@@ -38,11 +38,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job named in `argv` and write what it returns to `result` in the output folder."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job, options = JOBS[arguments.job], dict(arguments.set)
+    job, options = jobs[arguments.job], dict(arguments.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := options.keys() - set(accepted):
         parser.error(f"{arguments.job} has no argument {', '.join(sorted(unknown))}; it takes {accepted}")

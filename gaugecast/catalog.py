@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -41,12 +42,17 @@ def _is_job(member: object, module: object) -> bool:
     return is_own_function and list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if not name.startswith("_") and _is_job(member, module)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of `modules` that take a session and an input folder, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if not name.startswith("_") and _is_job(member, module)
+    }
+
+
+JOBS = jobs_in(*JOB_MODULES)
 
 _SQL_FILES = {
     file.name.removesuffix(".sql"): file
