@@ -57,16 +57,24 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
-def block_slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of whole values with at most BLOCK_ROWS rows and BLOCK_BYTES bytes; a larger value is alone."""
+def run_bounds(is_inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of marked bytes; no run goes on across one of the `offsets`."""
+    goes_on = np.zeros(len(is_inside) + 1, bool)
+    goes_on[1:-1] = is_inside[1:] & is_inside[:-1]
+    goes_on[offsets] = False
+    return np.flatnonzero(is_inside & ~goes_on[:-1]), np.flatnonzero(is_inside & ~goes_on[1:]) + 1
+
+
+def block_slices(values: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[slice]:
+    """Runs of whole values with at most `max_rows` rows and `max_bytes` bytes; a larger value is alone."""
     if pa.types.is_list(values.type):
         offsets = values.offsets.to_numpy().astype(np.int64) * values.type.value_type.byte_width
     else:
         offsets = flatten(values)[1]
     start = 0
     while start < len(values):
-        fitting = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right")) - 1
-        end = min(max(fitting, start + 1), start + BLOCK_ROWS)
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
+        end = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, end)
         start = end
 

@@ -3,27 +3,86 @@
 A job returns a compact report of the operator's work, with digests in place of texts and token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.llm.blocks import ids_and_texts, text_or_empty
+from gaugecast.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from gaugecast.llm.embedding_dedup import near_duplicate_vectors
 from gaugecast.llm.exact_dedup import mark_exact_copies
+from gaugecast.llm.jaccard_join import jaccard_components
 from gaugecast.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from gaugecast.llm.packing import pack_documents
+from gaugecast.llm.quality import QualityModel, fit_quality
 from gaugecast.llm.sharding import shuffle_into_shards, write_shards
 from gaugecast.llm.token_files import read_token_files, write_token_files
 from gaugecast.llm.tokenizing import vocabulary_path
+from gaugecast.llm.toxicity import ToxicityModel, fit_toxicity
 from gaugecast.sources.storage import output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 DOC_ID_BYTES = 8
 
 
+def result_sql(name: str) -> str:
+    """DuckDB SQL over the input tables that gives the same rows as the job `name`, where SQL can."""
+    return (files("gaugecast.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The table `name` of an input folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+@dataclass(frozen=True)
+class Classification:
+    """How one column of `labels` is learned. One in `n_folds` documents is held out, to measure the model on."""
+
+    label: str
+    fit: Callable[[DataFrame, DataFrame], QualityModel | ToxicityModel]
+    n_folds: int
+    held_out_fold: int
+    threshold: float
+
+    def is_held_out(self) -> Column:
+        """Whether a row's label is hidden from training; false without a `doc_id`."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.n_folds).eqNullSafe(self.held_out_fold)
+
+    def is_predicted(self) -> Column:
+        """Whether a row's `score` says that its label is 1."""
+        return F.col("score") >= self.threshold
+
+    def model(self, spark: SparkSession, folder: str) -> QualityModel | ToxicityModel:
+        """The model learned from the folder's labelled documents that are not held out."""
+        labels = read_corpus_table(spark, folder, "labels").select("doc_id", F.col(self.label).alias("label"))
+        return self.fit(read_corpus_table(spark, folder), labels.where(~self.is_held_out()))
+
+    def report(self, spark: SparkSession, folder: str) -> DataFrame:
+        """`doc_id`, `held_out`, `score` and `predicted` for every document of the folder."""
+        scored = self.model(spark, folder).transform(ids_and_texts(read_corpus_table(spark, folder)))
+        predicted = self.is_predicted().cast("int").alias("predicted")
+        return scored.select("doc_id", self.is_held_out().alias("held_out"), "score", predicted)
+
+
+QUALITY = Classification("quality", fit_quality, n_folds=3, held_out_fold=1, threshold=0.5)
+TOXICITY = Classification("toxic", fit_toxicity, n_folds=4, held_out_fold=2, threshold=0.3)
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score how likely each document is good text, by how it compresses."""
+    return QUALITY.report(spark, input_dir)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score how likely each document is toxic, also where its insults are disguised."""
+    return TOXICITY.report(spark, input_dir)
+
+
 def packed_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of `docs`, each document ended by id 0, with their `token_ids` and the CRC-32 of those."""
     pieces = pack_documents(docs, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), end_id=0, capacity=capacity)
@@ -79,3 +138,25 @@ def exact_dedup(spark: SparkSession, input_dir: str, keep: str = "largest") -> D
     """Group the documents whose texts are identical, and report which one of each group stays."""
     marked = mark_exact_copies(ids_and_texts(read_corpus_table(spark, input_dir)), keep=keep)
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode the ids again, and report digests of both."""
+    ranks = read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir))
+    encoded = encode_texts(ids_and_texts(read_corpus_table(spark, input_dir)), ranks).drop("text")
+    return decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, input_dir: str, n_words: int = 3, threshold: float = 0.9) -> DataFrame:
+    """Group the documents that share nearly all their word shingles."""
+    return jaccard_components(read_corpus_table(spark, input_dir), n_words, threshold)
+
+
+def embedding_near_dedup(spark: SparkSession, input_dir: str, threshold: float = 0.93) -> DataFrame:
+    """Group the embeddings of each label that point nearly the same way, and report which one of each group stays."""
+    return near_duplicate_vectors(read_corpus_table(spark, input_dir, "embeddings"), threshold)

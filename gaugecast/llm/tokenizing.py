@@ -82,7 +82,7 @@ class TextEncoder:
         self._end_id = end_id
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(False)]
+        strings = [text.decode(errors="replace") for text in unflatten(*flatten(texts)).to_numpy(False)]
         encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(strings))
         return unflatten(np.array(encoded.ids, TOKEN), offsets_of(lengths))
