@@ -1,5 +1,6 @@
 """What the text classifiers share: a bounded sample of labelled texts, and calibration into probabilities."""
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugecast.llm.blocks import ids_and_texts
 from gaugecast.session import small_table
 
+COPY_WORDS = 5
 NEWTON_STEPS = 50
 
 
@@ -28,6 +30,19 @@ class Sample:
         """The rows of a boolean mask."""
         return Sample(self.texts.filter(pa.array(chosen, pa.bool_())), self.labels[chosen], self.base_rate)
 
+    def without_near_copies(self) -> "Sample":
+        """One of the texts that have the same label and the same lowest-hashing stretch of words.
+
+        Edited copies of one text would otherwise pass for independent evidence, and sit in several folds.
+        """
+        first: dict[tuple, int] = {}
+        for place, (text, label) in enumerate(zip(self.texts.to_pylist(), self.labels)):
+            words = text.split()
+            starts = range(max(len(words) - COPY_WORDS, 0) + 1)
+            lowest = min(zlib.crc32(b" ".join(words[start : start + COPY_WORDS])) for start in starts)
+            first.setdefault((label, lowest), place)
+        return self.where(np.isin(np.arange(len(self.labels)), list(first.values())))
+
     def folds(self, n_folds: int) -> np.ndarray:
         """A fold for every row, dealt so that each label is spread evenly."""
         return np.where(self.labels, np.cumsum(self.labels), np.cumsum(~self.labels)) % n_folds

@@ -109,6 +109,7 @@ class QualityModel:
 
 def train_quality(sample: Sample) -> QualityModel:
     """Build the dictionaries, and calibrate on texts that the dictionaries which measure them have not seen."""
+    sample = sample.without_near_copies()
     folds, measures = sample.folds(CALIBRATION_FOLDS), np.zeros((len(sample.labels), 3))
     for fold in range(CALIBRATION_FOLDS):
         unseen = folds == fold

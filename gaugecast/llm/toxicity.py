@@ -26,9 +26,14 @@ from gaugecast.llm.learning import Calibration, Sample, labelled_sample
 from gaugecast.llm.string_kernel import SLOT_BITS, Landmarks, Subsequences, chunks
 
 MAX_WORD_BYTES = 48
-TOXIC_SENTENCES_PER_TEXT = 3
-MIN_LEAN = 2
+TOXIC_SENTENCES_PER_TEXT = 6
+# Topic, length or language can make a spelling up to so many times as frequent in toxic texts.
+INNOCENT_LEAN = 5
+# A single word, whose counts are much smaller, must lean at least this far to be taken as toxic.
+TOXIC_LEAN = 2
+TELLING_SHARE = 0.1
 SUSPECT_MARGIN = -0.5
+LABELLING_MARGIN = -0.2
 ROUNDS = 4
 RELABELLING_ROUNDS = 3
 NEW_CLEAN_WORDS_PER_ROUND = 500
@@ -76,11 +81,15 @@ def _best_of_each(groups: np.ndarray, scores: np.ndarray, count: int = 1) -> np.
 
 
 def _evidence(texts: np.ndarray, margins: np.ndarray, n_texts: int) -> np.ndarray:
-    """For each text, from its words' margins: the worst word, how many words are toxic, and how many there are."""
+    """For each text, from its words' margins: the worst word, how many words are toxic, and how many there are.
+
+    A word counts at most twice, so repeating a doubtful one does not make a text toxic.
+    """
     suspect = np.flatnonzero(margins > SUSPECT_MARGIN)
-    excess, worst = np.minimum(margins[suspect], 1) - SUSPECT_MARGIN, np.zeros(n_texts)
-    np.maximum.at(worst, texts[suspect], excess)
-    n_toxic = np.bincount(texts[suspect], np.minimum(excess, 1) ** 2, n_texts)
+    distinct, repeats = np.unique(np.column_stack([texts[suspect], margins[suspect]]), axis=0, return_counts=True)
+    text, excess, worst = distinct[:, 0].astype(int), np.minimum(distinct[:, 1], 1) - SUSPECT_MARGIN, np.zeros(n_texts)
+    np.maximum.at(worst, text, excess)
+    n_toxic = np.bincount(text, np.minimum(repeats, 2) * np.minimum(excess, 1) ** 2, n_texts)
     return np.column_stack([worst, np.log1p(n_toxic), np.log1p(np.bincount(texts, minlength=n_texts) / 500)])
 
 
@@ -132,25 +141,22 @@ class _Sentences:
         pairs = np.sort(self.text[occurrences] * size + self.word[occurrences])
         return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size).astype(np.float32)
 
-    def _surprise(self, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-        """For each word, how far its most telling subsequence leans to toxic texts, as a log-likelihood ratio.
-
-        It counts in full only if a third of the word bears it out, since an innocent word may share
-        a few letters with an insult.
-        """
+    def _telling_shares(self, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+        """For each word, the share of its subsequences that lean to toxic texts more than any would by chance."""
         toxic, total = np.zeros((2, 2**SLOT_BITS), np.float32)
         np.add.at(toxic, self.vectors.slots, self.vectors.spread(in_toxic))
         np.add.at(total, self.vectors.slots, self.vectors.spread(in_toxic + in_clean))
-        share = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
+        share = float(in_toxic.sum() / (in_toxic.sum() + in_clean.sum()))
         rate = np.clip(toxic / np.maximum(total, 1), share, 1 - 1e-6)
         surprise = total * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
-        by_entry, firsts = surprise[self.vectors.slots], self.vectors.offsets[:-1]
-        mean = np.add.reduceat(by_entry, firsts) / np.diff(self.vectors.offsets)
-        return np.minimum(np.maximum.reduceat(by_entry, firsts), 3 * mean)
-
-    def _worst_words(self, scores: np.ndarray, floor: float, texts: np.ndarray) -> np.ndarray:
-        """The occurrence with the highest word score, if above `floor`, of each sentence of `texts`."""
-        found = np.flatnonzero((scores > floor)[self.word] & texts[self.text])
+        surprise *= rate / (1 - rate) > INNOCENT_LEAN * share / (1 - share)
+        is_telling = surprise > min(np.log(len(self.vocabulary)), surprise.max() / 2)
+        n_telling = np.add.reduceat(is_telling[self.vectors.slots], self.vectors.offsets[:-1], dtype=np.int32)
+        return n_telling / np.diff(self.vectors.offsets)
+
+    def _worst_words(self, scores: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The occurrence with the highest word score, if it stands out, of each sentence of `texts`."""
+        found = np.flatnonzero((scores > LABELLING_MARGIN)[self.word] & texts[self.text])
         return found[_best_of_each(self.sentence[found], scores[self.word[found]])]
 
     def train(self, texts: np.ndarray, n_landmarks: int) -> tuple[np.ndarray, float]:
@@ -158,20 +164,20 @@ class _Sentences:
 
         All sentences of a clean text are labelled clean. Of a toxic text only the worst few are
         toxic, and none if nothing in it stands out, so a wrong label teaches nothing. Before there
-        is a machine, a word stands out if it leans to toxic texts more than any would by chance.
+        is a machine, a word stands out if TELLING_SHARE of its subsequences are telling; an innocent
+        word may well share one or two with an insult.
         """
         weights, bias = np.zeros(2**SLOT_BITS, np.float32), -1.0
         toxic_texts, clean_texts = texts & self.labels, texts & ~self.labels
         in_toxic, in_clean = self._n_texts(toxic_texts[self.text]), self._n_texts(clean_texts[self.text])
         if not in_toxic.any() or not in_clean.any():
             return weights, bias
-        leans_toxic = in_toxic / in_toxic.sum() > MIN_LEAN * in_clean / in_clean.sum()
-        surprise = self._surprise(in_toxic, in_clean)
-        by_chance = min(np.log(len(self.vectors.slots)), max((surprise * leans_toxic).max() / 2, 1e-3))
-        random, margins, clean = np.random.default_rng(0), surprise / by_chance / 2 - 1, np.empty(0, int)
+        leans_toxic = in_toxic / in_toxic.sum() > TOXIC_LEAN * in_clean / in_clean.sum()
+        margins = (LABELLING_MARGIN + 1) * self._telling_shares(in_toxic, in_clean) / TELLING_SHARE - 1
+        random, clean = np.random.default_rng(0), np.empty(0, int)
         for number in range(ROUNDS):
             if number < RELABELLING_ROUNDS:
-                worst = self._worst_words(np.where(leans_toxic, margins, -1), SUSPECT_MARGIN, toxic_texts)
+                worst = self._worst_words(np.where(leans_toxic, margins, -1), toxic_texts)
                 worst = worst[_best_of_each(self.text[worst], margins[self.word[worst]], TOXIC_SENTENCES_PER_TEXT)]
                 support = self._n_texts(worst)
                 toxic = np.argsort(-support, kind="stable")[: min(np.count_nonzero(support), 2 * n_landmarks)]
@@ -237,6 +243,7 @@ class ToxicityModel:
 
 def train_toxicity(sample: Sample, n_landmarks: int = 512) -> ToxicityModel:
     """Train on a sample, and calibrate on texts that the machines which measure them have not seen."""
+    sample = sample.without_near_copies()
     sentences, folds = _Sentences(sample), sample.folds(CALIBRATION_FOLDS)
     weights, bias = sentences.train(np.ones(len(folds), bool), n_landmarks)
     measures, slots = sentences.evidence(weights, bias), np.flatnonzero(weights)

@@ -81,6 +81,18 @@ def test_clean_sentences_pass_and_the_end_of_a_long_text_is_read(toxicity):
     assert clean < 0.3 <= toxic
 
 
+def test_neither_a_topic_nor_copies_of_one_toxic_text_make_innocent_words_toxic():
+    def on_topic(seed, text):
+        return f"{text} football{'abcdefghij'[seed % 10]}{seed % 7}"
+
+    toxic = [on_topic(seed, insulting(2 * seed, INSULTS[seed % 4])) for seed in range(200)]
+    toxic += [f"{prose(7, 60)} zucchini dimwit {prose(8, 60)} {number}" for number in range(40)]
+    clean = [on_topic(seed, prose(seed, 13)) if seed % 3 == 0 else prose(seed, 14) for seed in range(500, 800)]
+    model = train_toxicity(sample_of(toxic, clean), n_landmarks=64)
+    innocent = [on_topic(seed, insulting(seed, "zucchini")) for seed in range(1000, 1070)]
+    assert scores(model, innocent).max() < 0.3 <= scores(model, [insulting(1000, "dimwit")])[0]
+
+
 def test_quality_separates_unseen_texts(quality):
     assert scores(quality, [prose(seed, 150) for seed in range(1000, 1100)] + [prose(0, 100_000)]).min() >= 0.5
     assert scores(quality, [junk(seed) for seed in range(1000, 1100)] + [prose(0, 300) + junk(1) * 500]).max() < 0.5
