@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 BLOCK_BYTES = 4 * 2**20
 BLOCK_ROWS = 4000
@@ -84,7 +85,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
 
 
-def by_block(column: Column, result_type: str, prepare: Callable[[], ArrayFunction]) -> Column:
+def by_block(column: Column, result_type: DataType | str, prepare: Callable[[], ArrayFunction]) -> Column:
     """A column computed block by block, by the function that `prepare` builds once in each task."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

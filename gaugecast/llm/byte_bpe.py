@@ -13,8 +13,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugecast.llm.blocks import ArrayFunction, WordMemo, block_slices, by_block, flatten, unflatten
 from gaugecast.llm.tokenizing import TOKEN, encode_by_words, split_words
@@ -128,49 +130,59 @@ def frequent_words(docs: DataFrame, max_bytes: int) -> DataFrame:
     return repeated.where(F.col("level").isin(fitting)).select("word")
 
 
+def _ship_decoder(context: SparkContext, ranks: Ranks) -> ArrayFunction:
+    """A function for the executors from arrays of ids to the bytes that they spell."""
+    token_of = {rank: token for token, rank in ranks.items()}
+    unknown = max(token_of) + 1
+    spellings = context.broadcast(pa.array([token_of.get(rank) for rank in range(unknown + 1)], pa.binary()))
+
+    def decode(arrays: pa.Array) -> pa.Array:
+        offsets = arrays.offsets.to_numpy()
+        numbers = arrays.values[offsets[0] : offsets[-1]].fill_null(unknown).to_numpy()
+        tokens = spellings.value.take(np.minimum(numbers.view(np.uint32), unknown))
+        data, token_offsets = flatten(tokens)
+        faults = np.searchsorted(np.flatnonzero(tokens.is_null()), offsets - offsets[0])
+        decoded = unflatten(data, token_offsets[offsets - offsets[0]])
+        return decoded.take(pa.array(np.arange(len(arrays)), mask=np.diff(faults) > 0))
+
+    return decode
+
+
 def encode_texts(
-    docs: DataFrame, ranks: Ranks, output: str = "token_ids", shared_word_bytes: int = SHARED_WORD_BYTES
+    docs: DataFrame, ranks: Ranks, round_trip: bool = False, shared_word_bytes: int = SHARED_WORD_BYTES
 ) -> DataFrame:
-    """`docs` with the ids of every whole `text` as an array in `output`, replacing such a column.
+    """`docs` with the ids of every whole `text` in the array `token_ids`, which replaces such a column.
 
     There are no special tokens, and null or empty text has no ids. Only `text` is read, and the
-    documents are not shuffled. `shared_word_bytes` bounds the words that are merged once for all
+    documents are not shuffled. `round_trip` also adds what `decode_ids` would, in the same task and
+    so with half the workers. `shared_word_bytes` bounds the words that are merged once for all
     tasks; it changes the speed and never the ids.
     """
     context = docs.sparkSession.sparkContext
-    shipped_ranks = context.broadcast(ranks)
+    shipped_ranks, decode = context.broadcast(ranks), _ship_decoder(context, ranks)
     merged = by_block(F.col("word"), "binary", lambda: _word_encoder(shipped_ranks.value))
     table = spread(frequent_words(docs, shared_word_bytes), "word").withColumn("ids", merged).toArrow()
     shipped_words = context.broadcast([column.cast(pa.binary()).combine_chunks() for column in table.columns])
+    added = StructType.fromDDL("token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>")
 
     def prepare() -> ArrayFunction:
         memo = WordMemo(_word_encoder(shipped_ranks.value), *shipped_words.value, max_bytes=4 * 2**20)
 
         def encode(texts: pa.Array) -> pa.Array:
             ids, offsets = encode_by_words(texts, memo)
-            return pa.ListArray.from_arrays(offsets, ids.view(np.int32))
+            arrays = pa.ListArray.from_arrays(offsets, ids.view(np.int32))
+            return pa.StructArray.from_arrays([arrays, decode(arrays)] if round_trip else [arrays], added.names)
 
         return encode
 
-    return docs.withColumn(output, by_block(F.col("text"), "array<int>", prepare))
+    both = docs.drop(*added.names).select(F.struct("*"), by_block(F.col("text"), added, prepare))
+    return both.toDF("record", "added").select("record.*", "added.*")
 
 
-def decode_ids(rows: DataFrame, ranks: Ranks, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
-    """`rows` with the bytes that the array `ids` spells in `output`, replacing such a column.
+def decode_ids(rows: DataFrame, ranks: Ranks) -> DataFrame:
+    """`rows` with the bytes that the array `token_ids` spells in `decoded`, which replaces such a column.
 
     A null or empty array gives no bytes. An array with a null or unknown id gives null.
     """
-    token_of = {rank: token for token, rank in ranks.items()}
-    spellings = pa.array([token_of.get(rank) for rank in range(max(token_of) + 2)], pa.binary())
-    shipped = rows.sparkSession.sparkContext.broadcast(spellings)
-
-    def decode(arrays: pa.Array) -> pa.Array:
-        offsets, unknown = arrays.offsets.to_numpy(), len(shipped.value) - 1
-        numbers = arrays.values[offsets[0] : offsets[-1]].fill_null(unknown).to_numpy()
-        tokens = shipped.value.take(np.minimum(numbers.view(np.uint32), unknown))
-        data, token_offsets = flatten(tokens)
-        faults = np.searchsorted(np.flatnonzero(tokens.is_null()), offsets - offsets[0])
-        decoded = unflatten(data, token_offsets[offsets - offsets[0]])
-        return decoded.take(pa.array(np.arange(len(arrays)), mask=np.diff(faults) > 0))
-
-    return rows.withColumn(output, by_block(F.col(ids).cast("array<int>"), "binary", lambda: decode))
+    decode = _ship_decoder(rows.sparkSession.sparkContext, ranks)
+    return rows.withColumn("decoded", by_block(F.col("token_ids").cast("array<int>"), "binary", lambda: decode))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.llm.blocks import ids_and_texts, text_or_empty
-from gaugecast.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from gaugecast.llm.byte_bpe import encode_texts, read_ranks
 from gaugecast.llm.embedding_dedup import near_duplicate_vectors
 from gaugecast.llm.exact_dedup import mark_exact_copies
 from gaugecast.llm.jaccard_join import jaccard_components
@@ -143,8 +143,7 @@ def exact_dedup(spark: SparkSession, input_dir: str, keep: str = "largest") -> D
 def byte_bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode the ids again, and report digests of both."""
     ranks = read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    encoded = encode_texts(ids_and_texts(read_corpus_table(spark, input_dir)), ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    return encode_texts(ids_and_texts(read_corpus_table(spark, input_dir)), ranks, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
