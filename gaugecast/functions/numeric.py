@@ -1,6 +1,5 @@
 """Arithmetic that keeps missing values missing, with ANSI mode on or off."""
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -34,23 +33,6 @@ def bin_index(value: Column, edges: Sequence[float], include_lowest: bool = True
     return index
 
 
-def double_array(values: Sequence[float]) -> Column:
-    """An array literal that reaches Spark in one piece, where `lit` would send each element apart."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
-def bin_among(column: str, edges: Sequence[float]) -> Column:
-    """How many of many rising `edges` lie below the value of `column`, by bisection; null for a null."""
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if(`{column}` <= {edges[middle]!r}D, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return F.when(F.isnotnull(column), F.expr(search(0, len(edges))))
-
-
 def array_median(values: Column) -> Column:
     """The median of an array without nulls; null if it is empty."""
     ordered, size = F.sort_array(values), F.size(values)

@@ -7,10 +7,21 @@ import numpy as np
 
 SEED = 42
 
+# A model's number of trees is found on this share of its training rows, the latest ones.
+WATCHED_SHARE = 0.2
+
+# Into how many ranges each input is cut for splitting. One station's few thousand rows need fewer.
+GLOBAL_BINS = 128
+STATION_BINS = 32
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How to boost. `column_share` is drawn for every split, and `row_share` for every tree."""
+    """How to boost. `column_share` is drawn for every split, and `row_share` for every tree.
+
+    `n_trees` is an upper limit: boosting has converged once trees lower the loss on unseen rows by
+    less than the share `tolerance` each.
+    """
 
     max_depth: int
     min_leaf_weight: int = 1
@@ -21,21 +32,23 @@ class TreeSettings:
     n_trees: int = 100
     l1: float | None = None
     l2: float | None = None
+    max_bins: int = STATION_BINS
+    tolerance: float = 0.001
 
     @classmethod
     def from_row(cls, row: Mapping) -> "TreeSettings":
         """The settings in a row of a tuning job's result."""
         return cls(**{name: row[name] for name in SETTING_NAMES})
 
-    def limited_to(self, max_trees: int | None) -> "TreeSettings":
-        """These settings with at most `max_trees` trees; None sets no limit."""
-        return self if max_trees is None else replace(self, n_trees=min(self.n_trees, max_trees))
+    def limited_to(self, max_trees: int | None, max_bins: int | None = None) -> "TreeSettings":
+        """These settings with at most `max_trees` trees and with `max_bins` bins; None leaves either as it is."""
+        return replace(self, n_trees=min(self.n_trees, max_trees or self.n_trees), max_bins=max_bins or self.max_bins)
 
 
-SETTING_NAMES = tuple(field.name for field in fields(TreeSettings))
-SETTINGS_SCHEMA = ", ".join(
-    f"{field.name} {'int' if field.type is int else 'double'}" for field in fields(TreeSettings)
-)
+# The settings that tuning chooses and reports.
+_TUNED = [field for field in fields(TreeSettings) if field.name not in ("max_bins", "tolerance")]
+SETTING_NAMES = tuple(field.name for field in _TUNED)
+SETTINGS_SCHEMA = ", ".join(f"{field.name} {'int' if field.type is int else 'double'}" for field in _TUNED)
 
 # The presets of the two amount models, the wet-day classifier, the stacker and the calibrator.
 AMOUNT_A = TreeSettings(
@@ -55,15 +68,8 @@ WET_DAY = TreeSettings(
     l1=0.5,
     l2=1.5,
 )
-STACKER = TreeSettings(max_depth=6, learning_rate=0.3, n_trees=100)
-CALIBRATOR = TreeSettings(max_depth=5, learning_rate=0.2, n_trees=5000)
-
-# How many of a preset's trees are grown unless a job is told otherwise. The first tree has full
-# weight, so these already give most of the accuracy. A tree of a model over all stations costs one
-# pass over the rows per level.
-GLOBAL_TREES = 20
-STATION_TREES = 100
-GRID_TREES = 100
+STACKER = TreeSettings(max_depth=6, min_leaf_weight=20, learning_rate=0.3, n_trees=100, max_bins=1024)
+CALIBRATOR = TreeSettings(max_depth=5, min_leaf_weight=20, learning_rate=0.2, n_trees=5000, max_bins=1024)
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ class SearchSpace:
     ranges: Mapping[str, tuple[float, float]]
     log_scaled: tuple[str, ...] = ("learning_rate",)
 
-    def sample(self, count: int, n_trees: int, seed: int = SEED) -> list[TreeSettings]:
+    def sample(self, count: int, seed: int = SEED) -> list[TreeSettings]:
         """`count` settings in a Latin hypercube, which covers every range evenly however few they are."""
         random = np.random.default_rng(seed)
         drawn = {}
@@ -85,10 +91,8 @@ class SearchSpace:
                 drawn[name] = low + (shares * (high - low + 1)).astype(int)
             else:
                 drawn[name] = low + shares * (high - low)
-        return [
-            TreeSettings(n_trees=n_trees, **{name: values[trial].item() for name, values in drawn.items()})
-            for trial in range(count)
-        ]
+        trials = ({name: values[trial].item() for name, values in drawn.items()} for trial in range(count))
+        return [TreeSettings(**trial) for trial in trials]
 
 
 # The ranges for the model of all stations (MLlib has no leaf penalties), for a station's
@@ -101,6 +105,7 @@ GLOBAL_SPACE = SearchSpace(
         "row_share": (0.6, 1.0),
         "column_share": (0.6, 1.0),
         "learning_rate": (0.01, 0.1),
+        "n_trees": (500, 4000),
     }
 )
 STATION_FOLD_SPACE = SearchSpace(
@@ -111,6 +116,7 @@ STATION_FOLD_SPACE = SearchSpace(
         "row_share": (0.6, 1.0),
         "column_share": (0.6, 1.0),
         "learning_rate": (0.01, 0.2),
+        "n_trees": (200, 1200),
         "l1": (1e-5, 1.0),
         "l2": (0.5, 10.0),
     },
@@ -124,6 +130,7 @@ STATION_HOLDOUT_SPACE = SearchSpace(
         "row_share": (0.7, 0.9),
         "column_share": (0.6, 0.85),
         "learning_rate": (0.03, 0.08),
+        "n_trees": (300, 1200),
         "l1": (0.0, 1.0),
         "l2": (3.0, 8.0),
     }

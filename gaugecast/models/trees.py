@@ -1,9 +1,9 @@
-"""MLlib's gradient-boosted trees, made repeatable and safe on degenerate rows."""
+"""MLlib's gradient-boosted trees, grown until they converge, repeatable, and safe on degenerate rows."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.models.base import Fitted
-from gaugecast.models.settings import SEED, TreeSettings
+from gaugecast.models.settings import SEED, WATCHED_SHARE, TreeSettings
 from gaugecast.schema import KEY
+from gaugecast.sources.storage import materialize
 
 # MLlib checkpoints its running predictions after so many trees, which keeps their lineage short.
-TREES_PER_CHECKPOINT = 25
+TREES_PER_CHECKPOINT = 12
 
-# Examples get a partition per so many rows; few examples are still cut into several partitions.
-ROWS_PER_PARTITION = 100_000
-MIN_ROWS_PER_PARTITION = 8_000
-PARTITIONS_OF_FEW_ROWS = 8
+# The learning rate at which convergence is looked for.
+PROBE_RATE = 0.15
+
+# Partitions grow in number and in size with the examples, from the first size up to the second.
+MIN_ROWS_PER_PARTITION = 16_000
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 def log_amount(rain: Column) -> Column:
@@ -31,69 +34,110 @@ def log_amount(rain: Column) -> Column:
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached training rows with `features`, `label` and `weight`, ready for any number of fits."""
+    """Materialized training rows with `features`, `label` and `weight`, ready for any number of fits.
+
+    The rows marked `watched` tell when further trees have stopped helping. `loss` is "squared",
+    "absolute" or "logistic".
+    """
 
     rows: DataFrame
     count: int
+    n_watched: int
     only_label: float | None
 
     def boost(self, settings: TreeSettings, loss: str = "squared") -> "FittedTrees":
-        """Fit trees with "squared" or "logistic" loss.
+        """Find out how many trees help, and fit that many on all rows."""
+        return self.grow(self.converged(settings, loss), loss)
+
+    def converged(self, settings: TreeSettings, loss: str = "squared") -> TreeSettings:
+        """`settings` with the number of trees that, fitted on the other rows, helped on the watched ones.
 
-        MLlib measures the gain of a split per row rather than in total, so `min_gain` is divided by
-        the rows. It has no leaf penalties, and counts the rows of a leaf rather than their weight.
+        MLlib stops at the first tree that does not help, which at a low learning rate is often
+        chance. So the probe takes longer steps, each of which stands for `stride` trees.
         """
+        if self.only_label is not None:
+            return replace(settings, n_trees=1)
+        rows = self.rows
+        if not 0 < self.n_watched < self.count:
+            # With no rows to set aside, the fit is watched on the rows that it learns from.
+            rows = rows.withColumn("watched", F.explode(F.lit([False, True])))
+        stride = max(round(PROBE_RATE / settings.learning_rate), 1)
+        probe = replace(
+            settings,
+            learning_rate=stride * settings.learning_rate,
+            tolerance=min(stride * settings.tolerance, 1),
+            n_trees=math.ceil(settings.n_trees / stride),
+        )
+        steps = 1
+        if probe.n_trees > 1:
+            steps = self._estimator(probe, loss).setValidationIndicatorCol("watched").fit(rows).getNumTrees
+        return settings.limited_to(stride * steps)
+
+    def grow(self, settings: TreeSettings, loss: str = "squared") -> "FittedTrees":
+        """Fit exactly `settings.n_trees` trees on all rows."""
         if self.only_label is not None:
             return FittedTrees(None, self.only_label)
-        estimator = (GBTClassifier if loss == "logistic" else GBTRegressor)(
+        model = self._estimator(settings, loss).fit(self.rows).setFeaturesCol("_features").setPredictionCol("_output")
+        if loss == "logistic":
+            model.setRawPredictionCol("_margins").setProbabilityCol("_probabilities")
+        return FittedTrees(model, None)
+
+    def _estimator(self, settings: TreeSettings, loss: str) -> GBTClassifier | GBTRegressor:
+        """MLlib measures a split's gain per row, has no leaf penalties, and counts a leaf's rows, not their weight."""
+        return (GBTClassifier if loss == "logistic" else GBTRegressor)(
             lossType=loss,
             weightCol="weight",
             maxIter=settings.n_trees,
             stepSize=settings.learning_rate,
             maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_leaf_weight,
             minInfoGain=settings.min_gain / self.count,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.column_share)),
+            validationTol=settings.tolerance,
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=SEED,
         )
-        model = estimator.fit(self.rows).setFeaturesCol("_features").setPredictionCol("_output")
-        if loss == "logistic":
-            model.setRawPredictionCol("_margins").setProbabilityCol("_probabilities")
-        return FittedTrees(model, None)
 
 
-@contextmanager
-def training_examples(
-    rows: DataFrame, prepared: DataFrame, inputs: Column, label: Column, weight: Column | None = None, fits: int = 1
-) -> Iterator[Examples]:
-    """The labelled `rows` as `Examples` for so many simultaneous `fits`, cached while the block runs.
-
-    `prepared` holds the same rows with their `inputs`, and is computed only once. MLlib draws its
-    random rows per partition, so the examples are laid out by key in a number of partitions that
-    follows from their count. The same rows are then drawn whatever the order of the input, the size
-    of the cluster or the executors lost on the way.
+def laid_out_examples(examples: DataFrame, key: Sequence[str], count: int) -> Examples:
+    """`count` rows of `inputs`, `label`, `weight` and `watched` as `Examples`.
+
+    MLlib draws its random rows per partition, so the rows are laid out by their unique `key` in a
+    number of partitions that follows from `count` alone. The same rows are then drawn whatever the
+    order of the input, the other fits, the size of the cluster or the executors lost on the way. They
+    are materialized, or else every task of every tree level would be sent the plan that made them.
     """
-    count, lowest, highest = rows.agg(F.count(label), F.min(label), F.max(label)).first()
-    few = min(math.ceil(count / MIN_ROWS_PER_PARTITION), PARTITIONS_OF_FEW_ROWS // fits)
-    examples = (
-        prepared.where(label.isNotNull())
-        .select(
-            *KEY,
-            inputs.alias("inputs"),
-            label.cast("double").alias("label"),
-            (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
-        )
-        .repartition(max(math.ceil(count / ROWS_PER_PARTITION), few, 1), *KEY)
-        .sortWithinPartitions(*KEY)
-        .select(array_to_vector(F.col("inputs")).alias("features"), "label", "weight")
-        .persist()
+    partitions = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_PARTITION), count / MAX_ROWS_PER_PARTITION, 1))
+    numbers = [F.col(name).cast("double") for name in ("label", "weight")]
+    rows = materialize(
+        examples.select(*dict.fromkeys([*key, "inputs", "label", "weight", "watched"]))
+        .repartition(partitions, *key)
+        .sortWithinPartitions(*key)
+        .select(array_to_vector(F.col("inputs")).alias("features"), *numbers, "watched")
     )
-    try:
-        yield Examples(examples, count, float(lowest or 0) if lowest == highest else None)
-    finally:
-        examples.unpersist()
+    n_watched, lowest, highest = rows.agg(F.count_if("watched"), F.min("label"), F.max("label")).first()
+    return Examples(rows, count, n_watched, float(lowest or 0) if lowest == highest else None)
+
+
+def training_examples(
+    rows: DataFrame, prepared: DataFrame, inputs: Column, label: Column, weight: Column | None = None
+) -> Examples:
+    """The labelled station-days of `rows` as `laid_out_examples`, watched on their latest dates.
+
+    `prepared` holds the same rows with their `inputs`, and is computed only once.
+    """
+    per_date = sorted(rows.where(label.isNotNull()).groupBy("date").count().collect())
+    so_far = list(accumulate((count for _, count in per_date), initial=0))
+    late = [date for (date, _), earlier in zip(per_date, so_far) if earlier >= (1 - WATCHED_SHARE) * so_far[-1]]
+    columns = {
+        "inputs": inputs,
+        "label": label,
+        "weight": F.lit(1) if weight is None else weight,
+        "watched": F.col("date") >= late[0] if late else F.lit(False),
+    }
+    return laid_out_examples(prepared.where(label.isNotNull()).withColumns(columns), KEY, so_far[-1])
 
 
 @dataclass(eq=False)
@@ -103,6 +147,11 @@ class FittedTrees(Fitted):
     model: GBTRegressionModel | GBTClassificationModel | None
     constant: float | None
 
+    @property
+    def n_trees(self) -> int:
+        """How many trees were grown."""
+        return 0 if self.model is None else self.model.getNumTrees
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         return self.with_output(rows, F.col("inputs"), "prediction")
 
@@ -114,13 +163,3 @@ class FittedTrees(Fitted):
         is_classifier = isinstance(self.model, GBTClassificationModel)
         output = vector_to_array(F.col("_probabilities"))[1] if is_classifier else F.col("_output")
         return scored.select(*rows.drop(name).columns, output.alias(name, metadata={}))
-
-    def with_staged_outputs(self, rows: DataFrame, inputs: Column, stages: dict[str, int]) -> DataFrame:
-        """Add, for each name in `stages`, a regression's value from its first so many trees."""
-        if self.model is None:
-            return rows.withColumns(dict.fromkeys(stages, F.lit(self.constant)))
-        scored, totals = rows.withColumn("features", array_to_vector(inputs)), [F.lit(0.0)]
-        for number, (tree, weight) in enumerate(zip(self.model.trees, self.model.treeWeights)):
-            scored = tree.setPredictionCol(f"_tree_{number}").transform(scored)
-            totals.append(totals[-1] + weight * F.col(f"_tree_{number}"))
-        return scored.select(*rows.columns, *[totals[trees].alias(name) for name, trees in stages.items()])

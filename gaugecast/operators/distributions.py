@@ -47,15 +47,6 @@ def quantiles(counts: DataFrame, probabilities: Mapping[str, float], by: Sequenc
     return ranked.groupBy(groups).agg(*[_quantile(p).alias(name) for name, p in probabilities.items()])
 
 
-def equal_count_edges(counts: DataFrame, bins: int) -> dict[str, list[float]]:
-    """For each column of `value_counts` with values, the inner edges of up to `bins` bins of like size."""
-    ranked = with_running_totals(counts.where("value IS NOT NULL"), ["value"], ["n"], ["column_name"])
-    place = F.floor((F.col("n_so_far") - F.col("n")) * bins / F.col("n_total"))
-    tops = ranked.groupBy("column_name", place).agg(F.max("value").alias("top"))
-    columns = tops.groupBy("column_name").agg(F.sort_array(F.collect_list("top"))).collect()
-    return {name: own_tops[:-1] for name, own_tops in columns}
-
-
 def describe(
     counts: DataFrame, probabilities: Mapping[str, float] = QUARTILES, by: Sequence[str] = ()
 ) -> DataFrame:

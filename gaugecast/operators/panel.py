@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from gaugecast.functions.numeric import varies
 from gaugecast.schema import KEY, MEASURES, present
 
+# The name of one station, the names of several, or None for all.
+Stations = str | Collection[str] | None
+
 
 def latest_per_day(rows: DataFrame, version: str = "report_id") -> DataFrame:
     """The row with the highest `version` of each station-day. Rows equal in it must be copies.
@@ -69,12 +72,11 @@ def lookup_station_days(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.join(requests.select(KEY).distinct(), KEY, "left_semi")
 
 
-def lookup_stations(
-    rows: DataFrame, locations: str | Collection[str], day: datetime.date | str | None = None
-) -> DataFrame:
-    """The rows of one station or a set of stations, on all days or on one. The scan does the filtering."""
-    found = rows.where(F.col("location").isin([locations] if isinstance(locations, str) else list(locations)))
-    return found if day is None else found.where(F.col("date") == F.lit(day).cast("date"))
+def lookup_stations(rows: DataFrame, stations: Stations, day: datetime.date | str | None = None) -> DataFrame:
+    """The rows of `stations`, on all days or on one. The scan does the filtering."""
+    if stations is not None:
+        rows = rows.where(F.col("location").isin([stations] if isinstance(stations, str) else list(stations)))
+    return rows if day is None else rows.where(F.col("date") == F.lit(day).cast("date"))
 
 
 def latest_rows(panel: DataFrame, count: int) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.models.settings import GRID_TREES
 from gaugecast.models.stacking import (
     BASE_PREDICTIONS,
     BlendSearch,
@@ -16,7 +15,7 @@ from gaugecast.models.stacking import (
     TreeStacker,
 )
 from gaugecast.operators import delivery, metrics
-from gaugecast.operators.panel import latest_per_day
+from gaugecast.operators.panel import Stations, latest_per_day, lookup_stations
 from gaugecast.operators.splits import train_rows, with_date_holdout
 from gaugecast.plans.inputs import read_rain
 from gaugecast.schema import KEY, LABEL
@@ -50,7 +49,7 @@ def _fit_second_level(rows: DataFrame, max_trees: int | None) -> tuple[PipelineM
 
 
 def evaluation_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_trees: int | None = GRID_TREES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_trees: int | None = None
 ) -> DataFrame:
     """Run the whole evaluation: stack, blend and calibrate the logged forecasts, and compare all models.
 
@@ -70,7 +69,7 @@ def evaluation_report(
 
 
 def evaluation_holdout(
-    spark: SparkSession, input_dir: str, held_out_share: float = 0.25, max_trees: int | None = GRID_TREES
+    spark: SparkSession, input_dir: str, held_out_share: float = 0.25, max_trees: int | None = None
 ) -> DataFrame:
     """Tell whether stacking or calibrating pays off on days that it was not fitted on.
 
@@ -97,10 +96,13 @@ def attach_truth(spark: SparkSession, input_dir: str) -> DataFrame:
     return matched.select("forecast_id", "id", "prediksi", "n_truth", "gt")
 
 
-def actual_vs_predicted(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Line up every station's forecast series with the rain that it finally reported."""
-    latest = latest_per_day(_read_log(spark, input_dir), "forecast_id")
-    return delivery.beside_actual(latest, read_rain(spark, input_dir), "pred_ens")
+def actual_vs_predicted(spark: SparkSession, input_dir: str, stations: Stations = None) -> DataFrame:
+    """Line up every station's forecast series with the rain that it finally reported.
+
+    `stations` narrows that to one station or several.
+    """
+    latest = latest_per_day(lookup_stations(_read_log(spark, input_dir), stations), "forecast_id")
+    return delivery.beside_actual(latest, lookup_stations(read_rain(spark, input_dir), stations), "pred_ens")
 
 
 def stack_linear(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -112,11 +114,10 @@ def stack_linear(spark: SparkSession, input_dir: str) -> DataFrame:
     return model.transform(rows).select("forecast_id", *fitted, model.output)
 
 
-def stack_trees(spark: SparkSession, input_dir: str, max_trees: int | None = GRID_TREES) -> DataFrame:
+def stack_trees(spark: SparkSession, input_dir: str, max_trees: int | None = None) -> DataFrame:
     """Combine the two base predictions with boosted trees fitted against the truth."""
-    rows = _read_log(spark, input_dir)
-    model = TreeStacker(max_trees=max_trees).fit(rows)
-    return model.transform(rows).select("forecast_id", *model.inputs, LABEL, model.output)
+    rows, stacker = _read_log(spark, input_dir), TreeStacker(max_trees=max_trees)
+    return stacker.fit(rows).transform(rows).select("forecast_id", *stacker.inputs, LABEL, stacker.output)
 
 
 def blend_search(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -141,11 +142,11 @@ def calibrate_isotonic(spark: SparkSession, input_dir: str) -> DataFrame:
     return model.transform(rows).select("forecast_id", model.prediction, model.output)
 
 
-def calibrate_trees(spark: SparkSession, input_dir: str, max_trees: int | None = GRID_TREES) -> DataFrame:
+def calibrate_trees(spark: SparkSession, input_dir: str, max_trees: int | None = None) -> DataFrame:
     """Correct the ensemble's bias with an outlier-resistant tree map from prediction to truth."""
     rows = _read_log(spark, input_dir)
     model = TreeCalibrator(max_trees=max_trees).fit(rows)
-    return model.transform(rows).select("forecast_id", *model.inputs, LABEL, model.output)
+    return model.transform(rows).select("forecast_id", model.prediction, LABEL, model.output)
 
 
 def forecast_errors(spark: SparkSession, input_dir: str) -> DataFrame:

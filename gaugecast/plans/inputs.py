@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.operators.climate import with_climate_series
 from gaugecast.operators.panel import daily_panel
 from gaugecast.operators.splits import labelled_rows, with_holdout
 from gaugecast.schema import KEY, RAIN
@@ -18,16 +19,20 @@ def read_rain(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_panel(spark, input_dir).select(*KEY, RAIN)
 
 
-def read_future(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The latest report of every station-day to forecast."""
-    return daily_panel(read_table(spark, input_dir, "future_observations"))
+def _with_climate(rows: DataFrame, input_dir: str, climate: bool) -> DataFrame:
+    return with_climate_series(rows, read_table(rows.sparkSession, input_dir, "external_series")) if climate else rows
 
 
-def read_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All rows that models may learn from."""
-    return labelled_rows(read_panel(spark, input_dir))
+def read_future(spark: SparkSession, input_dir: str, climate: bool = False) -> DataFrame:
+    """The latest report of every station-day to forecast; with `climate`, beside its date's climate series."""
+    return _with_climate(daily_panel(read_table(spark, input_dir, "future_observations")), input_dir, climate)
 
 
-def read_split(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_labelled(spark: SparkSession, input_dir: str, climate: bool = False) -> DataFrame:
+    """All rows that models may learn from; with `climate`, beside their dates' climate series."""
+    return _with_climate(labelled_rows(read_panel(spark, input_dir)), input_dir, climate)
+
+
+def read_split(spark: SparkSession, input_dir: str, climate: bool = False) -> DataFrame:
     """The labelled rows, with a `role` that holds out each station's last 24 months."""
-    return with_holdout(read_labelled(spark, input_dir)).drop("cutoff")
+    return with_holdout(read_labelled(spark, input_dir, climate)).drop("cutoff")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gaugecast.models.forest import Boosting, Forest
+from gaugecast.models.forest import Boosting, Forest, boost_until_converged
 from gaugecast.models.settings import (
     GLOBAL_SPACE,
     STATION_FOLD_SPACE,
@@ -55,13 +55,24 @@ def test_boosting_matches_an_exhaustive_search(examples):
 
 def test_settings_grown_together_or_in_stages_give_the_trees_of_each_alone(examples):
     inputs, label, weight = examples
-    trials = STATION_FOLD_SPACE.sample(12, 6)
+    trials = STATION_FOLD_SPACE.sample(12)
     together = Boosting(inputs, label[:200], weight[:200], trials).grow(range(12), 2).grow([3, 10], 6)
     for member in (3, 10):
         alone = Boosting(inputs[:200], label[:200], weight[:200], [trials[member]]).grow([0], 6).forest()
         np.testing.assert_array_equal(Forest.from_bytes(alone.to_bytes()).predict(inputs), together.margins[member])
 
 
+def test_the_number_of_trees_follows_the_data_up_to_the_limit(examples):
+    inputs, label, weight = examples
+    settings = TreeSettings(max_depth=2, learning_rate=0.05, n_trees=4000)
+    noise = np.random.default_rng(1).normal(size=len(label))
+    learned = boost_until_converged(inputs, label, weight, [settings, settings.limited_to(21)])
+    n_for_noise = len(boost_until_converged(inputs, noise, weight, [settings]).trees[0])
+    assert n_for_noise < 30 and 100 < len(learned.trees[0]) < 4000 and len(learned.trees[1]) == 21
+    on_all_rows = Boosting(inputs, label, weight, [settings]).grow([0], len(learned.trees[0]))
+    np.testing.assert_array_equal(learned.margins[0], on_all_rows.margins[0])
+
+
 def test_classifier_learns_probabilities(examples):
     inputs, _, weight = examples
     is_wet = (inputs[:, 0] > 5).astype(float)
@@ -81,8 +92,8 @@ def test_one_label_or_none_gives_a_constant(label, loss, expected):
 
 @pytest.mark.parametrize("space", [GLOBAL_SPACE, STATION_FOLD_SPACE, STATION_HOLDOUT_SPACE])
 def test_sampled_settings_are_distinct_repeatable_and_cover_their_ranges(space):
-    trials = space.sample(50, 10)
-    assert len(set(trials)) == 50 and trials == space.sample(50, 10)
+    trials = space.sample(50)
+    assert len(set(trials)) == 50 and trials == space.sample(50)
     for name, (low, high) in space.ranges.items():
         values = [getattr(trial, name) for trial in trials]
         assert low <= min(values) < low + 0.1 * (high - low) and high - 0.25 * (high - low) < max(values) <= high
