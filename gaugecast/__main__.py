@@ -10,6 +10,7 @@ from gaugecast.catalog import JOBS
 from gaugecast.session import build_session
 from gaugecast.sources.csv_files import write_csv
 from gaugecast.sources.storage import write_table
+from gaugecast.sources.tables import COLUMN_NAMES_SETTING
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -35,6 +36,9 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an argument of the job"
     )
+    parser.add_argument(
+        "--columns", metavar="OURS=THEIRS,...", help="what the input files call a column, as in location=sensor"
+    )
     return parser
 
 
@@ -52,7 +56,8 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gaugecast").setLevel(logging.INFO)
     write = write_csv if arguments.format == "csv" else write_table
-    write(job(build_session(), arguments.input, **options), f"{arguments.output}/result")
+    spark = build_session(settings={COLUMN_NAMES_SETTING: arguments.columns} if arguments.columns else None)
+    write(job(spark, arguments.input, **options), f"{arguments.output}/result")
 
 
 if __name__ == "__main__":

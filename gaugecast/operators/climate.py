@@ -1,5 +1,7 @@
 """How a station's rain repeats from year to year, and the climate series shared by all stations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +10,18 @@ from gaugecast.operators.panel import require_unique
 from gaugecast.schema import RAIN, WET_ABOVE_MM
 
 
-def with_climate_series(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """Attach to every row the climate values of its date; raise ValueError if a date comes twice.
+def climate_lookup(series: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that attaches to every row the climate values of its date; raise ValueError if a date comes twice.
 
-    That check also bounds the series by the calendar, so it is broadcast and `rows` stay in place.
+    That check, made once, also bounds the series by the calendar, so it is broadcast and the rows stay in place.
     """
     require_unique(series, ["date"])
-    return rows.join(F.broadcast(series), "date", "left")
+    return lambda rows: rows.join(F.broadcast(series), "date", "left")
+
+
+def with_climate_series(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """`rows` after the `climate_lookup` of `series`."""
+    return climate_lookup(series)(rows)
 
 
 def monthly_totals(panel: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ PEAKS = (PEAK_30, PEAK_60, PEAK_120)
 WEATHER = (*TEMP_AND_WIND, *PEAKS)
 MEASURES = (RAIN, *WEATHER)
 CLIMATE_SERIES = ("oni", "dmi", "rh", "aqi")
+FREE_TEXT = ("remark", "content", "file_name", "nearby")
 
 # The rain that a model learns from or is scored against, and the amount above which a day is wet.
 LABEL = "y_true"

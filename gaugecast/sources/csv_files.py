@@ -1,17 +1,20 @@
 """Headered CSV files and folders."""
 
 import csv
-from functools import reduce
+import io
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, StructField, StructType
 
 from gaugecast.functions.numeric import finite
 from gaugecast.functions.text import MISSING_SPELLINGS, iso_day
-from gaugecast.schema import KEY
-from gaugecast.session import small_table
-from gaugecast.sources.storage import claim
+from gaugecast.operators.ordering import with_running_totals
+from gaugecast.schema import FREE_TEXT, KEY
+from gaugecast.session import input_bytes, small_table
+from gaugecast.sources.storage import claim, store, task_file_system
 
 # Inner quotes are doubled, and outer spaces belong to the value.
 _DIALECT = {
@@ -21,6 +24,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A generated report id is the line's place in its task, below the number of the stretch of bytes at
+# which its split starts. Stretches are counted through all files in the order of their paths.
+_STRETCH_BYTES = 2**18
+_LINE_BITS = 33
+
+# A table of files that measures more than this, about two million files, is joined by shuffling.
+_BROADCAST_LISTING_BYTES = 32 * 2**20
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headered CSV files, replacing an earlier export.
@@ -30,45 +41,94 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").csv(claim(rows.sparkSession, path), **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
-    """Read a CSV file or folder as `schema`, matching each file's columns by name in any case and order.
-
-    Unknown columns are ignored and absent ones are null, but `date` and `location` must be there.
-    Non-finite numbers load as null, and text that is not of its column's type fails the job.
-    `multiline` allows line breaks inside quoted fields, at the price of one task per file. Reports
-    that come without a `report_id` are numbered as they are read, so within a file a later line
-    supersedes an earlier one.
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType,
+    names: Mapping[str, str] | None = None,
+    multiline: bool | None = None,
+    ids_above: int = 0,
+) -> DataFrame:
+    """Read CSV files as `schema`, matching each file's columns by name in any case and order.
+
+    `names` says what the files call a column of `schema`. Unknown columns are ignored and absent
+    ones are null, but `date` and `location` must be there. Non-finite numbers load as null, and text
+    that is not of its column's type fails the job. `multiline` allows line breaks inside quoted
+    fields, at the price of one task per file; it is on by default if a header has a free-text or
+    unknown column. Reports without a `report_id` get one above `ids_above`, so that a later line
+    supersedes an earlier one, and so does a file whose path sorts later.
     """
-    layouts = _files_by_header(spark, path)
-    tables = []
-    for header, files in layouts.items():
-        names = [name.lower() for name in next(csv.reader([header]))]
-        lacking = [name for name in KEY if name in schema.names and name not in names]
-        if lacking:
-            raise ValueError(f"{files[0]} has no column {' or '.join(lacking)}.")
-        unique = [name if names.index(name) == place else f"{name}_{place}" for place, name in enumerate(names)]
-        as_text = StructType([StructField(name, StringType()) for name in unique])
-        text = spark.read.csv(path, as_text, multiLine=multiline, mode="FAILFAST", **_DIALECT)
-        if len(layouts) > 1:
-            text = text.where(F.col("_metadata.file_path").isin(files))
-        tables.append(text.select([_column(field, names) for field in schema]))
-    rows = reduce(DataFrame.union, tables) if tables else small_table(spark, [], schema)
-    if "report_id" in schema.names:
-        return rows.withColumn("report_id", F.coalesce("report_id", F.monotonically_increasing_id()))
-    return rows
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under `path` by their first line. Spark itself would read them all by one file's header."""
-    starts = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    lines = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    return dict(sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect()))
-
-
-def _column(field: StructField, names: list[str]) -> Column:
-    value = _typed(F.col(field.name), field) if field.name in names else F.lit(None)
-    return value.cast(field.dataType).alias(field.name)
+    wanted = {name: (names or {}).get(name, name).lower() for name in schema.names}
+    files = store(_with_headers(spark.read.format("binaryFile").load(path)))
+    layouts = {}
+    for layout, header, example in files.groupBy("layout", "header").agg(F.min("path")).collect():
+        layouts[layout] = [name.lower() for name in next(csv.reader([header]))]
+        if lacking := [wanted[name] for name in KEY if name in wanted and wanted[name] not in layouts[layout]]:
+            raise ValueError(f"{example} has no column {' or '.join(lacking)}.")
+    if not layouts:
+        return small_table(spark, [], schema)
+    if multiline is None:
+        plain = {delivered for name, delivered in wanted.items() if name not in FREE_TEXT}
+        multiline = not all(plain.issuperset(header) for header in layouts.values())
+
+    is_numbered, described = "report_id" in schema.names, files.select("file", "layout")
+    if is_numbered:
+        first = (F.col("stretches_so_far") - F.col("stretches") + (ids_above >> _LINE_BITS) + 1).alias("first_stretch")
+        described = store(with_running_totals(files, ["path"], ["stretches"]).select("file", "layout", first))
+    if input_bytes(described) <= _BROADCAST_LISTING_BYTES:
+        described = F.broadcast(described)
+    lines = _lines(spark, path, max(map(len, layouts.values())), multiline).join(described, "file")
+
+    def by_layout(values: Mapping[int, Column | int]) -> Column:
+        return F.coalesce(*[F.when(F.col("layout") == layout, value) for layout, value in values.items()], F.lit(None))
+
+    columns = {}
+    for field, delivered in zip(schema, wanted.values()):
+        texts = {layout: F.col(f"_c{own.index(delivered)}") for layout, own in layouts.items() if delivered in own}
+        columns[field.name] = _typed(by_layout(texts).cast("string"), field).cast(field.dataType)
+    if is_numbered:
+        generated = F.shiftleft(F.col("first_stretch") + F.col("stretch"), _LINE_BITS) + F.col("line")
+        columns["report_id"] = F.coalesce(columns["report_id"], generated)
+    fits_header = F.col("n_fields") == by_layout({layout: len(header) for layout, header in layouts.items()})
+    misfit = F.raise_error(F.concat_ws(" ", F.lit("A line has more or fewer fields than its header:"), "odd_line"))
+    checked = lines.where(F.when(fits_header, True).otherwise(misfit))
+    return checked.select([column.alias(name) for name, column in columns.items()])
+
+
+def _with_headers(listing: DataFrame) -> DataFrame:
+    """The files that have a header, with it. The executors read only that one line of each."""
+
+    def first_line(uri: str) -> str | None:
+        files, path = task_file_system(uri)
+        with io.TextIOWrapper(files.open_input_stream(path), encoding="utf-8-sig", errors="replace") as lines:
+            return next((line.rstrip("\n") for line in lines if line.strip()), None)
+
+    def first_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(map(first_line, paths.to_pylist()), pa.string()) for paths in batches)
+
+    path = F.col("_metadata.file_path")
+    files = listing.select(
+        path.alias("path"),
+        F.xxhash64(path).alias("file"),
+        F.ceil(F.col("length") / _STRETCH_BYTES).alias("stretches"),
+        F.arrow_udf(first_lines, "string").asNondeterministic()(path).alias("header"),
+    )
+    return files.dropna(subset="header").withColumn("layout", F.xxhash64("header"))
+
+
+def _lines(spark: SparkSession, path: str | list[str], width: int, multiline: bool) -> DataFrame:
+    """The lines of all files in one scan: their fields by position, how many they have, and where they lie."""
+    as_text = StructType([StructField(name, StringType()) for name in [*(f"_c{k}" for k in range(width)), "odd_line"]])
+    reader = spark.read.option("columnPruning", False)
+    lines = reader.csv(path, as_text, multiLine=multiline, columnNameOfCorruptRecord="odd_line", **_DIALECT)
+    separators = F.regexp_count(F.regexp_replace("odd_line", '"[^"]*"', ""), F.lit(","))
+    return lines.select(
+        "*",
+        F.coalesce(separators + 1, F.lit(width)).alias("n_fields"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.floor(F.col("_metadata.file_block_start") / _STRETCH_BYTES).alias("stretch"),
+        (F.monotonically_increasing_id() % 2**_LINE_BITS).alias("line"),
+    )
 
 
 def _typed(text: Column, field: StructField) -> Column:

@@ -3,11 +3,15 @@
 import atexit
 import hashlib
 import shutil
+import string
 import tempfile
 import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import islice
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI of Spark's, with which a task can open single files."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     files, location = _resolve(spark, path)
@@ -38,10 +47,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match the glob `pattern`."""
+def matching_paths(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
+    """The files and folders that match the glob `pattern`, all or the first `limit`."""
     files, location = _resolve(spark, pattern)
-    return len(files.globStatus(location) or ())
+    return [found.getPath().toString() for found in islice(files.globStatus(location) or (), limit)]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file at `path` does."""
+    files, location = _resolve(spark, path)
+    status = files.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -1,13 +1,23 @@
 """The input tables, read against their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from gaugecast.functions.numeric import finite
 from gaugecast.schema import SCHEMAS, double_columns
 from gaugecast.sources.csv_files import read_csv
+from gaugecast.sources.partitioned import Layout
 from gaugecast.sources.storage import exists, is_folder
 
+# The session setting for inputs whose columns have other names, as in "location=sensor,date=day".
+COLUMN_NAMES_SETTING = "spark.gaugecast.columns"
+
+FOLDER_LAYOUT, FILE_LAYOUT = Layout("month", buckets=4), Layout("year")
+
 
 def without_non_finite(rows: DataFrame) -> DataFrame:
     """`rows` with NaN and the infinities as null, the only form of "missing" that operators know."""
@@ -22,12 +32,30 @@ def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{input_dir} holds neither {name}.parquet nor {name}.csv.")
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared columns and with non-finite numbers as null."""
-    path = table_path(spark, input_dir, name)
+def delivered_names(spark: SparkSession) -> dict[str, str]:
+    """For each declared column that the input files call otherwise, the name that they use."""
+    pairs = (pair.partition("=") for pair in spark.conf.get(COLUMN_NAMES_SETTING, "").split(",") if pair.strip())
+    return {declared.strip(): delivered.strip() for declared, _, delivered in pairs}
+
+
+def read_parquet(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, names: Mapping[str, str], columns: Sequence[str]
+) -> DataFrame:
+    """Some declared `columns` of the table `name`, from files that may call them by other `names`."""
+    fields = [StructField(names.get(column, column), SCHEMAS[name][column].dataType) for column in columns]
+    return without_non_finite(reader.schema(StructType(fields)).parquet(path).toDF(*columns))
+
+
+def read_table(spark: SparkSession, input_dir: str, name: str, names: Mapping[str, str] | None = None) -> DataFrame:
+    """One input table, with its declared columns and with non-finite numbers as null.
+
+    `names` says what the files call a declared column, as in {"location": "sensor"}. Without it the
+    session's COLUMN_NAMES_SETTING does, so that every job can read any panel of entities and dates.
+    """
+    path, names = table_path(spark, input_dir, name), delivered_names(spark) if names is None else names
     if path.endswith(".parquet"):
-        return without_non_finite(spark.read.schema(SCHEMAS[name]).parquet(path))
-    return read_csv(spark, path, SCHEMAS[name])
+        return read_parquet(spark.read, path, name, names, SCHEMAS[name].names)
+    return read_csv(spark, path, SCHEMAS[name], names)
 
 
 def delivered_columns(spark: SparkSession, input_dir: str, name: str) -> list[tuple[str, str]]:
@@ -36,9 +64,13 @@ def delivered_columns(spark: SparkSession, input_dir: str, name: str) -> list[tu
     return (spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)).dtypes
 
 
-def suitable_grain(spark: SparkSession, input_dir: str, name: str) -> str:
-    """The period by which to partition what is derived from a table.
+def suitable_layout(
+    spark: SparkSession, input_dir: str, name: str, grain: str | None = None, buckets: int | None = None
+) -> Layout:
+    """How to partition what is derived from a table, as far as `grain` and `buckets` leave that open.
 
-    A folder can grow without limit, so it gets months. One file would only be cut into crumbs by that.
+    A folder can grow without limit, so it gets months and station buckets. One file would only be
+    cut into crumbs by that.
     """
-    return "month" if is_folder(spark, table_path(spark, input_dir, name)) else "year"
+    usual = FOLDER_LAYOUT if is_folder(spark, table_path(spark, input_dir, name)) else FILE_LAYOUT
+    return Layout(grain or usual.grain, buckets or usual.buckets)
