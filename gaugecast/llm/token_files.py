@@ -14,7 +14,6 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from gaugecast.llm.blocks import ids_and_texts, offsets_of, text_blocks, unflatt
 from gaugecast.llm.tokenizing import TOKEN, TextEncoder, ship_tokenizer
 from gaugecast.operators.ordering import with_running_totals
 from gaugecast.session import shuffle_partitions
-from gaugecast.sources.storage import exists, full_uri, store
+from gaugecast.sources.storage import exists, full_uri, store, task_file_system
 
 MARK = b"DAC1"
 HEADER = np.dtype([("mark", "S4"), ("n_documents", "<u4")])
@@ -60,7 +59,7 @@ class Segment:
 
 def _by_segment(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Segment, list[dict]]]:
     """Consecutive rows that name the same segment, with that segment opened."""
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = task_file_system(uri)
     for batch in batches:
         for (name, byte_offset), rows in groupby(batch.to_pylist(), lambda row: (row["file"], row["byte_offset"])):
             with files.open_input_file(f"{folder}/{name}") as file:
@@ -78,7 +77,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     spark = docs.sparkSession
     if exists(spark, path):
         raise FileExistsError(f"{path} exists; token files are only written to a new folder.")
-    tokenizer, uri = ship_tokenizer(spark, tokenizer_path), _arrow_uri(spark, path)
+    tokenizer, uri = ship_tokenizer(spark, tokenizer_path), full_uri(spark, path)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, task = text_blocks(batches), TaskContext.get()
@@ -86,7 +85,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return
         tokenize = TextEncoder(tokenizer, end_id)
         name = f"tokens-{task.partitionId():08d}-{task.taskAttemptId()}.dac"
-        files, folder = FileSystem.from_uri(uri)
+        files, folder = task_file_system(uri)
         files.create_dir(folder)
         with files.open_output_stream(f"{folder}/{name}") as file:
             for block in chain([first], blocks):
@@ -104,16 +103,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     segments.select("file", "byte_offset", start, "n_tokens").write.parquet(f"{path}/segments")
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return full_uri(spark, path).replace("s3a://", "s3://", 1)
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document: `doc_id`, `start` (the ids before it), `n_tokens` and `token_ids`.
 
     `token_ids` holds little-endian unsigned 32-bit integers, the end id included.
     """
-    uri = _arrow_uri(spark, path)
+    uri = full_uri(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment, (row,) in _by_segment(uri, batches):
@@ -138,7 +133,7 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     Positions that are null or outside the corpus give no row.
     """
     spark = positions.sparkSession
-    uri = _arrow_uri(spark, path)
+    uri = full_uri(spark, path)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment, rows in _by_segment(uri, batches):
