@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gaugecast.functions.dates import time_sigmoid
 from gaugecast.models.base import Fitted, Learner, Lookup
@@ -135,8 +136,9 @@ class FittedDesign(Fitted):
             F.concat(hot, F.lit(list(range(self.n_stations, width)))).alias("indices"),
             F.concat(F.array_repeat(F.lit(1.0), F.size(hot)), measures).alias("values"),
         )
-        # Spark has no cast from a struct to a vector, but in Arrow the two are laid out alike.
-        vector = F.arrow_udf(lambda same: same, VectorUDT())(sparse)
+        # Spark has no cast from a struct to a vector, but it reads one from the struct's JSON.
+        wrapped = F.to_json(F.struct(sparse.alias("vector")))
+        vector = F.from_json(wrapped, StructType([StructField("vector", VectorUDT())]))["vector"]
         return self.positions.attach(rows).select(*rows.columns, vector.alias("features"))
 
     def unpack(self, vectors: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugecast.operators.gaps import insert_missing_days
 from gaugecast.operators.windows import station_days
 from gaugecast.schema import MEASURES, PEAKS, TEMP_AND_WIND, present
-from gaugecast.sources.storage import materialize
+from gaugecast.sources.storage import materialize, store
 
 INTERPOLATED_DAYS = 3
 
@@ -60,10 +60,10 @@ def fill_month_means(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fill_overall_means(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill nulls with the mean over all rows. The panel is read twice, so it is materialized."""
+    """Fill nulls with the mean over all rows. The panel is read twice, so it is stored."""
     if not columns:
         return panel
-    panel = materialize(panel)
+    panel = store(panel)
     means = panel.agg(*[F.avg(name).alias(name) for name in columns]).first().asDict()
     return panel.withColumns({name: F.coalesce(name, F.lit(mean)) for name, mean in means.items()})
 

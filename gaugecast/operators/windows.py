@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 from gaugecast.functions.numeric import array_median
 from gaugecast.schema import MEAN_TEMP, MEAN_WIND, PEAK_60, present
 
-# Each statistic is an aggregate over the frame, and possibly a step on its result. Spark evaluates a
-# sliding frame anew for every row and aggregate, so statistics share aggregates where they can.
+# Each statistic is an aggregate over the frame, and possibly a step on its result.
 STATISTICS = {
-    "count": (F.collect_list, F.size),
+    "count": (F.count, lambda count: count.cast("int")),
     "mean": (F.avg, None),
     "sum": (F.sum, None),
-    "min": (F.collect_list, F.array_min),
-    "max": (F.collect_list, F.array_max),
+    "min": (F.min, None),
+    "max": (F.max, None),
     "median": (F.collect_list, array_median),
     "std": (F.var_samp, F.sqrt),
     "var": (F.var_samp, None),
 }
+# Spark evaluates a sliding frame anew for every row and aggregate, so these reuse a median's list.
+_BESIDE_MEDIAN = {
+    "count": (F.collect_list, F.size),
+    "min": (F.collect_list, F.array_min),
+    "max": (F.collect_list, F.array_max),
+}
 
 # The rows before a day that its rolling weather features look at.
 ROLLING_LEAD_IN = 6
@@ -65,12 +70,12 @@ def with_trailing_stats(
     """
     if unknown := set(statistics) - set(STATISTICS):
         raise ValueError(f"Unknown statistics {sorted(unknown)}; choose from {list(STATISTICS)}.")
-    order = station_days()
+    order, recipes = station_days(), STATISTICS | _BESIDE_MEDIAN if "median" in statistics else STATISTICS
     framed, added = {}, {}
     for column in present(panel, spans):
         for k, statistic in product(spans[column], statistics):
             frame, needed = order.rowsBetween(-k, -1), k if min_values is None else min_values
-            aggregate, finish = STATISTICS[statistic]
+            aggregate, finish = recipes[statistic]
             shared, count = f"_{aggregate.__name__}_{column}_{k}", f"_count_{column}_{k}"
             framed[shared] = aggregate(column).over(frame)
             value = finish(F.col(shared)) if finish else F.col(shared)

@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.models.imputation import MedianImputer
 from gaugecast.operators.cleaning import clean, fill_report, has_signal
 from gaugecast.operators.gaps import audit_gaps, insert_missing_days, pad_years
-from gaugecast.operators.panel import daily_panel, latest_per_day, stack_sources
+from gaugecast.operators.panel import daily_panel, stack_sources
 from gaugecast.plans.inputs import read_future, read_panel
 from gaugecast.schema import KEY, MEASURES, WEATHER
-from gaugecast.session import concurrently, small_table
+from gaugecast.session import small_table
 from gaugecast.sources.storage import materialize, output_folder, write_table, write_tables
 from gaugecast.sources.tables import read_table
 
@@ -26,9 +26,10 @@ def clean_panel(
     Rain itself is never filled. `table` may also be "future_observations". Writes `dropped_rows`,
     the number of station-days that had no measure at all.
     """
-    reports = read_table(spark, input_dir, table)
-    silent = latest_per_day(reports.withColumn("has_signal", has_signal(reports))).where("NOT has_signal")
-    cleaned, no_signal = concurrently(spark, lambda: clean(daily_panel(reports)), silent.count)
+    panel, silent = daily_panel(read_table(spark, input_dir, table)), Observation()
+    cleaned = clean(panel.observe(silent, F.count_if(~has_signal(panel)).alias("n_rows")))
+    # Spark drops the observation from a plan that turns out to have no rows.
+    no_signal = panel.count() if cleaned.isEmpty() else silent.get["n_rows"]
     log.info("Dropped %d station-days of %s that had no signal.", no_signal, table)
     write_tables(output_folder(spark, output_dir), dropped_rows=small_table(spark, [[no_signal]], "no_signal bigint"))
     return cleaned
