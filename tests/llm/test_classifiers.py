@@ -26,7 +26,8 @@ def insulting(seed, insult):
 def junk(seed):
     """Deliberately corrupted prose, made up for the tests."""
     words = prose(seed, 80).split()
-    return [" | ".join(words), "!! ".join(words).upper(), "### ".join(words), " ".join(sorted(words[:4] * 20))][seed % 4]
+    kinds = " | ".join(words), "!! ".join(words).upper(), "### ".join(words), " ".join(sorted(words[:4] * 20))
+    return kinds[seed % 4]
 
 
 def sample_of(ones, zeros):
@@ -68,7 +69,8 @@ def test_kernel_counts_shared_subsequences():
 
 
 @pytest.mark.parametrize(
-    "insult", ["dimwit", "BLOCKHEAD!!", "d.i.m.w.i.t", "d i m w i t", "block-head", "numbsxkull", "scounndrel", "bl0ckhead"]
+    "insult",
+    ["dimwit", "BLOCKHEAD!!", "d.i.m.w.i.t", "d i m w i t", "block-head", "numbsxkull", "scounndrel", "bl0ckhead"],
 )
 def test_disguised_insults_are_found(toxicity, insult):
     assert scores(toxicity, [insulting(seed, insult) for seed in range(1000, 1010)]).min() >= 0.3
@@ -134,9 +136,9 @@ def test_sample_is_bounded_and_ignores_the_partitioning(spark):
 
 
 def test_sample_resolves_odd_labels(spark):
-    docs = documents(spark, [(1, "both"), (2, "null"), (3, None), (4, "copy"), (4, "copy"), (5, "copy"), (None, "no id")])
+    rows = [(1, "both"), (2, "null"), (3, None), (4, "copy"), (4, "copy"), (5, "copy"), (None, "no id")]
     labels = [(1, 0), (1, 1), (2, None), (3, 1), (4, 0), (5, 0), (None, 1), (9, 1)]
-    sample = labelled_sample(docs, small_table(spark, labels, "doc_id long, label int"), 10, 1000)
+    sample = labelled_sample(documents(spark, rows), small_table(spark, labels, "doc_id long, label int"), 10, 1000)
     assert list(zip(sample.texts.to_pylist(), sample.labels)) == [(b"copy", False), (b"both", True)]
 
 
