@@ -2,6 +2,9 @@
 
 import json
 import os
+import re
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gaugecast.llm.blocks import ArrayFunction, WordMemo, flatten, offsets_of, unflatten
+from gaugecast.llm.blocks import ArrayFunction, WordMemo, flatten, unflatten
 
 # Ids travel as binaries of little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
@@ -21,6 +24,12 @@ _ASCII_OTHER = (_BYTES < 0x80) & ~_ASCII_ALPHANUMERIC
 # All white space beyond ASCII starts with one of these four bytes in UTF-8.
 _NEVER_STARTS_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
+# Latin or Cyrillic letters after at most one space, which are always one match of the split pattern.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# A byte-level vocabulary spells the bytes that are not visible in Latin-1 as the characters from 256 on.
+_INVISIBLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The vocabulary file `name` in `folder`, by default the folder that TOKENIZER_DIR names."""
@@ -69,6 +78,11 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast((definition, splits_by_pattern))
 
 
+def _encode_each(ids_of: Callable[[bytes], list[int]], texts: pa.Array) -> pa.Array:
+    encoded = pa.array(map(ids_of, unflatten(*flatten(texts)).to_numpy(False)), pa.list_(pa.uint32()))
+    return unflatten(encoded.values.to_numpy().astype(TOKEN, copy=False), encoded.offsets)
+
+
 class TextEncoder:
     """One task's tokenizer. The spelling of a special token inside a text is ordinary text."""
 
@@ -78,16 +92,22 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if splits_by_pattern else None
-        self._end_id = end_id
+        self._model, self._end_id = self._tokenizer.model, end_id
+        self._memo = WordMemo(partial(_encode_each, self._word_ids)) if splits_by_pattern else None
+
+    def _text_ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in unflatten(*flatten(texts)).to_numpy(False)]
-        encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(strings))
-        return unflatten(np.array(encoded.ids, TOKEN), offsets_of(lengths))
+    def _word_ids(self, word: bytes) -> list[int]:
+        """A plain word needs no splitting, and going straight to the library's model takes a third of the time."""
+        if _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+            return [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_STAND_INS))]
+        return self._text_ids(word)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by the end id, and each text's offset."""
-        ids, offsets = encode_by_words(texts, self._memo) if self._memo else flatten(self._encode_each(texts), TOKEN)
+        if self._memo:
+            ids, offsets = encode_by_words(texts, self._memo)
+        else:
+            ids, offsets = flatten(_encode_each(self._text_ids, texts), TOKEN)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
