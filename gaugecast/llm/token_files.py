@@ -70,9 +70,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Tokenize `docs` and write their ids, each document followed by `end_id`, to the new folder `path`.
 
     Null or empty text is `end_id` alone. Every row is written: rows without a `doc_id` come last,
-    and rows that share one are ordered by text. Other columns are ignored. `path` must be in a store
-    that both Spark and PyArrow reach, such as a shared mount, HDFS or S3; if it exists,
-    FileExistsError is raised.
+    and rows that share one are ordered by the first 32 characters of their text. Other columns are
+    ignored. `path` must be in a store that both Spark and PyArrow reach, such as a shared mount, HDFS
+    or S3; if it exists, FileExistsError is raised.
     """
     spark = docs.sparkSession
     if exists(spark, path):
@@ -94,7 +94,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 file.write(_segment(block["doc_id"], ids, offsets))
 
     order = F.col("doc_id").asc_nulls_last()
-    ranges = ids_and_texts(docs).repartitionByRange(order, F.substring("text", 1, 32))
+    # The input partition is a last key, so that even countless copies of one row are cut over many ranges.
+    texts = ids_and_texts(docs).withColumn("origin", F.spark_partition_id())
+    ranges = texts.repartitionByRange(order, F.substring("text", 1, 32), "origin").drop("origin")
     written = ranges.sortWithinPartitions(order, "text").mapInArrow(
         write_range, "file string, byte_offset long, n_tokens long"
     )
