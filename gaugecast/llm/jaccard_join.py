@@ -23,9 +23,9 @@ from gaugecast.llm.shingles import group_offsets, incidence_rows
 from gaugecast.session import spread
 from gaugecast.sources.storage import store
 
-SLICE_ENTRIES = 2**19
+SLICE_ENTRIES = 2**20
 # Each row also counts as this many entries, which bounds the rows of a slice and so its square of counts.
-ROW_WEIGHT = 1024
+ROW_WEIGHT = 1280
 MAX_SPARSE_COLUMN = 8
 DENSE_COLUMNS = 2048
 
@@ -56,18 +56,16 @@ def overlap_counts(n_grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.triu(counts, 1)
 
 
-def _multiply(members: DataFrame, matrix: DataFrame, tile: list[str], threshold: Fraction) -> DataFrame:
+def _multiply(members: DataFrame, tile: list[str], threshold: Fraction) -> DataFrame:
     """`members` with the `root`, the smallest document that links within its `tile` connect each to."""
 
     def connect(rows: pa.Table) -> pa.Table:
         overlaps, sizes = overlap_counts(*flatten(rows["shared"], np.int64)), rows["size"].to_numpy()
         linked = overlaps * threshold.denominator >= (sizes[:, None] + sizes - overlaps) * threshold.numerator
-        roots = local_roots(rows["doc_id"].to_numpy(), *np.nonzero(linked))
-        return rows.drop_columns("shared").append_column("root", pa.array(roots))
+        return rows.append_column("root", pa.array(local_roots(rows["doc_id"].to_numpy(), *np.nonzero(linked))))
 
-    with_entries = members.join(matrix, "row_key")
-    schema = with_entries.drop("shared").withColumn("root", F.col("doc_id")).schema.toNullable()
-    return spread(with_entries, *tile).groupBy(*tile).applyInArrow(connect, schema)
+    schema = members.withColumn("root", F.col("doc_id")).schema.toNullable()
+    return spread(members, *tile).groupBy(*tile).applyInArrow(connect, schema)
 
 
 def _group_members(distinct: DataFrame, threshold: Fraction) -> DataFrame:
@@ -113,12 +111,9 @@ def _within_slices(members: DataFrame, slice_entries: int) -> DataFrame:
 def _between_slices(multiplied: DataFrame, slice_entries: int) -> DataFrame:
     """The members of split groups, each with every pair of slices (`one`, `other`) that may still add a link."""
     kind = ["group", "settled", "leads"]
-    members = multiplied.withColumn("settled", F.col("root") == F.col("anchor"))
-    members = members.select(*kind, "row_key", "doc_id", "size").distinct()
-    sliced = store(
-        members.join(members.groupBy(*kind).agg(_n_slices(slice_entries)), kind).select(
-            "group", "row_key", "doc_id", "size", F.struct(*kind[1:], _own_slice().alias("number")).alias("slice")
-        )
+    members = multiplied.withColumn("settled", F.col("root") == F.col("anchor")).drop("n_slices")
+    sliced = members.join(store(members.groupBy(*kind).agg(_n_slices(slice_entries))), kind).select(
+        "group", "doc_id", "size", "shared", F.struct(*kind[1:], _own_slice().alias("number")).alias("slice")
     )
     slices, one, other = sliced.select("group", "slice").distinct(), F.col("one"), F.col("other")
     tiles = (
@@ -153,13 +148,15 @@ def jaccard_components(
     alike = [F.first(name).alias(name) for name in ("size", "head", "n_leading")]
     distinct = store(candidates.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), *alike))
 
-    members = _within_slices(store(_group_members(distinct, bound)), slice_entries)
-    multiplied = store(_multiply(members, matrix, ["group", "slice"], bound))
+    members = _within_slices(store(_group_members(distinct, bound)), slice_entries).join(matrix, "row_key")
+    is_split = F.col("n_slices") > 1
+    multiplied = _multiply(members, ["group", "slice"], bound)
+    multiplied = store(multiplied.withColumn("shared", F.when(is_split, F.col("shared"))))
     twins = candidates.join(distinct.select("row_key", F.col("doc_id").alias("root")), "row_key")
     links = twins.select("doc_id", "root").union(multiplied.select("doc_id", "root"))
-    split = multiplied.where(F.col("n_slices") > 1)
+    split = multiplied.where(is_split)
     if not split.where(F.col("root") != F.col("anchor")).isEmpty():
-        further = _multiply(_between_slices(split, slice_entries), matrix, ["group", "one", "other"], bound)
+        further = _multiply(_between_slices(split, slice_entries), ["group", "one", "other"], bound)
         links = links.union(further.select("doc_id", "root"))
 
     return rows.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(

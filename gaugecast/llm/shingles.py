@@ -6,13 +6,14 @@ documents, and return to their rows without the n-grams that only one document h
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.llm.blocks import (
@@ -175,6 +176,18 @@ def _rebuild_rows(tiles: pa.Table, threshold: Fraction) -> pa.Table:
     )
 
 
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a write's shuffle files when it ends, rather than at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def incidence_rows(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
     """One stored row for each of `docs`, with `doc_id` and the `size` of its set of n-grams.
 
@@ -200,4 +213,5 @@ def incidence_rows(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFr
 
     tiles = in_repeatable_order(texts).mapInArrow(cut_into_tiles, TILES)
     shared = tiles.groupBy("column_block").applyInArrow(_keep_shared_columns, TILES)
-    return store(shared.groupBy("row_block").applyInArrow(rebuild_rows, ROWS))
+    with _releasing_shuffle_files(docs.sparkSession):
+        return store(shared.groupBy("row_block").applyInArrow(rebuild_rows, ROWS))
