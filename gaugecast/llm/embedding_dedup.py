@@ -24,9 +24,9 @@ BLOCK_DIMENSIONS = 8
 # Rotated coordinates are whole multiples of 1 / UNIT. Their distances are then exact even in single
 # precision, so all tasks agree on which block finds a pair first.
 UNIT = 1024
-CELL_POINTS = 1024
+CELL_POINTS = 16_384
 POINTS_AT_ONCE = 1024
-COMPONENTS_AT_ONCE = 2**20
+NUMBERS_AT_ONCE = 2**20
 
 PLACEMENT = "rotated binary, cells array<struct<block: long, cell: long, is_home: boolean>>"
 
@@ -78,7 +78,8 @@ def _place(points: pa.RecordBatch, rotation: np.ndarray, n_bits: int, threshold:
     rotated = np.rint(UNIT * (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ rotation).astype(np.int16)
     width = rotated.shape[1]
     blocks = np.split(rotated, width // BLOCK_DIMENSIONS, axis=1)
-    found = [_cells_in_range(block, n_bits, UNIT / width**0.5, _block_budget(threshold, len(blocks))) for block in blocks]
+    budget = _block_budget(threshold, len(blocks))
+    found = [_cells_in_range(block, n_bits, UNIT / width**0.5, budget) for block in blocks]
     visits = np.column_stack([np.concatenate(found), np.repeat(np.arange(len(blocks)), [len(part) for part in found])])
     point, cell, is_home, block = visits[np.argsort(visits[:, 0])].T
     cells = pa.StructArray.from_arrays([block, cell, is_home > 0], ["block", "cell", "is_home"])
@@ -86,33 +87,56 @@ def _place(points: pa.RecordBatch, rotation: np.ndarray, n_bits: int, threshold:
     return with_coordinates.append_column("cells", pa.ListArray.from_arrays(offsets_of(np.bincount(point)), cells))
 
 
+def _range_join(
+    coordinates: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a `left` and a `right` point within `budget`, in bounded parts, by a sweep along the last axis.
+
+    If both sides are the same array, each pair comes once.
+    """
+    is_self_join, along, reach = left is right, coordinates[:, -1], np.ceil(np.sqrt(budget))
+    left, right = (side[np.argsort(along[side], kind="stable")] for side in (left, right))
+    halves, step = (coordinates**2).sum(axis=1) / 2, NUMBERS_AT_ONCE // (len(right) + 1) + 1
+    others, other_halves, others_along = coordinates[right], halves[right], along[right]
+    for start in range(0, len(left), step):
+        own = left[start : start + step]
+        first, last = np.searchsorted(others_along, [along[own[0]] - reach, along[own[-1]] + reach + 1])
+        first = start if is_self_join else first
+        near = coordinates[own] @ others[first:last].T - other_halves[first:last] >= (halves[own] - budget / 2)[:, None]
+        rows, columns = np.unravel_index(np.flatnonzero(near), near.shape)
+        is_wanted = columns > rows if is_self_join else slice(None)
+        yield own[rows[is_wanted]], right[first + columns[is_wanted]]
+
+
+def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    cosines, step = np.empty(len(left)), NUMBERS_AT_ONCE // vectors.shape[1] + 1
+    for start in range(0, len(left), step):
+        a, b = vectors[left[start : start + step]], vectors[right[start : start + step]]
+        cosines[start : start + step] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+    return cosines
+
+
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Range-join two slices of a cell and verify the candidates; a row for each point that has links."""
     block, one, other = (tile[name][0].as_py() for name in ("block", "one", "other"))
-    left, right = (np.flatnonzero(tile["slice"].to_numpy() == number) for number in (one, other))
+    slices = {number: np.flatnonzero(tile["slice"].to_numpy() == number) for number in (one, other)}
     rotated = flatten(tile["rotated"], np.int16)[0].astype(np.float32).reshape(len(tile), -1, BLOCK_DIMENSIONS)
-    budget, own = _block_budget(threshold, rotated.shape[1]), rotated[:, block]
-    halves = (own**2).sum(axis=1) / 2
-    near = own[left] @ own[right].T - halves[right] >= (halves[left] - budget / 2)[:, None]
-    rows, columns = np.nonzero(np.triu(near, 1) if one == other else near)
-    left, right = left[rows], right[columns]
-    for earlier in range(block):
-        is_new = ((rotated[left, earlier] - rotated[right, earlier]) ** 2).sum(axis=1) > budget
-        left, right = left[is_new], right[is_new]
-
-    vectors, cosines = _vectors(tile["embedding"]), np.empty(len(left))
-    squares, step = np.vecdot(vectors, vectors), COMPONENTS_AT_ONCE // vectors.shape[1] + 1
-    for start in range(0, len(left), step):
-        a, b = left[start : start + step], right[start : start + step]
-        cosines[start : start + step] = np.vecdot(vectors[a], vectors[b]) / np.sqrt(squares[a] * squares[b])
-    left, right = left[cosines >= threshold], right[cosines >= threshold]
-
-    copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(n_links, left, copies[right])
-    np.add.at(n_links, right, copies[left])
-    roots = local_roots(tile["first_id"].to_numpy(), left, right)
-    found = {"point": tile["point"], "first_id": tile["first_id"], "root": roots, "n_links": n_links}
-    return pa.table(found).filter(n_links > 0)
+    vectors, copies = _vectors(tile["embedding"]), tile["copies"].to_numpy()
+    budget, places = _block_budget(threshold, rotated.shape[1]), np.arange(len(tile))
+    n_links, roots = np.zeros(len(tile), np.int64), places
+    for left, right in _range_join(rotated[:, block], slices[one], slices[other], budget):
+        for earlier in range(block):
+            is_new = ((rotated[left, earlier] - rotated[right, earlier]) ** 2).sum(axis=1) > budget
+            left, right = left[is_new], right[is_new]
+        is_link = _cosines(vectors, left, right) >= threshold
+        if is_link.any():
+            left, right = left[is_link], right[is_link]
+            np.add.at(n_links, left, copies[right])
+            np.add.at(n_links, right, copies[left])
+            roots = local_roots(places, roots[left], roots[right])[roots]
+    first_ids = tile["first_id"].to_numpy()
+    found = {"point": tile["point"], "first_id": first_ids, "root": local_roots(first_ids, places, roots)}
+    return pa.table(found | {"n_links": n_links}).filter(n_links > 0)
 
 
 def _point_key() -> Column:
@@ -162,7 +186,7 @@ def _tile_links(points: DataFrame, threshold: float, cell_points: int) -> DataFr
     partners = F.sequence(F.lit(0), F.when(is_home, n_home + n_visiting).otherwise(n_home) - 1)
     tile = [*cell, "one", "other"]
     members = (
-        visits.join(sizes.where((n_home > 0) & (F.col("n_points") > 1)), cell)
+        visits.join(store(sizes.where((n_home > 0) & (F.col("n_points") > 1))), cell)
         .withColumn("slice", F.when(is_home, F.pmod(draw, n_home)).otherwise(n_home + F.pmod(draw, n_visiting)))
         .withColumn("partner", F.explode(partners))
         .withColumns({"one": F.least(own, "partner"), "other": F.greatest(own, "partner")})
