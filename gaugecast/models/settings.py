@@ -20,7 +20,7 @@ class TreeSettings:
     """How to boost. `column_share` is drawn for every split, and `row_share` for every tree.
 
     `n_trees` is an upper limit: boosting has converged once trees lower the loss on unseen rows by
-    less than the share `tolerance` each.
+    less than the share `tolerance` each, judged over `patience` steps.
     """
 
     max_depth: int
@@ -34,6 +34,7 @@ class TreeSettings:
     l2: float | None = None
     max_bins: int = STATION_BINS
     tolerance: float = 0.001
+    patience: int = 8
 
     @classmethod
     def from_row(cls, row: Mapping) -> "TreeSettings":
@@ -46,7 +47,7 @@ class TreeSettings:
 
 
 # The settings that tuning chooses and reports.
-_TUNED = [field for field in fields(TreeSettings) if field.name not in ("max_bins", "tolerance")]
+_TUNED = [field for field in fields(TreeSettings) if field.name not in ("max_bins", "tolerance", "patience")]
 SETTING_NAMES = tuple(field.name for field in _TUNED)
 SETTINGS_SCHEMA = ", ".join(f"{field.name} {'int' if field.type is int else 'double'}" for field in _TUNED)
 

@@ -52,8 +52,7 @@ class Examples:
     def converged(self, settings: TreeSettings, loss: str = "squared") -> TreeSettings:
         """`settings` with the number of trees that, fitted on the other rows, helped on the watched ones.
 
-        MLlib stops at the first tree that does not help, which at a low learning rate is often
-        chance. So the probe takes longer steps, each of which stands for `stride` trees.
+        To save passes the probe takes longer steps, each of which stands for `stride` trees.
         """
         if self.only_label is not None:
             return replace(settings, n_trees=1)
@@ -68,10 +67,20 @@ class Examples:
             tolerance=min(stride * settings.tolerance, 1),
             n_trees=math.ceil(settings.n_trees / stride),
         )
-        steps = 1
-        if probe.n_trees > 1:
-            steps = self._estimator(probe, loss).setValidationIndicatorCol("watched").fit(rows).getNumTrees
-        return settings.limited_to(stride * steps)
+        return settings.limited_to(stride * (self._helpful_steps(rows, probe, loss) if probe.n_trees > 1 else 1))
+
+    def _helpful_steps(self, rows: DataFrame, probe: TreeSettings, loss: str) -> int:
+        """MLlib stops at the first step that does not help. Early on that is often chance, so look further."""
+        steps = self._estimator(probe, loss).setValidationIndicatorCol("watched").fit(rows).getNumTrees
+        if steps >= probe.patience:
+            return steps
+        n_seen, watched = steps, rows.where("watched")
+        while n_seen < min(steps + probe.patience, probe.n_trees):
+            n_seen = min(2 * max(n_seen, probe.patience), probe.n_trees)
+            model = self._estimator(probe.limited_to(n_seen), loss).fit(rows.where("NOT watched"))
+            losses = model.evaluateEachIteration(watched, *([] if loss == "logistic" else [loss]))
+            steps = 1 + min(range(n_seen), key=lambda step: losses[step] * (1 + probe.tolerance) ** step)
+        return steps
 
     def grow(self, settings: TreeSettings, loss: str = "squared") -> "FittedTrees":
         """Fit exactly `settings.n_trees` trees on all rows."""
