@@ -32,6 +32,7 @@ INNOCENT_LEAN = 5
 # A single word, whose counts are much smaller, must lean at least this far to be taken as toxic.
 TOXIC_LEAN = 2
 TELLING_SHARE = 0.1
+MIN_LIKELIHOOD_RATIO = 1000
 SUSPECT_MARGIN = -0.5
 LABELLING_MARGIN = -0.2
 ROUNDS = 4
@@ -150,7 +151,9 @@ class _Sentences:
         rate = np.clip(toxic / np.maximum(total, 1), share, 1 - 1e-6)
         surprise = total * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
         surprise *= rate / (1 - rate) > INNOCENT_LEAN * share / (1 - share)
-        is_telling = surprise > min(np.log(len(self.vocabulary)), surprise.max() / 2)
+        # Words share their subsequences, so there are fewer independent chances than words.
+        by_chance = np.log(max(len(self.vocabulary) ** 0.75, MIN_LIKELIHOOD_RATIO))
+        is_telling = surprise > min(by_chance, surprise.max() / 2)
         n_telling = np.add.reduceat(is_telling[self.vectors.slots], self.vectors.offsets[:-1], dtype=np.int32)
         return n_telling / np.diff(self.vectors.offsets)
 
