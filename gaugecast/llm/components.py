@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.llm.hot_keys import join_totals
 from gaugecast.sources.storage import store
 
 
@@ -29,22 +30,27 @@ def _downward(one: Column | str, other: Column | str) -> list[Column]:
     return [F.greatest(one, other).alias("node"), F.least(one, other).alias("target")]
 
 
+def _with_parents(edges: DataFrame) -> DataFrame:
+    """`edges` with the `parent` of their node and the `targets_parent`, which is the target itself at a root."""
+    ends = edges.union(edges.select("target", "target"))
+    nodes = store(ends.groupBy("node").agg(F.min("target").alias("parent"), F.count("*").alias("degree")))
+    as_targets = nodes.toDF("target", "targets_parent", "targets_degree")
+    return join_totals(join_totals(edges, nodes, ["node"], "degree"), as_targets, ["target"], "targets_degree")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component_id`, the smallest id that the two columns of `links` connect it to.
 
     That smallest id has no row itself. In each round every node takes its lowest neighbour as its
     parent, that link skips ahead to the grandparent, and all other links move to the parents of
     their ends (Liu and Tarjan, 2019). Even a long chain takes only logarithmically many rounds.
-    Rounds are aggregates and joins, so no node's neighbours are gathered, and each round is stored.
+    Rounds are aggregates and joins that leave a hub's links spread out, and each round is stored.
     """
-    node, target, parent = F.col("node"), F.col("target"), F.col("parent")
+    node, target, parent, onward = map(F.col, ("node", "target", "parent", "targets_parent"))
     edges = store(links.select(_downward(*links.columns)).where(node != target).distinct())
     while True:
-        parents = edges.groupBy("node").agg(F.min("target").alias("parent"))
-        onward = F.coalesce("targets_parent", "target")
         moved = store(
-            edges.join(parents, "node")
-            .join(parents.toDF("target", "targets_parent"), "target", "left")
+            _with_parents(edges)
             .select(
                 *_downward(F.when(target == parent, node).otherwise(parent), onward),
                 ((target != parent) | (target != onward)).alias("changed"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.llm.blocks import flatten
 from gaugecast.llm.components import connected_components, local_roots
+from gaugecast.llm.hot_keys import join_totals
 from gaugecast.llm.shingles import group_offsets, incidence_rows
 from gaugecast.session import spread
 from gaugecast.sources.storage import store
@@ -80,8 +81,9 @@ def _group_members(distinct: DataFrame, threshold: Fraction) -> DataFrame:
         F.min(leading_size).alias("least"),
         F.max(leading_size).alias("most"),
     )
+    shared = store(columns.where((F.col("height") > 1) & F.col("group").isNotNull()))
     return (
-        heads.join(columns.where(F.col("height") > 1), "n_gram")
+        join_totals(heads, shared, ["n_gram"], "height")
         .where((F.col("least") <= size) & (size * threshold.numerator <= F.col("most") * threshold.denominator))
         .groupBy("group", "row_key", "doc_id", "size")
         .agg(F.max("leads").alias("leads"))
@@ -103,7 +105,7 @@ def _within_slices(members: DataFrame, slice_entries: int) -> DataFrame:
     )
     is_anchor = F.col("row_key") == F.col("anchor.row_key")
     slices = F.when(is_anchor, F.sequence(F.lit(0), F.col("n_slices") - 1)).otherwise(F.array(_own_slice()))
-    return members.join(groups.where(F.col("n_rows") > 1), "group").select(
+    return join_totals(members, store(groups.where(F.col("n_rows") > 1)), ["group"], "n_rows").select(
         *members.columns, "n_slices", F.col("anchor.doc_id").alias("anchor"), F.explode(slices).alias("slice")
     )
 
@@ -112,7 +114,8 @@ def _between_slices(multiplied: DataFrame, slice_entries: int) -> DataFrame:
     """The members of split groups, each with every pair of slices (`one`, `other`) that may still add a link."""
     kind = ["group", "settled", "leads"]
     members = multiplied.withColumn("settled", F.col("root") == F.col("anchor")).drop("n_slices")
-    sliced = members.join(store(members.groupBy(*kind).agg(_n_slices(slice_entries))), kind).select(
+    kinds = store(members.groupBy(*kind).agg(F.count("*").alias("n_rows"), _n_slices(slice_entries)))
+    sliced = join_totals(members, kinds, kind, "n_rows").select(
         "group", "doc_id", "size", "shared", F.struct(*kind[1:], _own_slice().alias("number")).alias("slice")
     )
     slices, one, other = sliced.select("group", "slice").distinct(), F.col("one"), F.col("other")
@@ -146,13 +149,15 @@ def jaccard_components(
     candidates = rows.where(F.col("row_key").isNotNull())
     matrix = candidates.select("row_key", "shared").dropDuplicates(["row_key"])
     alike = [F.first(name).alias(name) for name in ("size", "head", "n_leading")]
-    distinct = store(candidates.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), *alike))
+    first, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    distinct = store(candidates.groupBy("row_key").agg(first, copies, *alike))
 
     members = _within_slices(store(_group_members(distinct, bound)), slice_entries).join(matrix, "row_key")
     is_split = F.col("n_slices") > 1
     multiplied = _multiply(members, ["group", "slice"], bound)
     multiplied = store(multiplied.withColumn("shared", F.when(is_split, F.col("shared"))))
-    twins = candidates.join(distinct.select("row_key", F.col("doc_id").alias("root")), "row_key")
+    firsts = distinct.select("row_key", F.col("doc_id").alias("root"), "copies")
+    twins = join_totals(candidates, firsts.where(F.col("copies") > 1), ["row_key"], "copies")
     links = twins.select("doc_id", "root").union(multiplied.select("doc_id", "root"))
     split = multiplied.where(is_split)
     if not split.where(F.col("root") != F.col("anchor")).isEmpty():
