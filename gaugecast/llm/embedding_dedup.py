@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from gaugecast.llm.blocks import flatten, offsets_of, places_within, unflatten
 from gaugecast.llm.components import connected_components, local_roots
+from gaugecast.llm.hot_keys import join_totals
 from gaugecast.session import spread
 from gaugecast.sources.storage import store
 
@@ -159,7 +160,8 @@ def _placed_points(rows: DataFrame, threshold: float, cell_points: int) -> DataF
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
     n_bits = F.greatest(F.ceil(F.log2(F.count("*") / cell_points)), F.lit(0)).alias("n_bits")
-    gridded = points.join(points.groupBy(*space).agg(n_bits), space)
+    spaces = store(points.groupBy(*space).agg(F.count("*").alias("n_in_space"), n_bits))
+    gridded = join_totals(points, spaces, space, "n_in_space").drop("n_in_space")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +188,7 @@ def _tile_links(points: DataFrame, threshold: float, cell_points: int) -> DataFr
     partners = F.sequence(F.lit(0), F.when(is_home, n_home + n_visiting).otherwise(n_home) - 1)
     tile = [*cell, "one", "other"]
     members = (
-        visits.join(store(sizes.where((n_home > 0) & (F.col("n_points") > 1))), cell)
+        join_totals(visits, store(sizes.where((n_home > 0) & (F.col("n_points") > 1))), cell, "n_points")
         .withColumn("slice", F.when(is_home, F.pmod(draw, n_home)).otherwise(n_home + F.pmod(draw, n_visiting)))
         .withColumn("partner", F.explode(partners))
         .withColumns({"one": F.least(own, "partner"), "other": F.greatest(own, "partner")})
@@ -220,8 +222,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, cell_
 
     others = found.groupBy("point").agg(F.sum("n_links").alias("n_others"))
     n_links = F.col("copies") - 1 + F.coalesce("n_others", F.lit(0))
-    by_point = points.join(others, "point", "left").select("point", "first_id", n_links.alias("n_links"))
-    counted = store(rows.join(by_point, "point", "left").select("vec_id", "first_id", "n_links"))
+    by_point = points.join(others, "point", "left").select("point", "first_id", "copies", n_links.alias("n_links"))
+    usable = join_totals(rows, store(by_point), ["point"], "copies").select("vec_id", "first_id", "n_links")
+    unusable = rows.where(F.col("point").isNull()).select("vec_id")
+    counted = store(usable.unionByName(unusable, allowMissingColumns=True))
     components = connected_components(counted.select("vec_id", "first_id").union(found.select("first_id", "root")))
     return counted.join(components, F.col("vec_id") == F.col("node"), "left").select(
         "vec_id",
