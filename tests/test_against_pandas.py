@@ -33,6 +33,7 @@ YEARS = {
     "Érable": (2018, 2020, 2021),
     "Once": (2020,),
 }
+INDICES = ("oni", "dmi", "rh", "aqi")
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,10 @@ def folder(tmp_path_factory):
     truth = [key | {"location": key["location"].upper(), RAIN: sometimes(random.random())} for key in days[::2] * 2]
     for name, rows in {"observations": reports + reports[::14], "forecast_log": log, "ground_truth": truth}.items():
         write_input(folder, name, rows)
+    dates = pd.date_range("2017-01-01", "2022-12-31", freq="2D").date
+    climate = [{"date": date, **{name: sometimes(float(random.integers(-3, 4))) for name in INDICES}} for date in dates]
+    write_input(folder, "external_series", climate)
+    write_input(folder, "future_observations", [])
     return folder
 
 
@@ -245,3 +250,29 @@ def test_errors_by_row_station_and_intensity(check, log):
     check("mae_by_station", by_station.assign(worst_rank=ranks).reset_index())
     intensity = pd.cut(log[LABEL], [-1, 0, 10, 30, 100, np.inf], labels=False).rename("bin_order")
     check("mae_by_intensity", comparable.groupby(intensity).mean().reset_index())
+
+
+def test_overview_counts_every_report_but_each_station_day_once(spark, folder, reports):
+    n_station_days = len(reports.drop_duplicates(KEY))
+    future = pd.read_parquet(folder / "future_observations.parquet")
+    assert sorted(map(tuple, JOBS["panel_overview"](spark, str(folder)).collect())) == [
+        ("future_observations", *future.shape, 0, 0, None, None),
+        ("observations", *reports.shape, len(YEARS), n_station_days, reports.date.min(), reports.date.max()),
+    ]
+
+
+def test_history_tail_counts_rows_across_gaps(check, panel):
+    ranked = panel.assign(recency=panel.groupby("location").cumcount(ascending=False) + 1)
+    check("station_history_tail", ranked.groupby("location").tail(91).drop(columns="day"))
+
+
+def test_a_climate_interaction_is_missing_only_with_one_of_its_own_factors(check, folder, reports):
+    rows = reports.merge(pd.read_parquet(folder / "external_series.parquet"), on="date", how="left")
+    expected = rows[["report_id", *KEY, *INDICES]].assign(
+        wind_x_rain=rows[MEAN_WIND] * rows[PEAK_60],
+        oni_x_temp=rows.oni * rows[MEAN_TEMP],
+        dmi_x_rainfall=rows.dmi * rows[PEAK_60],
+        heat_index_proxy=rows.rh * rows[MEAN_TEMP],
+        aqi_x_temp_range=rows.aqi * (rows[MAX_TEMP] - rows[MIN_TEMP]),
+    )
+    check("external_features", expected)
