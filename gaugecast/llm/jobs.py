@@ -1,4 +1,4 @@
-"""Each operator as a job on a folder with the Parquet tables `documents`, `labels` and `embeddings`.
+"""Each operator as a job on a folder with the Parquet tables `documents`, `labels`, `embeddings` and `benchmark`.
 
 A job returns a compact report of the operator's work, with digests in place of texts and token ids.
 """
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gaugecast.llm.blocks import ids_and_texts, text_or_empty
 from gaugecast.llm.byte_bpe import encode_texts, read_ranks
+from gaugecast.llm.centroid_clustering import cluster_vectors
+from gaugecast.llm.decontamination import benchmark_overlaps
 from gaugecast.llm.embedding_dedup import near_duplicate_vectors
 from gaugecast.llm.exact_dedup import mark_exact_copies
 from gaugecast.llm.jaccard_join import jaccard_components
@@ -19,6 +21,7 @@ from gaugecast.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from gaugecast.llm.packing import pack_documents
 from gaugecast.llm.quality import QualityModel, fit_quality
 from gaugecast.llm.sharding import shuffle_into_shards, write_shards
+from gaugecast.llm.source_divergence import audit_sources
 from gaugecast.llm.token_files import read_token_files, write_token_files
 from gaugecast.llm.tokenizing import vocabulary_path
 from gaugecast.llm.toxicity import ToxicityModel, fit_toxicity
@@ -159,3 +162,33 @@ def jaccard_groups(spark: SparkSession, input_dir: str, n_words: int = 3, thresh
 def embedding_near_dedup(spark: SparkSession, input_dir: str, threshold: float = 0.93) -> DataFrame:
     """Group the embeddings of each label that point nearly the same way, and report which one of each group stays."""
     return near_duplicate_vectors(read_corpus_table(spark, input_dir, "embeddings"), threshold)
+
+
+def source_divergence(
+    spark: SparkSession, input_dir: str, min_docs: int = 30, smoothing: int = 5, top_terms: int = 50
+) -> DataFrame:
+    """Rank, for every source, the other sources of its language by distance, and the terms that set it apart."""
+    return audit_sources(read_corpus_table(spark, input_dir), min_docs, smoothing, top_terms)
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str, window: int = 10) -> DataFrame:
+    """Report how many words of each document repeat a benchmark passage, and of which items."""
+    docs, benchmark = (read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return benchmark_overlaps(docs, benchmark, window).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def centroid_clusters(
+    spark: SparkSession, input_dir: str, n_clusters: int = 16, rounds: int = 3, seed: int = 1, dimensions: int = 64
+) -> DataFrame:
+    """Cluster the embeddings by k-means in exact integers, and report each one's cluster and distance."""
+    clustered = cluster_vectors(read_corpus_table(spark, input_dir, "embeddings"), n_clusters, rounds, seed, dimensions)
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clustered.withColumn("centroid_sha256", F.sha2(listed, 256)).drop("centroid")
