@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from gaugecast.catalog import JOBS
 from gaugecast.session import build_session
 from gaugecast.sources.csv_files import write_csv
-from gaugecast.sources.storage import write_table
+from gaugecast.sources.storage import scratch_scope, write_table
 from gaugecast.sources.tables import COLUMN_NAMES_SETTING
 
 
@@ -57,7 +57,8 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS)
     logging.getLogger("gaugecast").setLevel(logging.INFO)
     write = write_csv if arguments.format == "csv" else write_table
     spark = build_session(settings={COLUMN_NAMES_SETTING: arguments.columns} if arguments.columns else None)
-    write(job(spark, arguments.input, **options), f"{arguments.output}/result")
+    with scratch_scope(spark):
+        write(job(spark, arguments.input, **options), f"{arguments.output}/result")
 
 
 if __name__ == "__main__":

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.session import concurrently, small_table
-from gaugecast.sources.storage import claim, is_complete, output_folder, touch, write_table
+from gaugecast.sources.storage import is_complete, publishing, store, touch
 
 
 class Lookup:
@@ -31,7 +31,7 @@ class Lookup:
     def compute(cls, statistics: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Evaluate `statistics` now, so that the lookup no longer depends on the rows behind them."""
         if keys:
-            return cls(write_table(statistics, output_folder(statistics.sparkSession)), keys)
+            return cls(store(statistics), keys)
         return cls(small_table(statistics.sparkSession, [statistics.first()], statistics.schema), keys)
 
     @cached_property
@@ -55,7 +55,7 @@ class Fitted(Model, MLWritable, MLReadable):
     """A model whose state is the fields of a dataclass.
 
     It saves and loads like any MLlib model, alone or in a `PipelineModel`. A field may hold plain
-    values, a DataFrame, a `Lookup`, another model, or a dict of these.
+    values, a DataFrame, a `Lookup`, another model or dataclass, or a dict of these.
     """
 
     def __post_init__(self):
@@ -93,7 +93,7 @@ class _Writer(MLWriter):
             value.write.parquet(path)
             return {"schema": value.schema.toDDL()}
         named = {"class": f"{type(value).__module__}.{type(value).__name__}"}
-        if isinstance(value, Fitted):
+        if dataclasses.is_dataclass(value):
             state = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
             return named | {"state": self._save(state, path)}
         if isinstance(value, MLWritable):
@@ -117,7 +117,7 @@ class _Reader(MLReader):
         if "class" not in entry:
             return entry["value"]
         module, _, name = entry["class"].rpartition(".")
-        if not module.startswith(("gaugecast.models.", "pyspark.ml.")):
+        if not module.startswith(("gaugecast.models.", "gaugecast.schema", "pyspark.ml.")):
             raise ValueError(f"{path} holds a model of the unknown class {entry['class']}.")
         model_class = getattr(importlib.import_module(module), name)
         if "state" in entry:
@@ -126,9 +126,10 @@ class _Reader(MLReader):
 
 
 def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
-    """Save `model`, replacing an earlier one, and mark the folder as complete."""
-    model.write().session(spark).overwrite().save(claim(spark, path))
-    touch(spark, f"{path}/_SUCCESS")
+    """Publish `model` in place of an earlier one, in a folder that is marked as complete."""
+    with publishing(spark, path) as draft:
+        model.write().session(spark).save(draft)
+        touch(spark, f"{draft}/_SUCCESS")
 
 
 def fit_once(spark: SparkSession, learner: Estimator, read_rows: Callable[[], DataFrame], path: str) -> Model:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.models.imputation import MedianImputer
@@ -11,25 +11,25 @@ from gaugecast.operators.gaps import audit_gaps, insert_missing_days, pad_years
 from gaugecast.operators.panel import daily_panel, stack_sources
 from gaugecast.plans.inputs import read_future, read_panel
 from gaugecast.schema import KEY, MEASURES, WEATHER
-from gaugecast.session import small_table
-from gaugecast.sources.storage import materialize, output_folder, write_table, write_tables
+from gaugecast.session import concurrently, small_table
+from gaugecast.sources.storage import frees_scratch, materialize, output_folder, store, write_table, write_tables
 from gaugecast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
+@frees_scratch
 def clean_panel(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "observations"
 ) -> DataFrame:
     """Turn raw reports into a gap-free daily panel with filled temperatures, winds and rain peaks.
 
     Rain itself is never filled. `table` may also be "future_observations". Writes `dropped_rows`,
-    the number of station-days that had no measure at all.
+    the number of station-days that had no measure at all. They are counted in the stored panel that
+    is cleaned, so the count fits the result however often a task or stage is retried.
     """
-    panel, silent = daily_panel(read_table(spark, input_dir, table)), Observation()
-    cleaned = clean(panel.observe(silent, F.count_if(~has_signal(panel)).alias("n_rows")))
-    # Spark drops the observation from a plan that turns out to have no rows.
-    no_signal = panel.count() if cleaned.isEmpty() else silent.get["n_rows"]
+    panel = store(daily_panel(read_table(spark, input_dir, table)))
+    cleaned, no_signal = concurrently(spark, lambda: clean(panel), panel.where(~has_signal(panel)).count)
     log.info("Dropped %d station-days of %s that had no signal.", no_signal, table)
     write_tables(output_folder(spark, output_dir), dropped_rows=small_table(spark, [[no_signal]], "no_signal bigint"))
     return cleaned
@@ -61,6 +61,7 @@ def pad_station_years(spark: SparkSession, input_dir: str) -> DataFrame:
     return pad_years(read_panel(spark, input_dir)).select(*KEY, "year", "doy", "is_added", *MEASURES)
 
 
+@frees_scratch
 def impute_station_medians(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn station and overall medians from the history, and fill history and future rows with them."""
     history = materialize(read_panel(spark, input_dir).select(*KEY, *WEATHER))

@@ -1,7 +1,9 @@
 """The Spark session and small helpers that need one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -37,10 +39,28 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Submit independent Spark actions side by side and return their results in order.
+
+    After a failure, actions that have not begun are left out.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    try:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
@@ -56,22 +76,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, tasks_per_core: int = 1) -> int:
+    """A number of tasks that grows with the input, from the cores up to the session's shuffle partitions."""
+    spark = rows.sparkSession
+    configured, tasks = shuffle_partitions(spark), tasks_per_core * spark.sparkContext.defaultParallelism
+    return max(tasks, min(configured, input_bytes(rows) // INPUT_BYTES_PER_TASK)) if configured > tasks else tasks
+
+
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Hash `rows` over all cores for work that is heavy for its size in bytes.
 
     The partition count is explicit, because adaptive execution sizes tasks by bytes alone and
-    would merge such work into a few long tasks. It grows with the input, from the cores up to the
-    session's shuffle partitions.
+    would merge such work into a few long tasks.
     """
-    spark = rows.sparkSession
-    configured = shuffle_partitions(spark)
-    partitions = tasks_per_core * spark.sparkContext.defaultParallelism
-    if configured > partitions:
-        partitions = max(partitions, min(configured, input_bytes(rows) // INPUT_BYTES_PER_TASK))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(task_count(rows, tasks_per_core), *keys)
+
+
+def source_tables(rows: DataFrame) -> list:
+    """The leaves of the plan of `rows`, as Spark's own objects."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
 
 
 def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the tables that `rows` are computed from."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+    return sum(int(str(table.stats().sizeInBytes())) for table in source_tables(rows))

@@ -1,8 +1,7 @@
 """Headered CSV files and folders."""
 
 import csv
-import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from gaugecast.functions.text import MISSING_SPELLINGS, iso_day
 from gaugecast.operators.ordering import with_running_totals
 from gaugecast.schema import FREE_TEXT, KEY
 from gaugecast.session import input_bytes, small_table
-from gaugecast.sources.storage import claim, store, task_file_system
+from gaugecast.sources.storage import publishing, store
 
 # Inner quotes are doubled, and outer spaces belong to the value.
 _DIALECT = {
@@ -32,13 +31,34 @@ _LINE_BITS = 33
 # A table of files that measures more than this, about two million files, is joined by shuffling.
 _BROADCAST_LISTING_BYTES = 32 * 2**20
 
+# To find headers, files up to this size share a task. A larger one has its own, which ends at the first line.
+_SMALL_FILE_BYTES = 2**19
+_HEADER_SCAN = {
+    "spark.sql.files.maxPartitionBytes": str(_SMALL_FILE_BYTES),
+    "spark.sql.files.openCostInBytes": str(_SMALL_FILE_BYTES // 64),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headered CSV files, replacing an earlier export.
+
+def save_csv(rows: DataFrame, new_path: str) -> None:
+    """Write a new folder of headered CSV files.
 
     The files of sorted `rows` are sorted, and follow each other in the order of their names.
     """
-    rows.write.mode("overwrite").csv(claim(rows.sparkSession, path), **_DIALECT)
+    rows.write.csv(new_path, lineSep="\n", **_DIALECT)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Publish the files of `save_csv` in place of an earlier export."""
+    with publishing(rows.sparkSession, path) as draft:
+        save_csv(rows, draft)
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The station rows that `save_csv` wrote with `schema`. Files with other columns or types fail the job."""
+    rows = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", multiLine=True, lineSep="\n", **_DIALECT)
+    return rows.fillna("", "location")
 
 
 def read_csv(
@@ -48,22 +68,23 @@ def read_csv(
     names: Mapping[str, str] | None = None,
     multiline: bool | None = None,
     ids_above: int = 0,
+    required: Sequence[str] = KEY,
 ) -> DataFrame:
     """Read CSV files as `schema`, matching each file's columns by name in any case and order.
 
     `names` says what the files call a column of `schema`. Unknown columns are ignored and absent
-    ones are null, but `date` and `location` must be there. Non-finite numbers load as null, and text
+    ones are null, but the `required` ones must be there. Non-finite numbers load as null, and text
     that is not of its column's type fails the job. `multiline` allows line breaks inside quoted
     fields, at the price of one task per file; it is on by default if a header has a free-text or
     unknown column. Reports without a `report_id` get one above `ids_above`, so that a later line
     supersedes an earlier one, and so does a file whose path sorts later.
     """
     wanted = {name: (names or {}).get(name, name).lower() for name in schema.names}
-    files = store(_with_headers(spark.read.format("binaryFile").load(path)))
+    files = _with_headers(spark, path)
     layouts = {}
     for layout, header, example in files.groupBy("layout", "header").agg(F.min("path")).collect():
         layouts[layout] = [name.lower() for name in next(csv.reader([header]))]
-        if lacking := [wanted[name] for name in KEY if name in wanted and wanted[name] not in layouts[layout]]:
+        if lacking := [wanted[name] for name in required if name in wanted and wanted[name] not in layouts[layout]]:
             raise ValueError(f"{example} has no column {' or '.join(lacking)}.")
     if not layouts:
         return small_table(spark, [], schema)
@@ -95,25 +116,40 @@ def read_csv(
     return checked.select([column.alias(name) for name, column in columns.items()])
 
 
-def _with_headers(listing: DataFrame) -> DataFrame:
-    """The files that have a header, with it. The executors read only that one line of each."""
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each of a task's files."""
+    last_path = None
+    for batch in batches:
+        for path in batch["path"].unique():
+            if path != last_path:
+                first, last_path = batch.slice(batch["path"].index(path).as_py(), 1), path
+                yield first
+                if first["length"][0].as_py() > _SMALL_FILE_BYTES:
+                    return
 
-    def first_line(uri: str) -> str | None:
-        files, path = task_file_system(uri)
-        with io.TextIOWrapper(files.open_input_stream(path), encoding="utf-8-sig", errors="replace") as lines:
-            return next((line.rstrip("\n") for line in lines if line.strip()), None)
 
-    def first_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(map(first_line, paths.to_pylist()), pa.string()) for paths in batches)
+def _with_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A stored table of the files that have a header, with it.
 
-    path = F.col("_metadata.file_path")
-    files = listing.select(
-        path.alias("path"),
-        F.xxhash64(path).alias("file"),
+    The executors open the files through Spark's own reader, so any file system and compression will
+    do, and they read only the beginning of each. The scan has a session of its own for its settings.
+    """
+    scan = spark.newSession()
+    for name, value in (spark.conf.getAll | _HEADER_SCAN).items() - scan.conf.getAll.items():
+        scan.conf.set(name, value)
+    # Without quotes and separators a record is a line, and `multiLine` keeps files from being split.
+    lines = scan.read.csv(path, "header string", sep="\x1f", quote="", multiLine=True)
+    about = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length")]
+    header = F.ltrim(F.col("header"), F.lit("\ufeff"))
+    lines = lines.where(header.rlike(r"\S")).select(*about, header.alias("header"))
+    files = lines.mapInArrow(_first_lines, lines.schema).select(
+        "path",
+        F.xxhash64("path").alias("file"),
         F.ceil(F.col("length") / _STRETCH_BYTES).alias("stretches"),
-        F.arrow_udf(first_lines, "string").asNondeterministic()(path).alias("header"),
+        "header",
+        F.xxhash64("header").alias("layout"),
     )
-    return files.dropna(subset="header").withColumn("layout", F.xxhash64("header"))
+    return store(files, reader=spark)
 
 
 def _lines(spark: SparkSession, path: str | list[str], width: int, multiline: bool) -> DataFrame:

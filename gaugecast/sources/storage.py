@@ -1,13 +1,21 @@
-"""Durable intermediate results and output tables, on any file system that Spark can reach."""
+"""Durable intermediate results and output tables, on any file system that Spark can reach.
+
+An output is written aside and then published by renaming, so a failed job leaves the earlier one as
+it was. Intermediate results go when their `scratch_scope` ends. Nothing is ever deleted but folders
+that the running job has made itself.
+"""
 
 import atexit
+import datetime
 import hashlib
 import shutil
 import string
 import tempfile
 import uuid
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial, reduce, wraps
 from itertools import islice
 from urllib.parse import quote
 
@@ -15,7 +23,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.session import concurrently
+from gaugecast.session import concurrently, source_tables
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -77,14 +85,31 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    files, location = _resolve(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    files, location = _resolve(spark, own_folder)
+    files.delete(location, True)
+
+
+def _hidden_beside(spark: SparkSession, path: str, suffix: str) -> str:
+    """A path in the same folder as `path` that Spark's readers pass over."""
+    _, location = _resolve(spark, path)
+    return location.suffix(f"/../.{location.getName()}.{suffix}").toString()
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Record beside `path` that a job writes it, and return `path`.
 
     Raises FileExistsError if something is there that no job wrote. Every write that replaces an
     earlier version goes through here, so a mistyped output folder cannot cost anyone their files.
     """
-    _, location = _resolve(spark, path)
-    marker = location.suffix(f"/../.{location.getName()}.gaugecast").toString()
+    marker = _hidden_beside(spark, path, "gaugecast")
     if not exists(spark, marker):
         if exists(spark, path):
             raise FileExistsError(f"{path} was not written by a gaugecast job, so it will not be replaced.")
@@ -92,6 +117,39 @@ def claim(spark: SparkSession, path: str) -> str:
     return path
 
 
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a block a draft path to write to, which takes the place of `path` only if the block succeeds.
+
+    What was at `path` is kept in `.<name>.earlier` beside it, under the time when it was replaced.
+    """
+    draft = _hidden_beside(spark, claim(spark, path), f"draft-{uuid.uuid4().hex}")
+    try:
+        yield draft
+        with ExitStack() as undo:
+            if exists(spark, path):
+                now = datetime.datetime.now(datetime.timezone.utc)
+                earlier = f"{_hidden_beside(spark, path, 'earlier')}/{now:%Y%m%dT%H%M%S.%fZ}"
+                _rename(spark, path, earlier)
+                undo.callback(_rename, spark, earlier, path)
+            _rename(spark, draft, path)
+            undo.pop_all()
+    except BaseException:
+        _discard(spark, draft)
+        raise
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small file from the driver."""
+    with publishing(spark, path) as draft:
+        files, location = _resolve(spark, draft)
+        stream = files.create(location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
 
@@ -112,10 +170,75 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class Scratch:
+    """The folders of the intermediate results that were made in one `scratch_scope`."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: set[str] = set()
+        self.kept: list[DataFrame] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let what `rows` reads outlast the scope. It then belongs to the enclosing scope, if there is one."""
+        self.kept.append(rows)
+        return rows
+
+    def free_all_but(self, *needed: DataFrame) -> None:
+        """Delete the scope's intermediate results that neither `needed` nor anything kept reads."""
+        read = {folder for rows in (*needed, *self.kept) for folder in _folders_read(rows)} if self.folders else set()
+        for folder in self.folders - read:
+            _discard(self.spark, folder)
+        self.folders &= read
+
+
+_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+def _folders_read(rows: DataFrame) -> Iterator[str]:
+    """The checkpoints and the file tables that `rows` are computed from."""
+    for table in source_tables(rows):
+        if table.nodeName() == "LogicalRDD" and (checkpoint := table.rdd().getCheckpointFile()).isDefined():
+            yield checkpoint.get()
+        elif table.nodeName() == "LogicalRelation" and table.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            yield table.relation().location().rootPaths().mkString(",")
+
+
+def _as_scratch(made: DataFrame) -> DataFrame:
+    """Enter a result that was just written to a new folder in the current scope."""
+    if scope := _scratch.get():
+        scope.folders.update(list(_folders_read(made)))
+    return made
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Delete, when the block ends or fails, the intermediate results made in it that were not kept."""
+    outer, scope = _scratch.get(), Scratch(spark)
+    token = _scratch.set(scope)
+    try:
+        yield scope
+    finally:
+        _scratch.reset(token)
+        scope.free_all_but()
+        if outer:
+            outer.folders.update(scope.folders)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a `scratch_scope`, so that it leaves behind only what its result reads."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark) as scope:
+            return scope.keep(job(spark, *arguments, **options))
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the loss of an executor cannot hurt them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _as_scratch(rows.checkpoint())
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -123,24 +246,48 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as a Parquet table, replacing an earlier version, and return the stored rows."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(claim(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
+def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and later steps read only the columns they use.
 
-def store(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: compressed, and later steps read only the columns they use."""
+    The result belongs to the session `reader`, by default that of `rows`.
+    """
     path = output_folder(rows.sparkSession)
     rows.write.parquet(path)
+    return _as_scratch((reader or rows.sparkSession).read.schema(rows.schema).parquet(path))
+
+
+def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `store`, in one file for each of so many `buckets` of `key`.
+
+    Spark then needs no shuffle for windows by `key`, nor for joins with tables that are bucketed alike.
+    Only its catalog can write such files, so the table is registered there for a moment.
+    """
+    spark, name = rows.sparkSession, f"gaugecast_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=output_folder(spark))
+    try:
+        return _as_scratch(spark.table(name))
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish `rows` as a Parquet table in place of an earlier version, and return the stored rows."""
+    with publishing(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Write each table to `folder/<name>` side by side, and return the stored rows by name."""
+    """Write each table to `folder/<name>`, and return the stored rows by name.
+
+    They are written side by side, and none is published unless all could be written.
+    """
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(spark, *writes)))
+    with ExitStack() as outputs:
+        drafts = [outputs.enter_context(publishing(spark, f"{folder}/{name}")) for name in tables]
+        concurrently(spark, *[partial(rows.write.parquet, draft) for rows, draft in zip(tables.values(), drafts)])
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}
 
 
 def fingerprint(*tables: DataFrame, settings: object = None) -> str:

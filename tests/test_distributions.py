@@ -111,3 +111,7 @@ def test_profile_report_writes_every_table(spark, small_dir, tmp_path):
     }
     assert fixed.items() <= sizes.items() and all(sizes.values())
     assert sizes.keys() - fixed.keys() == {"yearly_availability", "monthly_climatology", "top_station_monthly_totals"}
+    for name in exploration.REPORT_TABLES:
+        order, preview = ["date", "location", "report_id"], pd.read_parquet(tmp_path / f"first_rows_of_{name}")
+        expected = pd.read_parquet(f"{small_dir}/{name}.parquet").sort_values(order, ignore_index=True).head(5)
+        pd.testing.assert_frame_equal(preview, expected[preview.columns].replace([np.inf, -np.inf], np.nan))
