@@ -16,9 +16,12 @@ from gaugecast.plans import (
     forecasting,
     intake,
     neighbors,
+    panels,
+    refresh,
     splits,
     stations,
     training,
+    workflows,
 )
 from gaugecast.streaming import jobs as streaming
 
@@ -33,6 +36,9 @@ JOB_MODULES = (
     stations,
     forecasting,
     evaluation,
+    workflows,
+    panels,
+    refresh,
     streaming,
 )
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from gaugecast.functions.dates import time_sigmoid
 from gaugecast.models.base import Fitted, Learner, Lookup
 from gaugecast.operators.ordering import with_rank
-from gaugecast.schema import LABEL, PEAKS, TEMP_AND_WIND
+from gaugecast.schema import LABEL, PEAKS, TEMP_AND_WIND, WEATHER_PANEL, PanelSpec, quoted
 
 # An encoding is shrunk towards the overall mean as if that had been seen this many times.
 SMOOTHING_ROWS = 50.0
@@ -22,30 +22,32 @@ class StationMonthEncoder(Learner):
     """Learns the mean `label` of each station and calendar month, separately for each group of `scope`.
 
     With `smoothing` 0 the plain mean is used, which is null for a month seen only without labels.
+    With another `spec`, its entities take the place of the stations.
     """
 
     label: str = LABEL
     smoothing: float = SMOOTHING_ROWS
     output: str = "te_location_month"
     scope: Sequence[str] = ()
+    spec: PanelSpec = WEATHER_PANEL
 
     def _fit(self, rows: DataFrame) -> "FittedStationMonths":
         if self.label not in rows.columns:
             raise ValueError(f"Target encoding needs the label column {self.label}.")
-        keys = list(dict.fromkeys(["location", *self.scope]))
-        months = rows.groupBy(*keys, F.month("date").alias("_month")).agg(
-            F.struct(F.count(self.label).alias("n"), F.sum(self.label).alias("total")).alias("_labels")
+        keys, label = list(dict.fromkeys([self.spec.entity, *self.scope])), quoted(self.label)
+        months = rows.groupBy(*map(quoted, keys), F.month(quoted(self.spec.date)).alias("_month")).agg(
+            F.struct(F.count(label).alias("n"), F.sum(label).alias("total")).alias("_labels")
         )
         stations = Lookup.compute(
-            months.groupBy(keys).agg(
-                F.map_from_entries(F.collect_list(F.struct("_month", "_labels"))).alias("month_labels"),
-                F.struct(F.sum("_labels.n").alias("n"), F.sum("_labels.total").alias("total")).alias("station_labels"),
+            months.groupBy(*map(quoted, keys)).agg(
+                F.map_from_entries(F.collect_list(F.struct("_month", "_labels"))).alias("_by_month"),
+                F.struct(F.sum("_labels.n").alias("n"), F.sum("_labels.total").alias("total")).alias("_all_months"),
             ),
             keys,
         )
-        mean = F.try_divide(F.sum("station_labels.total"), F.sum("station_labels.n")).alias("overall_mean")
+        mean = F.try_divide(F.sum("_all_months.total"), F.sum("_all_months.n")).alias("_prior")
         overall = Lookup.compute(stations.table.groupBy(*self.scope).agg(mean), self.scope)
-        return FittedStationMonths(self.smoothing, self.output, stations, overall)
+        return FittedStationMonths(self.smoothing, self.output, stations, overall, self.spec)
 
 
 @dataclass(eq=False)
@@ -60,20 +62,21 @@ class FittedStationMonths(Fitted):
     output: str
     stations: Lookup
     overall: Lookup
+    spec: PanelSpec
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        month = F.try_element_at("month_labels", F.month("date"))
+        month = F.try_element_at("_by_month", F.month(quoted(self.spec.date)))
         added = {
             "seen": month.isNotNull(),
             "n_train": F.coalesce(month.n, F.lit(0)),
             self.output: self._shrunk_mean(month),
-            "te_location": self._shrunk_mean(F.col("station_labels")),
+            "te_location": self._shrunk_mean(F.col("_all_months")),
         }
         joined = self.overall.attach(self.stations.attach(rows))
-        return joined.withColumns(added).select(*rows.drop(*added).columns, *added)
+        return joined.withColumns(added).select(*map(quoted, [*rows.drop(*added).columns, *added]))
 
     def _shrunk_mean(self, labels: Column) -> Column:
-        prior = F.col("overall_mean")
+        prior = F.col("_prior")
         mean = F.try_divide(F.coalesce(labels.total, F.lit(0)) + self.smoothing * prior, labels.n + self.smoothing)
         return F.when(labels.isNull(), prior).otherwise(mean)
 

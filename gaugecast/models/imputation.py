@@ -8,40 +8,42 @@ from pyspark.sql import functions as F
 
 from gaugecast.models.base import Fitted, Learner, Lookup
 from gaugecast.operators.distributions import quantiles, value_counts
-from gaugecast.schema import WEATHER, present
+from gaugecast.schema import WEATHER_PANEL, PanelSpec, present, quoted
 from gaugecast.session import concurrently
 
 
 @dataclass(eq=False)
 class MedianImputer(Learner):
-    """Learns the exact median of each column per station and over all stations.
+    """Learns the exact median of each column, by default each measure of `spec`, per entity and overall.
 
     Each group of `scope`, such as a fold, learns medians of its own. Columns that the rows lack
     are skipped, or raise ValueError if `strict`.
     """
 
-    columns: Sequence[str] = WEATHER
+    columns: Sequence[str] | None = None
     scope: Sequence[str] = ()
     strict: bool = False
+    spec: PanelSpec = WEATHER_PANEL
 
     def _fit(self, panel: DataFrame) -> "FittedMedians":
-        columns = present(panel, self.columns)
-        if not columns or (self.strict and len(columns) < len(self.columns)):
-            raise ValueError(f"The rows lack {sorted(set(self.columns) - set(columns))}.")
-        levels = {"station": lambda: self._station_medians(panel, columns)}
-        if "location" not in self.scope:
+        wanted = self.spec.measures if self.columns is None else self.columns
+        columns = present(panel, wanted)
+        if not columns or (self.strict and len(columns) < len(wanted)):
+            raise ValueError(f"The rows lack {sorted(set(wanted) - set(columns))}.")
+        levels = {"entity": lambda: self._entity_medians(panel, columns)}
+        if self.spec.entity not in self.scope:
             levels["overall"] = lambda: self._overall_medians(panel, columns)
         return FittedMedians(columns, dict(zip(levels, concurrently(panel.sparkSession, *levels.values()))))
 
-    def _station_medians(self, panel: DataFrame, columns: list[str]) -> Lookup:
-        keys = list(dict.fromkeys(["location", *self.scope]))
-        medians = [F.median(name).alias(f"station_{name}") for name in columns]
-        return Lookup.compute(panel.repartition(*keys).groupBy(keys).agg(*medians), keys)
+    def _entity_medians(self, panel: DataFrame, columns: list[str]) -> Lookup:
+        keys = list(dict.fromkeys([self.spec.entity, *self.scope]))
+        medians = [F.median(quoted(name)).alias(f"_entity_{name}") for name in columns]
+        return Lookup.compute(panel.repartition(*map(quoted, keys)).groupBy(*map(quoted, keys)).agg(*medians), keys)
 
     def _overall_medians(self, panel: DataFrame, columns: list[str]) -> Lookup:
         by_column = quantiles(value_counts(panel, columns, self.scope), {"median": 0.5}, self.scope)
         medians = [
-            F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(f"overall_{name}")
+            F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(f"_overall_{name}")
             for name in columns
         ]
         return Lookup.compute(by_column.groupBy(*self.scope).agg(*medians), self.scope)
@@ -49,7 +51,7 @@ class MedianImputer(Learner):
 
 @dataclass(eq=False)
 class FittedMedians(Fitted):
-    """Fills a null with its station's median, or else the overall one. Unseen stations are welcome."""
+    """Fills a null with its entity's median, or else the overall one. Unseen entities are welcome."""
 
     columns: Sequence[str]
     medians: dict[str, Lookup]
@@ -59,7 +61,7 @@ class FittedMedians(Fitted):
         for lookup in self.medians.values():
             joined = lookup.attach(joined)
         filled = {
-            name: F.coalesce(name, *[f"{level}_{name}" for level in self.medians])
+            name: F.coalesce(quoted(name), *[quoted(f"_{level}_{name}") for level in self.medians])
             for name in present(rows, self.columns)
         }
-        return joined.withColumns(filled).select(rows.columns)
+        return joined.withColumns(filled).select(*map(quoted, rows.columns))

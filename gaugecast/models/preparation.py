@@ -89,6 +89,11 @@ class FittedPreparation(Fitted):
         names = [*WEATHER, *self._calendar, "time_sigmoid", self.encoding.output, *self._weather, *self.climate_series]
         return [name for name in names if name not in self.without]
 
+    @property
+    def inputs(self) -> list[str]:
+        """What `with_inputs` packs, in order."""
+        return ["te_location", *self.features]
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         encoded = self.encoding.transform(self.trend.transform(self.medians.transform(rows)))
         return encoded.withColumns(self._calendar | self._weather)
@@ -102,4 +107,4 @@ class FittedPreparation(Fitted):
         unfilled = {f"_unfilled_{measure}": F.col(measure) for measure in WEATHER}
         kept = [f"_unfilled_{column} AS {column}" if column in WEATHER else f"`{column}`" for column in rows.columns]
         prepared = self.transform(rows.withColumns(unfilled))
-        return prepared.select(*map(F.expr, kept), input_array(["te_location", *self.features]).alias(name))
+        return prepared.select(*map(F.expr, kept), input_array(self.inputs).alias(name))

@@ -7,7 +7,7 @@ import numpy as np
 
 SEED = 42
 
-# A model's number of trees is found on this share of its training rows, the latest ones.
+# Whether further trees help is judged on this share of the training rows, which those trees have not seen.
 WATCHED_SHARE = 0.2
 
 # Into how many ranges each input is cut for splitting. One station's few thousand rows need fewer.
@@ -20,7 +20,7 @@ class TreeSettings:
     """How to boost. `column_share` is drawn for every split, and `row_share` for every tree.
 
     `n_trees` is an upper limit: boosting has converged once trees lower the loss on unseen rows by
-    less than the share `tolerance` each, judged over `patience` steps.
+    less than the share `tolerance` each, judged over `patience` trees in a row.
     """
 
     max_depth: int

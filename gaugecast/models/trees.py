@@ -1,30 +1,39 @@
-"""MLlib's gradient-boosted trees, grown until they converge, repeatable, and safe on degenerate rows."""
+"""Gradient boosting in stages, with MLlib growing the trees.
+
+MLlib's own booster cannot go on from a fitted model, and passes over all rows for each level of each
+tree. Here a *stage* is one MLlib fit that grows several trees side by side on the residuals of the
+stages before it, so they share their passes. After the first, each stage leaves out another part of
+the rows and is judged on that part. One run therefore both finds how many trees help and learns from
+every row, and no tree is ever grown twice.
+"""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from itertools import chain, cycle, pairwise
+from typing import NamedTuple
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.models.base import Fitted
-from gaugecast.models.settings import SEED, WATCHED_SHARE, TreeSettings
-from gaugecast.schema import KEY
-from gaugecast.sources.storage import materialize
+from gaugecast.models.examples import Examples
+from gaugecast.models.losses import SQUARED, Loss
+from gaugecast.models.settings import SEED, TreeSettings
+from gaugecast.sources.storage import Scratch, materialize, scratch_scope
 
-# MLlib checkpoints its running predictions after so many trees, which keeps their lineage short.
-TREES_PER_CHECKPOINT = 12
+# A stage has so many trees that their learning rates add up to about this, but no more than so many.
+STAGE_STEP = 0.4
+MAX_TREES_PER_STAGE = 8
 
-# The learning rate at which convergence is looked for.
-PROBE_RATE = 0.15
+# Every stage caches the rows with their margins, so a late one costs what an early one does. After so
+# many stages they are also checkpointed, which bounds what a lost executor makes Spark compute again.
+STAGES_PER_CHECKPOINT = 8
 
-# Partitions grow in number and in size with the examples, from the first size up to the second.
-MIN_ROWS_PER_PARTITION = 16_000
-MAX_ROWS_PER_PARTITION = 1_000_000
+_NO_PART = -1
 
 
 def log_amount(rain: Column) -> Column:
@@ -32,133 +41,113 @@ def log_amount(rain: Column) -> Column:
     return F.log1p(F.when(rain < 0, 0.0).otherwise(rain))
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Materialized training rows with `features`, `label` and `weight`, ready for any number of fits.
+class Stage(NamedTuple):
+    """Trees whose mean is added `step` times, and the log of the factor by which that cut the watched loss."""
 
-    The rows marked `watched` tell when further trees have stopped helping. `loss` is "squared",
-    "absolute" or "logistic".
-    """
+    forest: RandomForestRegressionModel
+    n_trees: int
+    step: float
+    gain: float
 
-    rows: DataFrame
-    count: int
-    n_watched: int
-    only_label: float | None
-
-    def boost(self, settings: TreeSettings, loss: str = "squared") -> "FittedTrees":
-        """Find out how many trees help, and fit that many on all rows."""
-        return self.grow(self.converged(settings, loss), loss)
-
-    def converged(self, settings: TreeSettings, loss: str = "squared") -> TreeSettings:
-        """`settings` with the number of trees that, fitted on the other rows, helped on the watched ones.
-
-        To save passes the probe takes longer steps, each of which stands for `stride` trees.
-        """
-        if self.only_label is not None:
-            return replace(settings, n_trees=1)
-        rows = self.rows
-        if not 0 < self.n_watched < self.count:
-            # With no rows to set aside, the fit is watched on the rows that it learns from.
-            rows = rows.withColumn("watched", F.explode(F.lit([False, True])))
-        stride = max(round(PROBE_RATE / settings.learning_rate), 1)
-        probe = replace(
-            settings,
-            learning_rate=stride * settings.learning_rate,
-            tolerance=min(stride * settings.tolerance, 1),
-            n_trees=math.ceil(settings.n_trees / stride),
-        )
-        return settings.limited_to(stride * (self._helpful_steps(rows, probe, loss) if probe.n_trees > 1 else 1))
-
-    def _helpful_steps(self, rows: DataFrame, probe: TreeSettings, loss: str) -> int:
-        """MLlib stops at the first step that does not help. Early on that is often chance, so look further."""
-        steps = self._estimator(probe, loss).setValidationIndicatorCol("watched").fit(rows).getNumTrees
-        if steps >= probe.patience:
-            return steps
-        n_seen, watched = steps, rows.where("watched")
-        while n_seen < min(steps + probe.patience, probe.n_trees):
-            n_seen = min(2 * max(n_seen, probe.patience), probe.n_trees)
-            model = self._estimator(probe.limited_to(n_seen), loss).fit(rows.where("NOT watched"))
-            losses = model.evaluateEachIteration(watched, *([] if loss == "logistic" else [loss]))
-            steps = 1 + min(range(n_seen), key=lambda step: losses[step] * (1 + probe.tolerance) ** step)
-        return steps
-
-    def grow(self, settings: TreeSettings, loss: str = "squared") -> "FittedTrees":
-        """Fit exactly `settings.n_trees` trees on all rows."""
-        if self.only_label is not None:
-            return FittedTrees(None, self.only_label)
-        model = self._estimator(settings, loss).fit(self.rows).setFeaturesCol("_features").setPredictionCol("_output")
-        if loss == "logistic":
-            model.setRawPredictionCol("_margins").setProbabilityCol("_probabilities")
-        return FittedTrees(model, None)
-
-    def _estimator(self, settings: TreeSettings, loss: str) -> GBTClassifier | GBTRegressor:
-        """MLlib measures a split's gain per row, has no leaf penalties, and counts a leaf's rows, not their weight."""
-        return (GBTClassifier if loss == "logistic" else GBTRegressor)(
-            lossType=loss,
-            weightCol="weight",
-            maxIter=settings.n_trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_weight,
-            minInfoGain=settings.min_gain / self.count,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.column_share)),
-            validationTol=settings.tolerance,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-            seed=SEED,
-        )
-
-
-def laid_out_examples(examples: DataFrame, key: Sequence[str], count: int) -> Examples:
-    """`count` rows of `inputs`, `label`, `weight` and `watched` as `Examples`.
-
-    MLlib draws its random rows per partition, so the rows are laid out by their unique `key` in a
-    number of partitions that follows from `count` alone. The same rows are then drawn whatever the
-    order of the input, the other fits, the size of the cluster or the executors lost on the way. They
-    are materialized, or else every task of every tree level would be sent the plan that made them.
-    """
-    partitions = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_PARTITION), count / MAX_ROWS_PER_PARTITION, 1))
-    numbers = [F.col(name).cast("double") for name in ("label", "weight")]
-    rows = materialize(
-        examples.select(*dict.fromkeys([*key, "inputs", "label", "weight", "watched"]))
-        .repartition(partitions, *key)
-        .sortWithinPartitions(*key)
-        .select(array_to_vector(F.col("inputs")).alias("features"), *numbers, "watched")
-    )
-    n_watched, lowest, highest = rows.agg(F.count_if("watched"), F.min("label"), F.max("label")).first()
-    return Examples(rows, count, n_watched, float(lowest or 0) if lowest == highest else None)
 
+def boost(examples: Examples, settings: TreeSettings, loss: Loss = SQUARED) -> "FittedTrees":
+    """Add stages until `patience` trees in a row have not earned their `tolerance`, and keep those before them."""
+    if examples.only_label is not None:
+        return FittedTrees(None, examples.only_label, loss, settings)
+    spark, stages, on_trial, credit = examples.rows.sparkSession, [], [], 0.0
+    with scratch_scope(spark) as scope, closing(_stages(examples, settings, loss, scope)) as grown:
+        for stage in grown:
+            on_trial.append(stage)
+            credit += stage.gain - stage.n_trees * math.log1p(settings.tolerance)
+            if credit > 0 or not stages:
+                stages, on_trial, credit = stages + on_trial, [], 0.0
+            elif sum(stage.n_trees for stage in on_trial) >= settings.patience:
+                break
+    return FittedTrees(_as_one_model(spark, stages), None, loss, settings)
 
-def training_examples(
-    rows: DataFrame, prepared: DataFrame, inputs: Column, label: Column, weight: Column | None = None
-) -> Examples:
-    """The labelled station-days of `rows` as `laid_out_examples`, watched on their latest dates.
 
-    `prepared` holds the same rows with their `inputs`, and is computed only once.
+def _stage_sizes(settings: TreeSettings) -> Iterator[tuple[int, float]]:
+    """Each stage's number of trees, and the sum of their weights.
+
+    Like the first tree of MLlib's booster, the first stage has full weight and stands in for a constant start.
     """
-    per_date = sorted(rows.where(label.isNotNull()).groupBy("date").count().collect())
-    so_far = list(accumulate((count for _, count in per_date), initial=0))
-    late = [date for (date, _), earlier in zip(per_date, so_far) if earlier >= (1 - WATCHED_SHARE) * so_far[-1]]
-    columns = {
-        "inputs": inputs,
-        "label": label,
-        "weight": F.lit(1) if weight is None else weight,
-        "watched": F.col("date") >= late[0] if late else F.lit(False),
-    }
-    return laid_out_examples(prepared.where(label.isNotNull()).withColumns(columns), KEY, so_far[-1])
+    usual = min(max(round(STAGE_STEP / settings.learning_rate), 1), MAX_TREES_PER_STAGE)
+    for grown in range(0, settings.n_trees, usual):
+        n_trees = min(usual, settings.n_trees - grown)
+        yield n_trees, n_trees * settings.learning_rate if grown else 1.0
+
+
+def _stages(examples: Examples, settings: TreeSettings, loss: Loss, scope: Scratch) -> Iterator[Stage]:
+    """The stages in turn, watched on the latest part first. With one part only, they are watched on their own rows."""
+    label, weight, margin, part = map(F.col, ("label", "weight", "margin", "part"))
+    residual, emphasis = loss.residual(label, margin), weight * loss.emphasis(label, margin)
+    losses = [weight * loss.value(label, F.col(name)) for name in ("earlier_margin", "margin")]
+    parts = sorted(examples.part_sizes, reverse=True) if len(examples.part_sizes) > 1 else [_NO_PART]
+    turns = pairwise(chain([_NO_PART], cycle(parts)))
+    rows, cached = examples.rows.withColumn("margin", F.lit(0.0)), []
+    (total_emphasis,) = rows.agg(F.sum(emphasis)).first()
+    try:
+        for number, ((n_trees, step), (watched, watched_next)) in enumerate(zip(_stage_sizes(settings), turns)):
+            if number and number % STAGES_PER_CHECKPOINT == 0:
+                rows = materialize(rows)
+                scope.free_all_but(rows)
+            grower = _grower(examples, settings, total_emphasis).setNumTrees(n_trees).setSeed(SEED + number)
+            forest = grower.fit(rows.where(part != watched).withColumns({"label": residual, "weight": emphasis}))
+            moved = {"earlier_margin": margin, "margin": margin + step * F.col("prediction")}
+            rows = forest.transform(rows).withColumns(moved).drop("prediction")
+            cached.append(rows.persist())
+            before, after, total_emphasis = rows.agg(
+                *[F.sum(value if watched == _NO_PART else F.when(part == watched, value)) for value in losses],
+                F.sum(F.when(part != watched_next, emphasis)),
+            ).first()
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            yield Stage(forest, n_trees, step, math.log(before or math.ulp(0)) - math.log(after or math.ulp(0)))
+    finally:
+        for rows in cached:
+            rows.unpersist()
+
+
+def _grower(examples: Examples, settings: TreeSettings, total_weight: float) -> RandomForestRegressor:
+    """A leaf needs `min_leaf_weight` both in rows and in weight. MLlib measures gain per row and has no penalties."""
+    return RandomForestRegressor(
+        weightCol="weight",
+        bootstrap=False,
+        maxDepth=settings.max_depth,
+        # MLlib sets one bin aside for 0.
+        maxBins=examples.max_bins + 1,
+        minInstancesPerNode=settings.min_leaf_weight,
+        minWeightFractionPerNode=min(0.999 * settings.min_leaf_weight / total_weight, 0.499),
+        minInfoGain=settings.min_gain / examples.count,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.column_share)),
+    )
+
+
+def _as_one_model(spark: SparkSession, stages: Sequence[Stage]) -> GBTRegressionModel:
+    """All trees as one of MLlib's boosted models, which scores and saves in one go. Only its JVM class takes trees."""
+    gateway, classes = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    weighted = [(tree, stage.step / stage.n_trees) for stage in stages for tree in stage.forest._java_obj.trees()]
+    trees = gateway.new_array(classes.DecisionTreeRegressionModel, len(weighted))
+    weights = gateway.new_array(gateway.jvm.double, len(weighted))
+    for place, (tree, weight) in enumerate(weighted):
+        trees[place], weights[place] = tree, weight
+    model = GBTRegressionModel(classes.GBTRegressionModel(stages[0].forest.uid, trees, weights))
+    return model.setFeaturesCol("_features").setPredictionCol("_margin")
 
 
 @dataclass(eq=False)
 class FittedTrees(Fitted):
-    """Boosted trees, or a `constant` where training saw one label only (0 if it saw no rows)."""
+    """Boosted trees and the `settings` that grew them, or a `constant` where training saw one label (0 for none)."""
 
-    model: GBTRegressionModel | GBTClassificationModel | None
+    model: GBTRegressionModel | None
     constant: float | None
+    loss: Loss
+    settings: TreeSettings
 
     @property
     def n_trees(self) -> int:
-        """How many trees were grown."""
+        """How many trees were kept."""
         return 0 if self.model is None else self.model.getNumTrees
 
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -169,6 +158,4 @@ class FittedTrees(Fitted):
         if self.model is None:
             return rows.withColumn(name, F.lit(self.constant))
         scored = self.model.transform(rows.withColumn("_features", array_to_vector(inputs)))
-        is_classifier = isinstance(self.model, GBTClassificationModel)
-        output = vector_to_array(F.col("_probabilities"))[1] if is_classifier else F.col("_output")
-        return scored.select(*rows.drop(name).columns, output.alias(name, metadata={}))
+        return scored.select(*rows.drop(name).columns, self.loss.output(F.col("_margin")).alias(name, metadata={}))

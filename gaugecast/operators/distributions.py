@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.functions.numeric import varies
 from gaugecast.operators.ordering import with_running_totals
+from gaugecast.schema import quoted
 from gaugecast.session import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -27,7 +28,7 @@ CELLS_PER_BANDWIDTH = 256
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How many rows (`n`) have each `value`, null included, in each `column_name`."""
-    cells = rows.unpivot(list(by), list(columns), "column_name", "value")
+    cells = rows.unpivot(list(by), list(map(quoted, columns)), "column_name", "value")
     return cells.groupBy(*by, "column_name", "value").agg(F.count("*").alias("n"))
 
 

@@ -3,7 +3,7 @@
 `models` maps the short name that a model has in reports to the column with its predictions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,13 @@ def overall_rmse(rows: DataFrame, models: Mapping[str, str], by: Sequence[str] =
     return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), *errors)
 
 
+def best_model(names: Iterable[str]) -> Column:
+    """Which of `names` has the lowest error in a row of `overall_rmse`; the first of equals, and null loses."""
+    errors = {name: F.col(f"rmse_{name}") for name in names}
+    lowest = F.array_min(F.array(*errors.values()))
+    return F.coalesce(*[F.when(error.eqNullSafe(lowest), name) for name, error in errors.items()])
+
+
 def station_mae(rows: DataFrame, models: Mapping[str, str]) -> DataFrame:
     """Each model's mean absolute error per station; `worst_rank` is 1 where the first model does worst."""
     stations = rows.groupBy("location").agg(*_mean_absolute_errors(models))

@@ -4,11 +4,11 @@ import datetime
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugecast.functions.numeric import varies
-from gaugecast.schema import KEY, MEASURES, present
+from gaugecast.functions.numeric import finite, varies
+from gaugecast.schema import KEY, MEASURES, PanelSpec, present, quoted
 
 # The name of one station, the names of several, or None for all.
 Stations = str | Collection[str] | None
@@ -30,10 +30,25 @@ def daily_panel(reports: DataFrame) -> DataFrame:
     return latest_per_day(reports.select(*KEY, "report_id", *measures)).drop("report_id")
 
 
+def _mean(value: Column) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value."""
+    return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+
+
 def daily_mean(reports: DataFrame, column: str) -> DataFrame:
-    """A panel of `column` averaged over all reports of each station-day. Equal reports keep their exact value."""
-    mean = F.when(varies(F.col(column)), F.avg(column)).otherwise(F.min(column))
-    return reports.groupBy(KEY).agg(mean.alias(column))
+    """A panel of `column` averaged over all reports of each station-day."""
+    return reports.groupBy(KEY).agg(_mean(F.col(column)).alias(column))
+
+
+def as_panel(records: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Any dated records as a panel: per entity and calendar day, the mean of each value's finite numbers.
+
+    Records without an entity or a date are left out. An entity that floods the input is reduced
+    before the shuffle, and from then on the calendar bounds its rows.
+    """
+    entity, day = F.col(quoted(spec.entity)), F.col(quoted(spec.date)).cast("date")
+    means = [_mean(finite(F.col(quoted(name)).cast("double"))).alias(name) for name in spec.values]
+    return records.where(entity.isNotNull() & day.isNotNull()).groupBy(entity, day.alias(spec.date)).agg(*means)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugecast.functions.weather import is_wet
 from gaugecast.operators.cleaning import drop_no_signal, fill_peaks
 from gaugecast.operators.windows import station_days
-from gaugecast.schema import LABEL, RAIN, WET_ABOVE_MM
+from gaugecast.schema import LABEL, RAIN, WEATHER_PANEL, WET_ABOVE_MM, PanelSpec, quoted
 
 TRAIN, VALIDATION = "train", "validation"
 
@@ -53,10 +53,13 @@ def labelled_rows(
     return rows.withColumns({LABEL: F.col(RAIN), "is_wet": is_wet(F.col(RAIN), wet_above)})
 
 
-def with_holdout(rows: DataFrame, months: int = VALIDATION_MONTHS, include_cutoff: bool = False) -> DataFrame:
-    """Add each station's `cutoff`, `months` before its last date, and a `role` that validates after it."""
-    cutoff = F.add_months(F.max("date").over(Window.partitionBy("location")), -months)
-    days_past = F.datediff("date", "cutoff")
+def with_holdout(
+    rows: DataFrame, months: int = VALIDATION_MONTHS, include_cutoff: bool = False, spec: PanelSpec = WEATHER_PANEL
+) -> DataFrame:
+    """Add each entity's `cutoff`, `months` before its last date, and a `role` that validates after it."""
+    entity, date = map(quoted, spec.key)
+    cutoff = F.add_months(F.max(date).over(Window.partitionBy(entity)), -months)
+    days_past = F.datediff(date, "cutoff")
     validates = days_past >= 0 if include_cutoff else days_past > 0
     return rows.withColumn("cutoff", cutoff).withColumn("role", _role(validates))
 
@@ -73,6 +76,11 @@ def mask_validation_rain(rows: DataFrame) -> DataFrame:
     return rows.withColumn(RAIN, F.when(F.col("role") == TRAIN, F.col(RAIN)))
 
 
+def without_labels(rows: DataFrame) -> DataFrame:
+    """`rows` with nothing left that gives their rain away, for a model that is to be tested on them."""
+    return rows.drop(RAIN, LABEL, "is_wet")
+
+
 def with_wet_holdout(rows: DataFrame) -> DataFrame:
     """Hold out each station's last year, count its wet days on both sides and say if it is `tunable`."""
     station = Window.partitionBy("location")

@@ -1,4 +1,4 @@
-"""Lags and rolling statistics along each station's rows.
+"""Lags and rolling statistics along the rows of each station, or each entity of any panel.
 
 They count rows, not days: on a panel with gaps, lag 1 is the previous report. All share one
 partitioning and order, so any number of them costs one shuffle and one sort.
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugecast.functions.numeric import array_median
-from gaugecast.schema import MEAN_TEMP, MEAN_WIND, PEAK_60, present
+from gaugecast.schema import MEAN_TEMP, MEAN_WIND, PEAK_60, WEATHER_PANEL, PanelSpec, present, quoted
 
 # Each statistic is an aggregate over the frame, and possibly a step on its result.
 STATISTICS = {
@@ -40,16 +40,22 @@ def station_days(series: Sequence[str] = ("location",)) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("date")
 
 
+def entity_days(spec: PanelSpec) -> WindowSpec:
+    """The rows of each entity in date order."""
+    return Window.partitionBy(quoted(spec.entity)).orderBy(quoted(spec.date))
+
+
 def with_lags(
     panel: DataFrame,
     lags: Mapping[str, Sequence[int]],
     name: str = "{column}_lag_{k}",
     fill_value: float | None = None,
+    spec: PanelSpec = WEATHER_PANEL,
 ) -> DataFrame:
     """Add, for each column of `lags` that the panel has, its values so many rows earlier."""
-    order = station_days()
+    order = entity_days(spec)
     added = {
-        name.format(column=column, k=k): F.lag(column, k).over(order)
+        name.format(column=column, k=k): F.lag(quoted(column), k).over(order)
         for column in present(panel, lags)
         for k in lags[column]
     }
@@ -63,6 +69,7 @@ def with_trailing_stats(
     min_values: int | None = 1,
     name: str = "{column}_roll_{statistic}_{k}",
     fill_value: float | None = None,
+    spec: PanelSpec = WEATHER_PANEL,
 ) -> DataFrame:
     """Add `statistics` of the non-null values in the k rows before each row, for every k of `spans`.
 
@@ -70,30 +77,37 @@ def with_trailing_stats(
     """
     if unknown := set(statistics) - set(STATISTICS):
         raise ValueError(f"Unknown statistics {sorted(unknown)}; choose from {list(STATISTICS)}.")
-    order, recipes = station_days(), STATISTICS | _BESIDE_MEDIAN if "median" in statistics else STATISTICS
+    order, recipes = entity_days(spec), STATISTICS | _BESIDE_MEDIAN if "median" in statistics else STATISTICS
     framed, added = {}, {}
     for column in present(panel, spans):
         for k, statistic in product(spans[column], statistics):
             frame, needed = order.rowsBetween(-k, -1), k if min_values is None else min_values
             aggregate, finish = recipes[statistic]
             shared, count = f"_{aggregate.__name__}_{column}_{k}", f"_count_{column}_{k}"
-            framed[shared] = aggregate(column).over(frame)
-            value = finish(F.col(shared)) if finish else F.col(shared)
+            framed[shared] = aggregate(quoted(column)).over(frame)
+            value = finish(F.col(quoted(shared))) if finish else F.col(quoted(shared))
             if needed > 1 and statistic != "count":
-                framed[count] = F.count(column).over(frame)
-                value = F.when(F.col(count) >= needed, value)
+                framed[count] = F.count(quoted(column)).over(frame)
+                value = F.when(F.col(quoted(count)) >= needed, value)
             added[name.format(column=column, statistic=statistic, k=k)] = value
     return _with_filled(panel.withColumns(framed), added, fill_value).drop(*framed)
 
 
 def _with_filled(panel: DataFrame, added: dict[str, Column], fill_value: float | None) -> DataFrame:
     extended = panel.withColumns(added)
-    return extended if fill_value is None or not added else extended.fillna(fill_value, list(added))
+    return extended if fill_value is None or not added else extended.fillna(fill_value, list(map(quoted, added)))
+
+
+def with_delta_days(panel: DataFrame, spec: PanelSpec = WEATHER_PANEL) -> DataFrame:
+    """Add `delta_days`, the days since the entity's previous row."""
+    date = quoted(spec.date)
+    return panel.withColumn("delta_days", F.datediff(date, F.lag(date).over(entity_days(spec))))
 
 
-def with_delta_days(panel: DataFrame) -> DataFrame:
-    """Add `delta_days`, the days since the station's previous row."""
-    return panel.withColumn("delta_days", F.datediff("date", F.lag("date").over(station_days())))
+def with_lag_difference(panel: DataFrame, far: int = 7, near: int = 1, spec: PanelSpec = WEATHER_PANEL) -> DataFrame:
+    """Add `target_lag_<far>_minus_<near>`: the target `far` rows earlier less the target `near` rows earlier."""
+    earlier, later = (F.lag(quoted(spec.target), k).over(entity_days(spec)) for k in (far, near))
+    return panel.withColumn(f"target_lag_{far}_minus_{near}", earlier - later)
 
 
 def with_lag_or_current(

@@ -6,21 +6,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.models.stacking import (
-    BASE_PREDICTIONS,
-    BlendSearch,
-    IsotonicCalibrator,
-    LinearStacker,
-    TreeCalibrator,
-    TreeStacker,
-)
+from gaugecast.models.isotonic import IsotonicCalibrator
+from gaugecast.models.stacking import BASE_PREDICTIONS, BlendSearch, LinearStacker, TreeCalibrator, TreeStacker
 from gaugecast.operators import delivery, metrics
 from gaugecast.operators.panel import Stations, latest_per_day, lookup_stations
 from gaugecast.operators.splits import train_rows, with_date_holdout
 from gaugecast.plans.inputs import read_rain
 from gaugecast.schema import KEY, LABEL
 from gaugecast.session import concurrently
-from gaugecast.sources.storage import materialize, output_folder, write_table, write_tables
+from gaugecast.sources.storage import frees_scratch, materialize, output_folder, write_table, write_tables
 from gaugecast.sources.tables import read_table
 
 LOGGED_MODELS = {"a": "pred_a", "b": "pred_b", "ens": "pred_ens"}
@@ -48,6 +42,7 @@ def _fit_second_level(rows: DataFrame, max_trees: int | None) -> tuple[PipelineM
     return PipelineModel(fitted), LOGGED_MODELS | {learner.output: learner.output for learner in learners}
 
 
+@frees_scratch
 def evaluation_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_trees: int | None = None
 ) -> DataFrame:
@@ -68,6 +63,7 @@ def evaluation_report(
     )["rmse"]
 
 
+@frees_scratch
 def evaluation_holdout(
     spark: SparkSession, input_dir: str, held_out_share: float = 0.25, max_trees: int | None = None
 ) -> DataFrame:
@@ -114,6 +110,7 @@ def stack_linear(spark: SparkSession, input_dir: str) -> DataFrame:
     return model.transform(rows).select("forecast_id", *fitted, model.output)
 
 
+@frees_scratch
 def stack_trees(spark: SparkSession, input_dir: str, max_trees: int | None = None) -> DataFrame:
     """Combine the two base predictions with boosted trees fitted against the truth."""
     rows, stacker = _read_log(spark, input_dir), TreeStacker(max_trees=max_trees)
@@ -135,6 +132,7 @@ def blend_search(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def calibrate_isotonic(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correct the ensemble's bias with the best non-decreasing map from prediction to truth."""
     rows = _read_log(spark, input_dir)
@@ -142,6 +140,7 @@ def calibrate_isotonic(spark: SparkSession, input_dir: str) -> DataFrame:
     return model.transform(rows).select("forecast_id", model.prediction, model.output)
 
 
+@frees_scratch
 def calibrate_trees(spark: SparkSession, input_dir: str, max_trees: int | None = None) -> DataFrame:
     """Correct the ensemble's bias with an outlier-resistant tree map from prediction to truth."""
     rows = _read_log(spark, input_dir)

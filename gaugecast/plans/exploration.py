@@ -12,13 +12,14 @@ from gaugecast.operators.weights import TAIL_QUANTILES
 from gaugecast.plans.inputs import read_rain, read_split
 from gaugecast.schema import LABEL, MEASURES, RAIN, double_columns
 from gaugecast.session import concurrently, small_table
-from gaugecast.sources.storage import materialize, output_folder, write_table
+from gaugecast.sources.storage import frees_scratch, materialize, output_folder, write_table
 from gaugecast.sources.tables import delivered_columns, read_table
 
 REPORT_TABLES = ("observations", "future_observations")
 PREVIEW_ROWS = 5
 
 
+@frees_scratch
 def profile_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole exploration: profile every measure as delivered, and write the report tables.
 

@@ -14,7 +14,7 @@ from gaugecast.operators.neighbors import (
 from gaugecast.operators.panel import daily_mean
 from gaugecast.plans.inputs import read_rain
 from gaugecast.schema import RAIN
-from gaugecast.sources.storage import materialize
+from gaugecast.sources.storage import frees_scratch, materialize
 from gaugecast.sources.tables import read_table
 
 
@@ -23,16 +23,19 @@ def station_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     return correlate_stations(daily_mean(read_table(spark, input_dir, "observations"), RAIN))
 
 
+@frees_scratch
 def correlation_neighbors(spark: SparkSession, input_dir: str, count: int = 5, min_r: float = 0.3) -> DataFrame:
     """Learn the neighbour graph: each station's best-correlated other stations."""
     return best_neighbors(read_rain(spark, input_dir), count, min_r)
 
 
+@frees_scratch
 def approx_neighbors(spark: SparkSession, input_dir: str, count: int = 5, min_r: float = 0.3) -> DataFrame:
     """Find most of the best-correlated neighbours without comparing every two stations."""
     return likely_neighbors(read_rain(spark, input_dir), count, min_r)
 
 
+@frees_scratch
 def network_neighbors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn each station's close neighbours within its own regional network."""
     networks = read_table(spark, input_dir, "stations").select("location", "network").dropna()

@@ -7,7 +7,7 @@ from gaugecast.operators import splits, weights
 from gaugecast.operators.distributions import describe, value_counts
 from gaugecast.plans.inputs import read_labelled, read_panel, read_split
 from gaugecast.schema import KEY, LABEL, MEASURES
-from gaugecast.sources.storage import materialize, output_folder, write_tables
+from gaugecast.sources.storage import frees_scratch, materialize, output_folder, write_tables
 
 
 def training_split(
@@ -87,6 +87,7 @@ def shuffled_folds(spark: SparkSession, input_dir: str, folds: int = 5, seed: in
     return splits.with_shuffled_fold(read_labelled(spark, input_dir).select(KEY), folds, seed)
 
 
+@frees_scratch
 def climatology_fold_scores(
     spark: SparkSession, input_dir: str, folds: int = 3, years_per_fold: int = 1
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Column names and the declared schemas of the input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -39,6 +40,40 @@ LABEL = "y_true"
 WET_ABOVE_MM = 1.0
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it, since it may hold dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
+@dataclass(frozen=True)
+class PanelSpec:
+    """What a daily panel calls its columns. Operators that take one work on any panel, by default the weather.
+
+    The `entity` may be of any type that can be grouped by. The `target` and the `measures` are DOUBLE.
+    """
+
+    entity: str
+    date: str
+    target: str
+    measures: Sequence[str] = ()
+
+    def __post_init__(self):
+        names = [name.lower() for name in (*self.key, *self.values)]
+        if len(set(names)) < len(names):
+            raise ValueError(f"{self} names a column twice.")
+
+    @property
+    def key(self) -> list[str]:
+        return [self.entity, self.date]
+
+    @property
+    def values(self) -> list[str]:
+        return [self.target, *self.measures]
+
+
+WEATHER_PANEL = PanelSpec(*KEY, RAIN, WEATHER)
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 

@@ -140,7 +140,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Publish a small file from the driver."""
+    """Publish a small file without running a Spark job."""
     with publishing(spark, path) as draft:
         files, location = _resolve(spark, draft)
         stream = files.create(location)

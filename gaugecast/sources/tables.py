@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from gaugecast.functions.numeric import finite
-from gaugecast.schema import SCHEMAS, double_columns
+from gaugecast.schema import SCHEMAS, PanelSpec, double_columns
 from gaugecast.sources.csv_files import read_csv
 from gaugecast.sources.partitioned import Layout
 from gaugecast.sources.storage import exists, is_folder
@@ -58,6 +58,17 @@ def read_table(spark: SparkSession, input_dir: str, name: str, names: Mapping[st
     return read_csv(spark, path, SCHEMAS[name], names)
 
 
+def read_records(spark: SparkSession, input_dir: str, name: str, spec: PanelSpec) -> DataFrame:
+    """A table of the caller's own that has the columns of `spec`. From CSV, the entity and the date are text."""
+    path = table_path(spark, input_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    # Numbered names keep the rules for the weather tables' columns from applying.
+    names = {f"_{place}": column for place, column in enumerate([*spec.key, *spec.values])}
+    schema = StructType([StructField(own, StringType() if names[own] in spec.key else DoubleType()) for own in names])
+    return read_csv(spark, path, schema, names, required=schema.names).toDF(*names.values())
+
+
 def delivered_columns(spark: SparkSession, input_dir: str, name: str) -> list[tuple[str, str]]:
     """The names and types of the columns that a table's files really have."""
     path = table_path(spark, input_dir, name)

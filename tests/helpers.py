@@ -10,12 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugecast.schema import RAIN, SCHEMAS
 from gaugecast.session import small_table
 
 START = datetime.date(2024, 1, 1)
 
+_SHIPMENTS = StructType().add("l_suppkey", "long").add("l_shipdate", "date")
+TABLES = SCHEMAS | {"lineitem": _SHIPMENTS.add("l_quantity", "double").add("l_extendedprice", "double")}
+
 
 def day(offset: int) -> datetime.date:
     return START + datetime.timedelta(days=int(offset))
@@ -40,14 +44,14 @@ def write_input(folder: Path, name: str, rows, part: str | None = None) -> str:
     """Store dicts as an input table, or as one more file `part` of a table that is a folder."""
     path = folder / f"{name}.parquet" if part is None else folder / f"{name}.parquet" / f"{part}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name])), path)
     return str(folder)
 
 
 def run_sql(input_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in TABLES:
             path = Path(input_dir, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

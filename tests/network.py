@@ -119,4 +119,13 @@ def odd_tables() -> dict[str, list[dict]]:
             _spoiled(random, {"date": day(offset), **dict(zip(CLIMATE_SERIES, random.normal(size=4)))}, CLIMATE_SERIES)
             for offset in offsets[::2]
         ],
+        "lineitem": [
+            {
+                "l_suppkey": len(row["location"]) or None,
+                "l_shipdate": row["date"] if number % 50 else None,
+                "l_quantity": row.get(RAIN),
+                "l_extendedprice": row.get(PEAKS[0]),
+            }
+            for number, row in enumerate(rows)
+        ],
     }
