@@ -6,13 +6,16 @@ task, up to a fixed size; each task merges the rare words of its own texts in th
 
 import base64
 import heapq
-from collections.abc import Iterator
-from itertools import accumulate
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ SHARED_WORD_BYTES = 4 * 2**20
 REPLAY_BYTES = 2**17
 
 Ranks = dict[bytes, int]
+_NO_TOKEN = -1
 
 
 def read_ranks(path: str) -> Ranks:
@@ -41,66 +45,93 @@ def read_ranks(path: str) -> Ranks:
     return ranks
 
 
-def replay_merges(pieces: list[bytes], ranks: Ranks) -> tuple[list[int], list[int]]:
+def _class_ranges(name: str) -> str:
+    """The characters that tiktoken puts in a class, as ranges for a pattern. Its encoder skips all others."""
+    bytes_only = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(name, pat_str=f"{name}+", mergeable_ranks=bytes_only, special_tokens={})
+    every = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    codes = np.frombuffer(bytes(sieve.encode_ordinary(every)).decode().encode("utf-32-le"), "<u4")
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1))
+
+
+@cache
+def split_pattern() -> re.Pattern:
+    """SPLIT_PATTERN with its classes spelled out as tiktoken knows them.
+
+    What counts as a letter or a number depends on the Unicode version, and every library has its own.
+    """
+    letters, numbers, spaces = map(_class_ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+        f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    )
+
+
+def replay_merges(pieces: Iterable[bytes], ranks: Ranks) -> tuple[array, array]:
     """The ids of all pieces end to end, and the byte at which each token starts.
 
     An inverted index lists, under the rank of the token that a pair of neighbours spells, the
     positions of that pair in all pieces. Ranks are applied lowest first and left to right, and a
     merge enters only the two pairs that it creates. A piece that is a token itself stays whole.
+    All tables are typed arrays, which take about 30 bytes for each byte of the pieces.
     """
-    data = b"".join(pieces)
-    end, previous = list(range(1, len(data) + 1)), list(range(-1, len(data)))
-    is_boundary, pair_rank = [False] * len(data) + [True], [None] * len(data)
-    index: dict[int, list[int]] = {}
+    joined, bounds = bytearray(), array("i", [0])
+    for piece in pieces:
+        joined += piece
+        bounds.append(len(joined))
+    data = bytes(joined)
+    end, previous = array("i", range(1, len(data) + 1)), array("i", range(-1, len(data)))
+    is_boundary, pair_rank = bytearray(len(data)) + b"\1", array("i", [_NO_TOKEN]) * len(data)
+    index: dict[int, array] = {}
     waiting: list[int] = []
 
     def enter_pair(left: int) -> None:
         right = end[left]
-        rank = pair_rank[left] = None if is_boundary[right] else ranks.get(data[left : end[right]])
+        rank = pair_rank[left] = _NO_TOKEN if is_boundary[right] else ranks.get(data[left : end[right]], _NO_TOKEN)
         if rank in index:
             index[rank].append(left)
-        elif rank is not None:
-            index[rank] = [left]
+        elif rank != _NO_TOKEN:
+            index[rank] = array("i", [left])
             heapq.heappush(waiting, rank)
 
-    for start, piece in zip(accumulate(map(len, pieces), initial=0), pieces):
+    for start, stop in pairwise(bounds):
         is_boundary[start] = True
-        if piece in ranks:
-            end[start] = start + len(piece)
+        if data[start:stop] in ranks:
+            end[start] = stop
         else:
-            for position in range(start, start + len(piece) - 1):
+            for position in range(start, stop - 1):
                 enter_pair(position)
 
     while waiting:
         rank = waiting[0]
         positions = index[rank]
-        positions.sort(reverse=True)
+        if len(positions) > 1:
+            np.frombuffer(positions, np.intc)[::-1].sort(kind="stable")
         # A merge can create a pair of a lower rank, which then has to go first.
         while positions and waiting[0] == rank:
             left = positions.pop()
             if pair_rank[left] == rank:
                 right = end[left]
-                end[left], previous[end[right]], pair_rank[right] = end[right], left, None
+                end[left], previous[end[right]], pair_rank[right] = end[right], left, _NO_TOKEN
                 enter_pair(left)
                 if not is_boundary[left]:
                     enter_pair(previous[left])
         if waiting[0] == rank:
             del index[heapq.heappop(waiting)]
 
-    starts, position = [], 0
+    starts, position = array("i"), 0
     while position < len(data):
         starts.append(position)
         position = end[position]
-    return [ranks[data[start : end[start]]] for start in starts], starts
+    return array("i", (ranks[data[start : end[start]]] for start in starts)), starts
 
 
-def _word_encoder(ranks: Ranks) -> ArrayFunction:
+def word_encoder(ranks: Ranks, pattern: re.Pattern) -> ArrayFunction:
     """A function from words to the binaries of their ids."""
-    matches = regex.compile(SPLIT_PATTERN).findall
 
     def encode(words: pa.Array) -> pa.Array:
         spelled = (word.decode(errors="surrogateescape") for word in words.to_numpy(False))
-        pieces = [piece.encode(errors="surrogateescape") for word in spelled for piece in matches(word)]
+        pieces = (piece[0].encode(errors="surrogateescape") for word in spelled for piece in pattern.finditer(word))
         ids, starts = replay_merges(pieces, ranks)
         return unflatten(np.array(ids, TOKEN), np.searchsorted(starts, flatten(words)[1]))
 
@@ -156,17 +187,18 @@ def encode_texts(
     There are no special tokens, and null or empty text has no ids. Only `text` is read, and the
     documents are not shuffled. `round_trip` also adds what `decode_ids` would, in the same task and
     so with half the workers. `shared_word_bytes` bounds the words that are merged once for all
-    tasks; it changes the speed and never the ids.
+    tasks; it changes the speed and never the ids. Repeated rows stay and get equal ids. Texts may
+    be of any length, and only a single unbroken word needs the memory that `replay_merges` states.
     """
     context = docs.sparkSession.sparkContext
-    shipped_ranks, decode = context.broadcast(ranks), _ship_decoder(context, ranks)
-    merged = by_block(F.col("word"), "binary", lambda: _word_encoder(shipped_ranks.value))
+    rules, decode = context.broadcast((ranks, split_pattern())), _ship_decoder(context, ranks)
+    merged = by_block(F.col("word"), "binary", lambda: word_encoder(*rules.value))
     table = spread(frequent_words(docs, shared_word_bytes), "word").withColumn("ids", merged).toArrow()
     shipped_words = context.broadcast([column.cast(pa.binary()).combine_chunks() for column in table.columns])
     added = StructType.fromDDL("token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>")
 
     def prepare() -> ArrayFunction:
-        memo = WordMemo(_word_encoder(shipped_ranks.value), *shipped_words.value, max_bytes=4 * 2**20)
+        memo = WordMemo(word_encoder(*rules.value), *shipped_words.value, max_bytes=4 * 2**20)
 
         def encode(texts: pa.Array) -> pa.Array:
             ids, offsets = encode_by_words(texts, memo)
