@@ -102,7 +102,8 @@ class QualityModel:
     def transform(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """`docs` with the probability that each whole text is good in `output`, replacing such a column.
 
-        Only `text` is read and nothing is shuffled. Null or empty text scores 0.
+        Only `text` is read and nothing is shuffled. Null or empty text scores 0, and repeated rows
+        stay and score alike.
         """
         return docs.withColumn(output, by_block(F.col("text"), "double", self.scorer))
 

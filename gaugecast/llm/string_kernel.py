@@ -1,121 +1,132 @@
-"""The gap-weighted subsequence kernel on words (Lodhi et al., 2002), and its Nyström approximation.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002), and its Nyström approximation.
 
-Two words are alike if they share subsequences. An occurrence counts DECAY times less for each
-letter that it skips, so an inserted or dropped letter weakens a match without ending it. The ends
-of a word count as letters, and the kernel is normalised so that equal words give 1.
+Two strings are alike if they share subsequences. An occurrence counts `decay` times less for each
+letter that it skips, so inserted letters weaken a match without ending it. The ends of a string count
+as letters, and the kernel is normalised so that equal strings give 1. A string is a binary of LETTERs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
-from gaugecast.llm.blocks import offsets_of, places_within
+from gaugecast.llm.blocks import flatten, offsets_of, places_within
 
-LENGTHS = (3, 5)
-MAX_SKIPPED = 1
-DECAY = 0.6
+LETTER = np.dtype(np.uint16)
 SLOT_BITS = 20
-CHUNK_SIZE = 1024
+
+# So many occurrences are worked on at a time, which keeps them in the processor's cache.
+CHUNK_SIZE = 2**16
 
 _MIX = np.uint32(0x9E3779B1)
 
 
-def chunks(items: Sequence) -> Iterator[Sequence]:
-    """`items` in pieces whose working arrays fit in the processor's cache; one empty piece if there are none."""
-    return (items[start : start + CHUNK_SIZE] for start in range(0, max(len(items), 1), CHUNK_SIZE))
+@cache
+def _occurrences(length: int, decay: float, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all subsequences of one `length` that count in a string of `size` letters, and their weights."""
+    unbroken = (range(start, start + length) for start in range(size - length + 1))
+    places = np.array(list(combinations(range(size), length) if decay else unbroken), np.intp).reshape(-1, length)
+    return places.T, (decay ** (places[:, -1] - places[:, 0] + 1.0 - length)).astype(np.float32)
 
 
 @dataclass(frozen=True)
-class Subsequences:
-    """Words as sparse unit vectors over hashed subsequences; the kernel is their dot product."""
-
-    offsets: np.ndarray
-    slots: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, words: Sequence[str]) -> "Subsequences":
-        """The vectors of `words`."""
-        sizes, slots, values = map(np.concatenate, zip(*map(_count_subsequences, chunks(words))))
-        return cls(offsets_of(sizes), slots, values)
-
-    def __len__(self) -> int:
-        return len(self.offsets) - 1
-
-    def take(self, words: np.ndarray) -> "Subsequences":
-        """The vectors at the given places."""
-        sizes = self.offsets[words + 1] - self.offsets[words]
-        entries = np.repeat(self.offsets[words], sizes) + places_within(sizes)
-        return Subsequences(offsets_of(sizes), self.slots[entries], self.values[entries])
-
-    def spread(self, per_word: np.ndarray) -> np.ndarray:
-        """A value of each word, repeated for each of its entries."""
-        return np.repeat(per_word, np.diff(self.offsets))
-
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """Each word's dot product with a dense vector over all slots."""
-        return np.add.reduceat(weights[self.slots] * self.values, self.offsets[:-1])
-
-    def kernel(self, others: "Subsequences") -> np.ndarray:
-        """The kernel between each of these words and each of `others`."""
-        by_slot = np.argsort(others.slots)
-        slots, values, owners = others.slots[by_slot], others.values[by_slot], others.spread(np.arange(len(others)))
-        owners, matrix = owners[by_slot], np.zeros((len(self), len(others)), np.float32)
-        starts, ends = np.searchsorted(slots, self.slots), np.searchsorted(slots, self.slots, "right")
-        cells = self.spread(np.arange(len(self)) * len(others))
-        for own in chunks(np.flatnonzero(ends > starts)):
-            n_matches = ends[own] - starts[own]
-            matches = np.repeat(starts[own], n_matches) + places_within(n_matches)
-            products = np.repeat(self.values[own], n_matches) * values[matches]
-            np.add.at(matrix.ravel(), np.repeat(cells[own], n_matches) + owners[matches], products)
-        return matrix
-
-
-def _count_subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of entries of each word, which is at least one, and all entries' slots and values."""
-    marked = [f" {word} ".ljust(min(LENGTHS)) for word in words]
-    letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
-    lengths = np.array([len(word) for word in marked], np.int64)
-    owner = np.repeat(np.arange(len(words)), lengths)
-    room = lengths[owner] - places_within(lengths)
-
-    occurrences = []
-    for length in LENGTHS:
-        for skipped in range(MAX_SKIPPED + 1):
-            last = length + skipped - 1
-            starts = np.flatnonzero(room > last)
-            window, word_and_gap = [letters[starts + place] for place in range(last + 1)], owner[starts] << 32 | skipped
-            for inner in combinations(range(1, last), length - 2):
-                hashed = np.uint32(length)
-                for place in (0, *inner, last):
-                    hashed = ((hashed ^ hashed >> 15) + window[place]) * _MIX
-                occurrences.append(word_and_gap | hashed >> (32 - SLOT_BITS) << 2)
-    occurrences = np.sort(np.concatenate(occurrences))
-
-    firsts = np.flatnonzero(np.diff(occurrences >> 2, prepend=-1))
-    values = np.add.reduceat((DECAY ** np.arange(4, dtype=np.float32))[occurrences & 3], firsts)
-    entries = occurrences[firsts]
-    sizes = np.bincount(entries >> 32, minlength=len(words))
-    norms = np.sqrt(np.add.reduceat(values**2, offsets_of(sizes)[:-1]))
-    return sizes, entries.astype(np.int32) >> 2, values / np.repeat(norms, sizes)
+class SubsequenceKernel:
+    """The dot product of unit vectors over the hashed subsequences of some `lengths`, with gaps of any size."""
+
+    lengths: tuple[int, ...]
+    decay: float
+
+    def subsequences(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Chunks of equally long strings: their numbers, a row of slots for each, and the weight of each column."""
+        letters, offsets = flatten(strings, LETTER)
+        sizes = np.diff(offsets)
+        for n_letters in np.flatnonzero(np.bincount(sizes)):
+            size, numbers = max(n_letters + 2, min(self.lengths)), np.flatnonzero(sizes == n_letters)
+            places, weights = zip(*(_occurrences(length, self.decay, size) for length in self.lengths))
+            weights = np.concatenate(weights)
+            for own in np.array_split(numbers, min(len(numbers) * len(weights) // CHUNK_SIZE + 1, len(numbers))):
+                marked = np.full((size, len(own)), ord(" "), np.uint32)
+                marked[1 : n_letters + 1] = letters[offsets[own] + np.arange(n_letters)[:, None]]
+                yield own, np.concatenate([_slots(marked, at) for at in places]).T, weights
+
+    def vectors(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """`subsequences` with each string's weights scaled to a unit vector."""
+        for own, slots, weights in self.subsequences(strings):
+            yield own, slots, weights / _norms(slots, weights)[:, None]
+
+    def dot(self, strings: pa.Array, direction: np.ndarray, floor: float = -np.inf) -> np.ndarray:
+        """Each string's dot product with a dense vector over all slots, raised to `floor`.
+
+        Repeated subsequences only lengthen a vector, so its length, which takes most of the time, is
+        not needed for a string that would stay at the floor even without them.
+        """
+        products = np.full(len(strings), floor)
+        for own, slots, weights in self.subsequences(strings):
+            sums = weights.astype(np.float64) @ direction.take(slots.T)
+            if (may_exceed := np.maximum(sums, 0) > floor * np.linalg.norm(weights)).any():
+                products[own[may_exceed]] = sums[may_exceed] / _norms(slots[may_exceed], weights)
+        return np.maximum(products, floor).astype(np.float32)
+
+
+def _slots(marked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For strings in columns, the hash of the letters at each column of `places`."""
+    mixed, hashed = marked + np.uint32(len(places) << 16), 0
+    for at in places:
+        mixed = mixed * _MIX
+        mixed = (mixed ^ mixed >> 15) * _MIX
+        hashed += mixed[at]
+    return hashed >> (32 - SLOT_BITS)
+
+
+def _norms(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The length of each row's vector, in which the weights of equal slots add up."""
+    distinct, kinds = np.unique(weights, return_inverse=True)
+    ordered = np.sort(np.ascontiguousarray(slots << 8 | kinds.astype(np.uint32)), axis=1).ravel()
+    values, is_first = distinct.take(ordered & 255), np.ones(ordered.size, bool)
+    is_first[1:] = ordered[1:] ^ ordered[:-1] > 255
+    is_first[:: len(weights)] = True
+    firsts = np.flatnonzero(is_first)
+    rows = np.searchsorted(firsts, np.arange(0, ordered.size, len(weights)))
+    return np.sqrt(np.add.reduceat(np.add.reduceat(values, firsts) ** 2, rows))
 
 
 class Landmarks:
-    """The Nyström map: a word's coordinates in the span of the landmark words."""
-
-    def __init__(self, words: Subsequences) -> None:
-        self._words = words
-        scales, axes = np.linalg.eigh(words.kernel(words).astype(np.float64))
+    """The Nyström map: a string's coordinates in the span of the landmark strings."""
+
+    def __init__(self, kernel: SubsequenceKernel, strings: pa.Array) -> None:
+        self._kernel, self._count = kernel, len(strings)
+        vectors = kernel.vectors(strings)
+        chunks = [(slots * np.int64(len(strings)) + own[:, None], values) for own, slots, values in vectors]
+        keys, values = (np.concatenate(parts, axis=None) for parts in zip(*chunks))
+        keys, entries = np.unique(keys, return_inverse=True)
+        (self._slots, self._owners), self._values = np.divmod(keys, len(strings)), np.bincount(entries, values)
+        self._firsts = offsets_of(np.bincount(self._slots, minlength=2**SLOT_BITS)).astype(np.int32)
+        scales, axes = np.linalg.eigh(self.similarities(strings).astype(np.float64))
         kept = scales > 1e-4
         self._whitening = (axes[:, kept] / np.sqrt(scales[kept])).astype(np.float32)
 
-    def embed(self, words: Subsequences) -> np.ndarray:
+    def similarities(self, strings: pa.Array) -> np.ndarray:
+        """The kernel between each of `strings` and each landmark."""
+        matrix = np.zeros((len(strings), self._count), np.float32)
+        for own, slots, values in self._kernel.vectors(strings):
+            firsts = self._firsts.take(slots).ravel()
+            n_matches = self._firsts.take(slots + 1).ravel() - firsts
+            shared = np.flatnonzero(n_matches)
+            entries = np.repeat(shared, n_matches[shared])
+            matches = firsts[entries] + places_within(n_matches[shared])
+            cells = entries // slots.shape[1] * self._count + self._owners[matches]
+            products = values.take(entries) * self._values[matches]
+            matrix[own] = np.bincount(cells, products, len(own) * self._count).reshape(len(own), self._count)
+        return matrix
+
+    def embed(self, strings: pa.Array) -> np.ndarray:
         """Coordinates whose dot products approximate the kernel, exactly so for the landmarks."""
-        return words.kernel(self._words) @ self._whitening
+        return self.similarities(strings) @ self._whitening
 
     def fold(self, direction: np.ndarray) -> np.ndarray:
-        """Slot weights with `words.dot(weights) == embed(words) @ direction`, so scoring needs no landmarks."""
-        weighted = self._words.spread(self._whitening @ direction) * self._words.values
-        return np.bincount(self._words.slots, weighted, 2**SLOT_BITS).astype(np.float32)
+        """Slot weights whose `dot` with a string is `embed` times `direction`, so scoring needs no landmarks."""
+        weighted = (self._whitening @ direction)[self._owners] * self._values
+        return np.bincount(self._slots, weighted, 2**SLOT_BITS).astype(np.float32)

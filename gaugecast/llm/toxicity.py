@@ -2,99 +2,92 @@
 
 A sentence is as toxic as its worst word. The machine is trained on labelled sentences as a
 multiple-instance problem (Andrews et al., 2002): rounds alternate between finding each sentence's
-worst word and separating those words. A document's evidence is then calibrated into a probability.
+worst word and separating those words from the worst ones of clean sentences. Both kinds are also
+shown with characters slipped in. A document's evidence is then calibrated into a probability.
 """
 
+import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.llm.blocks import (
-    ArrayFunction,
-    WordMemo,
-    by_block,
-    flatten,
-    offsets_of,
-    places_within,
-    run_bounds,
-    unflatten,
-)
+from gaugecast.llm.blocks import ArrayFunction, WordMemo, by_block, flatten, offsets_of, unflatten
 from gaugecast.llm.learning import Calibration, Sample, labelled_sample
-from gaugecast.llm.string_kernel import SLOT_BITS, Landmarks, Subsequences, chunks
+from gaugecast.llm.spelling import STRETCH_LENGTH, disguised, plain_form, stretches, windows_of, words_of
+from gaugecast.llm.string_kernel import SLOT_BITS, Landmarks, SubsequenceKernel
+
+KERNEL = SubsequenceKernel(lengths=(4,), decay=0.7)
+
+# Before there is a machine, words are judged by their unbroken substrings.
+_SUBSTRINGS = SubsequenceKernel(lengths=(4, 5, 6), decay=0.0)
 
-MAX_WORD_BYTES = 48
-TOXIC_SENTENCES_PER_TEXT = 6
 # Topic, length or language can make a spelling up to so many times as frequent in toxic texts.
 INNOCENT_LEAN = 5
 # A single word, whose counts are much smaller, must lean at least this far to be taken as toxic.
 TOXIC_LEAN = 2
 TELLING_SHARE = 0.1
 MIN_LIKELIHOOD_RATIO = 1000
+HARMLESS_MARGIN = -0.8
 SUSPECT_MARGIN = -0.5
 LABELLING_MARGIN = -0.2
-ROUNDS = 4
 RELABELLING_ROUNDS = 3
-NEW_CLEAN_WORDS_PER_ROUND = 500
-DISGUISES_PER_WORD = 4
-DISGUISE_WEIGHT = 0.1
-COST = 3.0
 CALIBRATION_FOLDS = 3
 
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_IS_LETTER = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+_SENTENCE_END = re.compile(r"\n|(?<=\w\w[.!?])\s")
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words of flattened texts, and the byte at which each starts.
+@dataclass(frozen=True)
+class Effort:
+    """How much work training does. No toxic sentence of the sample is left out, whatever these are.
 
-    A word is a run of letters and digits, cut if it is very long. Runs that only punctuation parts,
-    as in "mo-ron", and single letters in a row, as in "m o r o n", also count as one word together.
+    Each of the `rounds` fits the machine on `n_landmarks` landmarks, after taking in the
+    `new_clean_words` that it got most wrong, and `n_disguises` disguised words of each label.
     """
-    is_letter = _IS_LETTER.take(data)
-    starts, ends = run_bounds(is_letter, offsets)
-    n_pieces = (ends - starts - 1) // MAX_WORD_BYTES + 1
-    starts = np.repeat(starts, n_pieces) + MAX_WORD_BYTES * places_within(n_pieces)
-    lengths = np.minimum(np.repeat(ends, n_pieces) - starts, MAX_WORD_BYTES)
-    letters, bounds = _LOWER.take(data[is_letter]), offsets_of(lengths)
 
-    spaces_before = np.cumsum(data <= ord(" "), dtype=np.int32)[starts]
-    is_apart = np.ones(len(starts) + 1, bool)
-    is_apart[1:-1] = (spaces_before[1:] > spaces_before[:-1]) & (lengths[1:] + lengths[:-1] > 2)
-    is_apart[np.searchsorted(starts, offsets)] = True
-    groups = np.flatnonzero(is_apart)
-    joined = np.flatnonzero((np.diff(groups) > 1) & (np.diff(bounds[groups]) <= MAX_WORD_BYTES))
-    words = pa.concat_arrays([unflatten(letters, bounds), unflatten(letters, bounds[groups]).take(joined)])
-    return words, np.concatenate([starts, starts[groups[joined]]])
+    n_landmarks: int = 384
+    rounds: int = 4
+    new_clean_words: int = 700
+    n_disguises: int = 800
+
 
+class Machine(NamedTuple):
+    """A support vector machine, folded into weights on subsequence slots."""
+
+    weights: np.ndarray
+    bias: float
 
-def _spelled(words: pa.Array) -> list[str]:
-    return [word.decode(errors="ignore").lower() for word in words.to_numpy(False)]
+    def margins(self, words: pa.Array) -> np.ndarray:
+        """The verdict on each word: that on its worst window, but at least HARMLESS_MARGIN."""
+        windows, bounds = windows_of(words)
+        products = KERNEL.dot(windows, self.weights, floor=HARMLESS_MARGIN - self.bias)
+        return np.maximum.reduceat(products, bounds[:-1]) + np.float32(self.bias)
 
 
-def _best_of_each(groups: np.ndarray, scores: np.ndarray, count: int = 1) -> np.ndarray:
-    """The places of the `count` highest scores of each group."""
+def _best_of_each(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The place of the highest score of each group."""
     order = np.lexsort((-scores, groups))
-    return order[places_within(np.bincount(groups)) < count]
+    return order[np.diff(groups[order], prepend=-1) > 0]
 
 
-def _evidence(texts: np.ndarray, margins: np.ndarray, n_texts: int) -> np.ndarray:
+def _evidence(texts: np.ndarray, margins: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """For each text, from its words' margins: the worst word, how many words are toxic, and how many there are.
 
-    A word counts at most twice, so repeating a doubtful one does not make a text toxic.
+    The worst word comes as it is, and once more capped, which makes a disguised insult as bad as a plain one.
+    A word counts by the logarithm of its repeats, so a doubtful one gains little by being repeated.
     """
     suspect = np.flatnonzero(margins > SUSPECT_MARGIN)
     distinct, repeats = np.unique(np.column_stack([texts[suspect], margins[suspect]]), axis=0, return_counts=True)
-    text, excess, worst = distinct[:, 0].astype(int), np.minimum(distinct[:, 1], 1) - SUSPECT_MARGIN, np.zeros(n_texts)
+    text, excess, worst = distinct[:, 0].astype(int), distinct[:, 1] - SUSPECT_MARGIN, 0.0 * n_words
     np.maximum.at(worst, text, excess)
-    n_toxic = np.bincount(text, np.minimum(repeats, 2) * np.minimum(excess, 1) ** 2, n_texts)
-    return np.column_stack([worst, np.log1p(n_toxic), np.log1p(np.bincount(texts, minlength=n_texts) / 500)])
+    n_toxic = np.bincount(text, (1 + np.log(repeats)) * np.minimum(excess, 1) ** 2, len(n_words))
+    return np.column_stack([worst, np.minimum(worst, 1), np.log1p(n_toxic), np.log1p(n_words / 500)])
 
 
-def _fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """The direction and bias that minimise the squared hinge loss, by Newton's method in the primal."""
     design = np.column_stack([points, np.ones(len(points), np.float32)])
     penalty = np.append(np.ones(points.shape[1]), 1e-3)
@@ -115,26 +108,21 @@ def _fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[
         weights = improved
 
 
-def _disguises(words: list[str], random: np.random.Generator) -> list[str]:
-    """Each word DISGUISES_PER_WORD times, with a letter or digit slipped in."""
-    repeated = [word for word in words for _ in range(DISGUISES_PER_WORD)]
-    fillers = random.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), len(repeated))
-    places = [random.integers(1, max(len(word), 2)) for word in repeated]
-    return [word[:place] + filler + word[place:] for word, place, filler in zip(repeated, places, fillers)]
+def _first_windows(words: pa.Array) -> pa.Array:
+    windows, bounds = windows_of(words)
+    return windows.take(bounds[:-1])
 
 
 class _Sentences:
     """A sample as word occurrences, each with its place in the vocabulary, its sentence and its text."""
 
     def __init__(self, sample: Sample) -> None:
-        data, offsets = flatten(sample.texts)
-        words, starts = _words(data, offsets)
+        by_text = [_SENTENCE_END.split(plain_form(text)) for text in sample.texts.to_pylist()]
+        words, self.sentence = words_of([sentence for own in by_text for sentence in own])
         coded = words.dictionary_encode()
-        stops = np.flatnonzero((data[1:] == ord("\n")) | (data[1:] == ord(" ")) & _ENDS_SENTENCE[data[:-1]]) + 1
-        self.labels, self.vocabulary = sample.labels, _spelled(coded.dictionary)
-        self.vectors, self.word = Subsequences.of(self.vocabulary), coded.indices.to_numpy()
-        self.sentence = np.searchsorted(np.union1d(stops, offsets), starts, "right")
-        self.text = np.searchsorted(offsets, starts, "right") - 1
+        self.labels, self.vocabulary, self.word = sample.labels, coded.dictionary, coded.indices.to_numpy()
+        self.text = np.searchsorted(offsets_of(list(map(len, by_text))), self.sentence, "right") - 1
+        self.substrings = [(own, slots) for own, slots, _ in _SUBSTRINGS.vectors(_first_windows(self.vocabulary))]
 
     def _n_texts(self, occurrences: np.ndarray) -> np.ndarray:
         """For each word, in how many texts it is among `occurrences`."""
@@ -143,126 +131,145 @@ class _Sentences:
         return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size).astype(np.float32)
 
     def _telling_shares(self, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-        """For each word, the share of its subsequences that lean to toxic texts more than any would by chance."""
+        """For each word, the share of its substrings that lean to toxic texts more than any would by chance."""
         toxic, total = np.zeros((2, 2**SLOT_BITS), np.float32)
-        np.add.at(toxic, self.vectors.slots, self.vectors.spread(in_toxic))
-        np.add.at(total, self.vectors.slots, self.vectors.spread(in_toxic + in_clean))
+        for own, slots in self.substrings:
+            np.add.at(toxic, slots.ravel(), in_toxic[own].repeat(slots.shape[1]))
+            np.add.at(total, slots.ravel(), (in_toxic[own] + in_clean[own]).repeat(slots.shape[1]))
         share = float(in_toxic.sum() / (in_toxic.sum() + in_clean.sum()))
         rate = np.clip(toxic / np.maximum(total, 1), share, 1 - 1e-6)
         surprise = total * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
         surprise *= rate / (1 - rate) > INNOCENT_LEAN * share / (1 - share)
-        # Words share their subsequences, so there are fewer independent chances than words.
+        # Words share their substrings, so there are fewer independent chances than words.
         by_chance = np.log(max(len(self.vocabulary) ** 0.75, MIN_LIKELIHOOD_RATIO))
-        is_telling = surprise > min(by_chance, surprise.max() / 2)
-        n_telling = np.add.reduceat(is_telling[self.vectors.slots], self.vectors.offsets[:-1], dtype=np.int32)
-        return n_telling / np.diff(self.vectors.offsets)
-
-    def _worst_words(self, scores: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """The occurrence with the highest word score, if it stands out, of each sentence of `texts`."""
-        found = np.flatnonzero((scores > LABELLING_MARGIN)[self.word] & texts[self.text])
+        is_telling, shares = surprise > min(by_chance, surprise.max() / 2), np.zeros(len(self.vocabulary))
+        for own, slots in self.substrings:
+            shares[own] = is_telling[slots].mean(axis=1)
+        return shares
+
+    def _worst_words(self, scores: np.ndarray) -> np.ndarray:
+        """The occurrence with the highest word score, if it stands out, of each sentence of the toxic texts."""
+        found = np.flatnonzero((scores > LABELLING_MARGIN)[self.word] & self.labels[self.text])
         return found[_best_of_each(self.sentence[found], scores[self.word[found]])]
 
-    def train(self, texts: np.ndarray, n_landmarks: int) -> tuple[np.ndarray, float]:
-        """The slot weights and bias of a machine trained on the chosen texts.
+    def train(self, effort: Effort) -> tuple[Machine, np.ndarray, np.ndarray] | None:
+        """A machine, the worst occurrence of each toxic sentence, and the clean words that were hard to tell apart.
 
-        All sentences of a clean text are labelled clean. Of a toxic text only the worst few are
-        toxic, and none if nothing in it stands out, so a wrong label teaches nothing. Before there
-        is a machine, a word stands out if TELLING_SHARE of its subsequences are telling; an innocent
-        word may well share one or two with an insult.
+        All sentences of a clean text are labelled clean. Of a toxic text those are toxic in which a
+        word stands out, so a wrong label teaches nothing; if none does, there is no machine. At first
+        a word stands out if TELLING_SHARE of its substrings are telling; an innocent word may well
+        share one or two with an insult.
         """
-        weights, bias = np.zeros(2**SLOT_BITS, np.float32), -1.0
-        toxic_texts, clean_texts = texts & self.labels, texts & ~self.labels
-        in_toxic, in_clean = self._n_texts(toxic_texts[self.text]), self._n_texts(clean_texts[self.text])
+        in_toxic, in_clean = self._n_texts(self.labels[self.text]), self._n_texts(~self.labels[self.text])
         if not in_toxic.any() or not in_clean.any():
-            return weights, bias
+            return None
         leans_toxic = in_toxic / in_toxic.sum() > TOXIC_LEAN * in_clean / in_clean.sum()
         margins = (LABELLING_MARGIN + 1) * self._telling_shares(in_toxic, in_clean) / TELLING_SHARE - 1
-        random, clean = np.random.default_rng(0), np.empty(0, int)
-        for number in range(ROUNDS):
+        machine, clean = None, np.empty(0, int)
+        for number in range(effort.rounds):
+            margins = machine.margins(self.vocabulary) if machine else margins
             if number < RELABELLING_ROUNDS:
-                worst = self._worst_words(np.where(leans_toxic, margins, -1), toxic_texts)
-                worst = worst[_best_of_each(self.text[worst], margins[self.word[worst]], TOXIC_SENTENCES_PER_TEXT)]
-                support = self._n_texts(worst)
-                toxic = np.argsort(-support, kind="stable")[: min(np.count_nonzero(support), 2 * n_landmarks)]
-            if not len(toxic):
-                break
-            loss = in_clean * np.maximum(margins + 1, 0) ** 2
+                worst = self._worst_words(np.where(leans_toxic, margins, -1))
+            loss = in_clean * np.maximum(margins - HARMLESS_MARGIN, 0.01) ** 2
             unseen = np.setdiff1d(np.flatnonzero(in_clean), clean, assume_unique=True)
-            clean = np.append(clean, unseen[np.argsort(-loss[unseen], kind="stable")[:NEW_CLEAN_WORDS_PER_ROUND]])
+            clean = np.append(clean, unseen[np.argsort(-loss[unseen], kind="stable")[: effort.new_clean_words]])
             clean = clean[np.argsort(-loss[clean], kind="stable")]
-
-            landmarks = Landmarks(self.vectors.take(np.append(toxic[: n_landmarks // 2], clean)[:n_landmarks]))
-            disguised = Subsequences.of(_disguises([self.vocabulary[word] for word in toxic], random))
-            known = landmarks.embed(self.vectors.take(np.append(clean, toxic)))
-            # The origin stands for the many clean words that resemble no landmark.
-            points = np.vstack([np.zeros_like(known[:1]), known, landmarks.embed(disguised)])
-            disguise_counts = DISGUISE_WEIGHT * support[toxic].repeat(DISGUISES_PER_WORD)
-            counts = np.concatenate([[clean_texts.sum()], in_clean[clean], support[toxic], disguise_counts])
-            direction, bias = _fit_svm(points, np.where(np.arange(len(counts)) > len(clean), 1, -1), COST * counts)
-            weights = landmarks.fold(direction)
-            margins = self.vectors.dot(weights) + bias
-        return weights, bias
-
-    def evidence(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        """The measures of every text under a machine."""
-        return _evidence(self.text, (self.vectors.dot(weights) + bias)[self.word], len(self.labels))
+            machine = self.fit(np.ones_like(self.labels), worst, clean, effort)
+        return (machine, worst, clean) if len(worst) else None
+
+    def fit(self, texts: np.ndarray, worst: np.ndarray, clean: np.ndarray, effort: Effort) -> Machine:
+        """A machine that separates the `worst` occurrences from the `clean` words, as far as `texts` hold them."""
+        support, in_clean = self._n_texts(worst[texts[self.text[worst]]]), self._n_texts((texts & ~self.labels)[self.text])
+        if not support.any() or not in_clean.any():
+            return Machine(np.zeros(2**SLOT_BITS, np.float32), -1.0)
+        toxic, clean = np.argsort(-support, kind="stable")[: np.count_nonzero(support)], clean[in_clean[clean] > 0]
+        # Clean words are disguised too, or else odd letters alone would make a word toxic.
+        random = np.random.default_rng(0)
+        drawn = [random.choice(len(own), effort.n_disguises, p=own / own.sum()) for own in (support, in_clean)]
+        hidden = [disguised(self.vocabulary.take(words), random) for words in drawn]
+        examples = [_first_windows(words) for words in (self.vocabulary.take(toxic), *hidden, self.vocabulary.take(clean))]
+
+        chosen = [words[: effort.n_landmarks // part] for words, part in zip(examples, (4, 8, 16, 1))]
+        landmarks = Landmarks(KERNEL, pa.concat_arrays(chosen)[: effort.n_landmarks])
+        # The origin, as a last point, stands for the many clean words that resemble no landmark.
+        points = np.pad(landmarks.embed(pa.concat_arrays(examples)), ((0, 1), (0, 0)))
+        per_disguise = np.full(2 * effort.n_disguises, support.sum() / effort.n_disguises)
+        costs = np.concatenate([support[toxic], per_disguise, in_clean[clean], [np.sum(texts & ~self.labels)]])
+        signs = np.where(np.arange(len(costs)) < len(toxic) + effort.n_disguises, 1, -1)
+        direction, bias = fit_svm(points, signs, costs)
+        return Machine(landmarks.fold(direction), bias)
+
+    def evidence(self, texts: np.ndarray, machine: Machine) -> np.ndarray:
+        """The measures of the chosen texts under a machine."""
+        words, word = np.unique(self.word[texts[self.text]], return_inverse=True)
+        text, margins = self.text[texts[self.text]], machine.margins(self.vocabulary.take(words))[word]
+        return _evidence(text, margins, np.bincount(text, minlength=len(texts)))[texts]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine as weights on subsequence slots, and the calibration of a document's evidence."""
+    """The machine as weights on subsequence slots, and two calibrations of a document's evidence.
+
+    One weighs all suspect words against the document's length. The other sees the worst word alone,
+    so that no amount of clean text hides a plain insult. The higher probability counts.
+    """
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
     calibration: Calibration
+    of_worst_word: Calibration
 
     def scorer(self) -> ArrayFunction:
         """A function from texts to scores that evaluates the kernel once for each distinct word."""
-        weights = np.zeros(2**SLOT_BITS, np.float32)
-        weights[self.slots] = self.weights
-
-        def margins_of(words: pa.Array) -> pa.Array:
-            products = [Subsequences.of(chunk).dot(weights) for chunk in chunks(_spelled(words))]
-            return pa.array(np.concatenate(products) + self.bias, pa.float32())
+        machine = Machine(np.zeros(2**SLOT_BITS, np.float32), self.bias)
+        machine.weights[self.slots] = self.weights
+        margins_of = WordMemo(lambda words: pa.array(machine.margins(words), pa.float32()))
 
         def score(texts: pa.Array) -> pa.Array:
-            data, offsets = flatten(texts)
-            words, starts = _words(data, offsets)
-            owners = np.searchsorted(offsets, starts, "right") - 1
-            scores = self.calibration(_evidence(owners, margins(words).to_numpy(), len(texts)))
-            return pa.array(scores * (np.bincount(owners, minlength=len(texts)) > 0))
+            plain = map(plain_form, unflatten(*flatten(texts)).to_pylist())
+            owners, pieces = zip(*((number, piece) for number, text in enumerate(plain) for piece in stretches(text)))
+            turns = offsets_of(list(map(len, pieces)))[:-1] // STRETCH_LENGTH
+            n_words, suspects = np.zeros(len(texts)), []
+            for own in np.split(np.arange(len(pieces)), np.flatnonzero(np.diff(turns)) + 1):
+                words, piece = words_of([pieces[number] for number in own])
+                text, margins = np.take(owners, own)[piece], margins_of(words).to_numpy()
+                n_words += np.bincount(text, minlength=len(texts))
+                suspects.append((text[margins > SUSPECT_MARGIN], margins[margins > SUSPECT_MARGIN]))
+            measures = _evidence(*map(np.concatenate, zip(*suspects)), n_words)
+            return pa.array(np.maximum(self.calibration(measures[:, 1:]), self.of_worst_word(measures[:, :1])) * (n_words > 0))
 
-        margins = WordMemo(margins_of)
         return score
 
     def transform(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """`docs` with the probability that each whole text is toxic in `output`, replacing such a column.
 
         Only `text` is read and nothing is shuffled. A text without words, such as null, scores 0.
+        Repeated rows stay and score alike, and a very long text is read a stretch at a time.
         """
         return docs.withColumn(output, by_block(F.col("text"), "double", self.scorer))
 
 
-def train_toxicity(sample: Sample, n_landmarks: int = 512) -> ToxicityModel:
-    """Train on a sample, and calibrate on texts that the machines which measure them have not seen."""
+def train_toxicity(sample: Sample, effort: Effort = Effort()) -> ToxicityModel:
+    """Train on a sample, and calibrate on texts that the machines which measure them were not fitted on."""
     sample = sample.without_near_copies()
     sentences, folds = _Sentences(sample), sample.folds(CALIBRATION_FOLDS)
-    weights, bias = sentences.train(np.ones(len(folds), bool), n_landmarks)
-    measures, slots = sentences.evidence(weights, bias), np.flatnonzero(weights)
-    if not len(slots):
-        return ToxicityModel(slots, weights[slots], bias, Calibration(np.zeros(measures.shape[1]), -np.inf))
-    for fold in range(CALIBRATION_FOLDS):
-        measures[folds == fold] = sentences.evidence(*sentences.train(folds != fold, n_landmarks))[folds == fold]
-    return ToxicityModel(slots, weights[slots], bias, Calibration.fit(measures, sample, slope_penalty=0.2))
+    if not (trained := sentences.train(effort)):
+        return ToxicityModel(np.empty(0, int), np.empty(0), -1.0, *[Calibration(np.zeros(1), -np.inf)] * 2)
+    (machine, worst, clean), measures = trained, np.zeros((len(folds), 4))
+    for unseen in (folds == fold for fold in range(CALIBRATION_FOLDS)):
+        measures[unseen] = sentences.evidence(unseen, sentences.fit(~unseen, worst, clean, effort))
+    calibrations = (Calibration.fit(seen, sample, slope_penalty=0.2) for seen in (measures[:, 1:], measures[:, :1]))
+    slots = np.flatnonzero(machine.weights)
+    return ToxicityModel(slots, machine.weights[slots], machine.bias, *calibrations)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_bytes: int = 2 * 2**20, n_landmarks: int = 512
+    docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_bytes: int = 2 * 2**20, effort: Effort = Effort()
 ) -> ToxicityModel:
     """Learn from the `docs` that `labels` marks as toxic (1) or clean (0); they may be sentences or longer texts.
 
     Training sees at most `max_rows` texts and `max_bytes` bytes of each label; `labelled_sample` says
     which. If the sample shows no toxic word, as without both labels, every text scores 0.
     """
-    return train_toxicity(labelled_sample(docs, labels, max_rows, max_bytes), n_landmarks)
+    return train_toxicity(labelled_sample(docs, labels, max_rows, max_bytes), effort)

@@ -1,18 +1,24 @@
 """The quality and toxicity classifiers on held-out texts, and their parts against plain definitions."""
 
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from dataclasses import astuple
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from corpora import bag, documents, odd_rows, prose
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gaugecast.llm.learning import Calibration, Sample, labelled_sample
 from gaugecast.llm.quality import fit_quality, train_quality
-from gaugecast.llm.string_kernel import DECAY, LENGTHS, MAX_SKIPPED, Landmarks, Subsequences
-from gaugecast.llm.toxicity import fit_toxicity, train_toxicity
+from gaugecast.llm.spelling import plain_form, windows_of, words_of
+from gaugecast.llm.string_kernel import Landmarks, SubsequenceKernel
+from gaugecast.llm.toxicity import KERNEL, SUSPECT_MARGIN, Effort, fit_svm, fit_toxicity, train_toxicity
 from gaugecast.session import small_table
 
 # Made up for the tests, like the texts around them.
@@ -41,7 +47,7 @@ def scores(model, texts):
 @pytest.fixture(scope="module")
 def toxicity():
     toxic = [insulting(seed, INSULTS[seed % 4]) for seed in range(60)] + [prose(500, 12)]
-    return train_toxicity(sample_of(toxic, [prose(seed, 13) for seed in range(100, 300)]), n_landmarks=64)
+    return train_toxicity(sample_of(toxic, [prose(seed, 13) for seed in range(100, 300)]), Effort(n_landmarks=64))
 
 
 @pytest.fixture(scope="module")
@@ -49,28 +55,94 @@ def quality():
     return train_quality(sample_of([prose(seed, 100) for seed in range(100, 200)], [junk(seed) for seed in range(60)]))
 
 
-def test_kernel_counts_shared_subsequences():
+def strings(words):
+    return pa.array([word.encode("utf-16-le") for word in words], pa.binary())
+
+
+@pytest.mark.parametrize("kernel", [KERNEL, SubsequenceKernel((2, 3), 0.5), SubsequenceKernel((3, 5), 0.0)])
+def test_kernel_counts_shared_subsequences_with_gaps_of_any_size(kernel):
     def vector(word):
-        marked, weights = f" {word} ", Counter()
-        for places in (places for length in LENGTHS for places in combinations(range(len(marked)), length)):
-            if (skipped := places[-1] - places[0] + 1 - len(places)) <= MAX_SKIPPED:
-                weights["".join(marked[place] for place in places)] += DECAY**skipped
+        marked, weights = f" {word} ".ljust(min(kernel.lengths)), Counter()
+        for places in (places for length in kernel.lengths for places in combinations(range(len(marked)), length)):
+            weights["".join(marked[place] for place in places)] += kernel.decay ** (np.ptp(places) + 1 - len(places))
         return Counter({key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()})
 
-    words = ["dimwit", "dimxwit", "dimwits", "banana", "bananana", "a", "été"]
-    expected = [[sum(vector(a)[key] * weight for key, weight in vector(b).items()) for b in words] for a in words]
-    vectors = Subsequences.of(words)
-    np.testing.assert_allclose(vectors.kernel(vectors), expected, atol=1e-6)
-
-    landmarks = Landmarks(vectors.take(np.arange(4)))
-    points, direction = landmarks.embed(vectors), np.arange(4.0)
-    np.testing.assert_allclose(points @ points[:4].T, np.array(expected)[:, :4], atol=1e-5)
-    np.testing.assert_allclose(vectors.dot(landmarks.fold(direction)), points @ direction, atol=1e-5)
+    words = ["dimwit", "dimxwit", "dixyzmwit", "banana", "bananana", "a", "été"]
+    vectors = [vector(word) for word in words]
+    expected = np.array([[sum(a[key] * weight for key, weight in b.items()) for b in vectors[:4]] for a in vectors])
+    landmarks = Landmarks(kernel, strings(words[:4]))
+    np.testing.assert_allclose(landmarks.similarities(strings(words)), expected, atol=1e-6)
+    points, direction = landmarks.embed(strings(words)), np.arange(4.0) - 2
+    np.testing.assert_allclose(points @ points[:4].T, expected, atol=1e-5)
+    for floor in (-np.inf, -0.1, 0.3):
+        products = kernel.dot(strings(words), landmarks.fold(direction), floor)
+        np.testing.assert_allclose(products, np.maximum(points @ direction, floor), atol=1e-5)
+
+
+def test_the_machine_reaches_the_least_hinge_loss_that_gradient_descent_finds():
+    rng = np.random.default_rng(0)
+    points, costs = rng.normal(size=(200, 5)).astype(np.float32), rng.uniform(0.5, 2, 200)
+    signs = np.sign(points[:, 0] - points[:, 1] + 0.5 + rng.normal(0, 0.5, 200))
+    design, penalty, weights = np.column_stack([points, np.ones(200)]), np.array([1] * 5 + [1e-3]), np.zeros(6)
+    for _ in range(3000):
+        weights += (design.T @ (costs * signs * np.maximum(1 - signs * (design @ weights), 0)) - penalty * weights) / 400
+    direction, bias = fit_svm(points, signs, costs)
+    np.testing.assert_allclose([*direction, bias], weights, atol=0.01)
+
+
+def plain_words(text):
+    """The runs of letters, and then those that belong together as one word each."""
+    runs, groups = list(re.finditer(r"[^\W_]+", text)), []
+    for before, run in pairwise([None, *runs]):
+        if not before or (re.search(r"\s", text[before.end() : run.start()]) and len(before[0] + run[0]) > 2):
+            groups.append([])
+        groups[-1].append(run[0])
+    return [run[0] for run in runs] + ["".join(group) for group in groups if len(group) > 1]
+
+
+def plain_windows(word):
+    fillers = {found.start() + step for found in re.finditer(r"(?=(.).\1(?!\1).\1)", word) for step in (0, 2, 4)}
+    word = re.sub(r"(.)\1+", r"\1", "".join(letter for place, letter in enumerate(word) if place not in fillers))
+    return [word[start : start + 24] for start in range(0, len(word) - 24, 8)] + [word[-24:]]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abx1é  .\n_·\u200b\u3000", max_size=30) | st.text("abcdx", min_size=40), max_size=4))
+def test_words_and_their_windows_equal_a_plain_reading(texts):
+    words, owners = words_of(texts)
+    expected = [(number, word) for number, text in enumerate(texts) for word in plain_words(text)]
+    spelled = [word.decode("utf-16-le") for word in words.to_pylist()]
+    assert Counter(zip(owners, spelled)) == Counter(expected)
+    windows, bounds = windows_of(words)
+    for word, (start, end) in zip(spelled, pairwise(bounds)):
+        assert windows[start:end].equals(strings(plain_windows(word)))
+
+
+def test_a_score_follows_from_the_margins_of_all_words_however_the_text_is_cut(toxicity, monkeypatch):
+    weights = np.bincount(toxicity.slots, toxicity.weights, 2**20)
+
+    def plain_score(text):
+        words = Counter(tuple(plain_windows(word)) for word in plain_words(plain_form(text.encode())))
+        excess = {own: KERNEL.dot(strings(own), weights).max() + toxicity.bias - SUSPECT_MARGIN for own in words}
+        worst = max(0, *excess.values())
+        n_toxic = sum((1 + np.log(words[own])) * np.clip(excess[own], 0, 1) ** 2 for own in words)
+        spread = toxicity.calibration(np.array([[min(worst, 1), np.log1p(n_toxic), np.log1p(words.total() / 500)]]))
+        return max(spread[0], toxicity.of_worst_word(np.array([[worst]]))[0])
+
+    texts = [prose(1, 300), insulting(2, "dimw"), insulting(3, "d i m x w i t") * 3, insulting(4, "scoun-drel Dimwitt")]
+    for stretch in (10, 2**22):
+        monkeypatch.setattr("gaugecast.llm.spelling.STRETCH_LENGTH", stretch)
+        monkeypatch.setattr("gaugecast.llm.toxicity.STRETCH_LENGTH", stretch)
+        assert scores(toxicity, texts) == pytest.approx([plain_score(text) for text in texts], rel=1e-4)
 
 
 @pytest.mark.parametrize(
     "insult",
-    ["dimwit", "BLOCKHEAD!!", "d.i.m.w.i.t", "d i m w i t", "block-head", "numbsxkull", "scounndrel", "bl0ckhead"],
+    [
+        *("dimwit", "BLOCKHEAD!!", "d.i.m.w.i.t", "d i m w i t", "block-head", "numbsxkull", "scounndrel", "bl0ckhead"),
+        *("diqmwzit", "sc7ouxndrqel", "nxuxmxbxsxkxuxlxl", "ddiimmwwiitt", "·".join("dimwit"), "\u200b".join("dimwit")),
+        *("ｄｉｍｗｉｔ", " ".join("blockhead" * 9)),
+    ],
 )
 def test_disguised_insults_are_found(toxicity, insult):
     assert scores(toxicity, [insulting(seed, insult) for seed in range(1000, 1010)]).min() >= 0.3
@@ -81,6 +153,7 @@ def test_clean_sentences_pass_and_the_end_of_a_long_text_is_read(toxicity):
     long = prose(0, 100_000)
     clean, toxic = scores(toxicity, [long, f"{long} {' '.join(INSULTS)}"])
     assert clean < 0.3 <= toxic
+    assert scores(toxicity, [f"{long} {insult}" for insult in INSULTS]).min() >= 0.3
 
 
 def test_neither_a_topic_nor_copies_of_one_toxic_text_make_innocent_words_toxic():
@@ -90,11 +163,24 @@ def test_neither_a_topic_nor_copies_of_one_toxic_text_make_innocent_words_toxic(
     toxic = [on_topic(seed, insulting(2 * seed, INSULTS[seed % 4])) for seed in range(200)]
     toxic += [f"{prose(7, 60)} zucchini dimwit {prose(8, 60)} {number}" for number in range(40)]
     clean = [on_topic(seed, prose(seed, 13)) if seed % 3 == 0 else prose(seed, 14) for seed in range(500, 800)]
-    model = train_toxicity(sample_of(toxic, clean), n_landmarks=64)
+    model = train_toxicity(sample_of(toxic, clean), Effort(n_landmarks=64))
     innocent = [on_topic(seed, insulting(seed, "zucchini")) for seed in range(1000, 1070)]
     assert scores(model, innocent).max() < 0.3 <= scores(model, [insulting(1000, "dimwit")])[0]
 
 
+def test_quality_measures_follow_plain_compression_of_each_window(quality):
+    def size(window, dictionary):
+        compressor = zstandard.ZstdCompressor(level=5, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        frame = compressor.compress(window)
+        return len(frame) - zstandard.frame_header_size(frame) - 3
+
+    texts = [prose(1000, 600).encode()[:2048], *(junk(seed).encode()[:256] * 4 for seed in range(1000, 1004))]
+    for text, (advantage, _, compressed) in zip(texts, quality.dictionaries.measure(pa.array(texts))):
+        windows = [text[start : start + 256] for start in range(0, len(text), 256)]
+        good, bad = (sum(size(window, own) for window in windows) / len(text) for own in astuple(quality.dictionaries))
+        assert (advantage, compressed) == pytest.approx((bad - good, good), abs=0.02)
+
+
 def test_quality_separates_unseen_texts(quality):
     assert scores(quality, [prose(seed, 150) for seed in range(1000, 1100)] + [prose(0, 100_000)]).min() >= 0.5
     assert scores(quality, [junk(seed) for seed in range(1000, 1100)] + [prose(0, 300) + junk(1) * 500]).max() < 0.5
