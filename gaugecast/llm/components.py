@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.hot_keys import join_totals
-from gaugecast.sources.storage import store
+from gaugecast.sources.storage import scratch_scope, store
 
 
 def local_roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -44,21 +44,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest id has no row itself. In each round every node takes its lowest neighbour as its
     parent, that link skips ahead to the grandparent, and all other links move to the parents of
     their ends (Liu and Tarjan, 2019). Even a long chain takes only logarithmically many rounds.
-    Rounds are aggregates and joins that leave a hub's links spread out, and each round is stored.
+    Rounds are aggregates and joins that leave a hub's links spread out. Each is stored until the next is.
     """
     node, target, parent, onward = map(F.col, ("node", "target", "parent", "targets_parent"))
-    edges = store(links.select(_downward(*links.columns)).where(node != target).distinct())
-    while True:
-        moved = store(
-            _with_parents(edges)
-            .select(
-                *_downward(F.when(target == parent, node).otherwise(parent), onward),
-                ((target != parent) | (target != onward)).alias("changed"),
+    with scratch_scope(links.sparkSession) as scope:
+        edges = store(links.select(_downward(*links.columns)).where(node != target).distinct())
+        while True:
+            moved = store(
+                _with_parents(edges)
+                .select(
+                    *_downward(F.when(target == parent, node).otherwise(parent), onward),
+                    ((target != parent) | (target != onward)).alias("changed"),
+                )
+                .where(node != target)
+                .groupBy("node", "target")
+                .agg(F.max("changed").alias("changed"))
             )
-            .where(node != target)
-            .groupBy("node", "target")
-            .agg(F.max("changed").alias("changed"))
-        )
-        edges = moved.drop("changed")
-        if moved.where("changed").isEmpty():
-            return edges.toDF("node", "component_id")
+            edges = moved.drop("changed")
+            scope.free_all_but(edges)
+            if moved.where("changed").isEmpty():
+                return scope.keep(edges.toDF("node", "component_id"))

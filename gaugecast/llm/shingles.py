@@ -3,6 +3,10 @@
 The matrix is cut into blocks of rows (documents) and of columns (ranges of n-gram hashes), and it
 is shuffled as one packed tile per pair of blocks. The tiles meet by column to count each n-gram's
 documents, and return to their rows without the n-grams that only one document has.
+
+N-grams are compared by 52-bit hashes. A collision can change the overlap of two documents only if
+both n-grams are theirs, which for m n-grams between them has a chance below m² / 2⁵³: one in nine
+billion for m = 1,000. Even then the overlap is off by one, which matters only right at the threshold.
 """
 
 from collections.abc import Iterator
