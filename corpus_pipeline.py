@@ -54,7 +54,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, null text as the end id alone, into sequences of 2,048 ids; one row per piece."""
+    """Pack every row, null text as the end id alone, into sequences of 2,048 ids; one row per piece.
+
+    A repeated row, or one with a null or repeated id, is packed on its own like any other. Pieces of
+    equal length are placed in an order that id and text fix. Other columns are ignored.
+    """
     return packed_pieces(docs)
 
 

@@ -263,10 +263,12 @@ def store_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     Only its catalog can write such files, so the table is registered there for a moment.
     """
     spark, name = rows.sparkSession, f"gaugecast_{uuid.uuid4().hex}"
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    # The key is stored under another name. Under its own it would carry the table's name, and Spark
+    # would then not see that a union of such tables is still in the same buckets.
+    writer = rows.repartition(buckets, key).withColumnRenamed(key, "_key").write.bucketBy(buckets, "_key")
     writer.saveAsTable(name, format="parquet", path=output_folder(spark))
     try:
-        return _as_scratch(spark.table(name))
+        return _as_scratch(spark.table(name).withColumnRenamed("_key", key))
     finally:
         spark.sql(f"DROP TABLE {name}")
 
