@@ -2,8 +2,11 @@
 
 Unit vectors with a cosine of at least t are at most 2 - 2t apart in squared distance. After a
 random rotation they are cut into blocks of a few coordinates, and in at least one block they must
-be within that block's share of the budget. Each block is range-joined on a grid, and a candidate
+be within that block's share of the budget. Each block is range-joined, and a candidate
 is verified exactly in the first block that finds it, so every pair is judged once.
+
+A grid spares a range join some comparisons, but copies every vector into many cells of every block.
+That pays only for a very large label. Any other is just cut into slices, which meet once for all blocks.
 """
 
 from collections.abc import Iterator
@@ -26,9 +29,12 @@ BLOCK_DIMENSIONS = 8
 # precision, so all tasks agree on which block finds a pair first.
 UNIT = 1024
 CELL_POINTS = 16_384
+# A label gets a grid only if it would fill more than so many cells.
+MIN_GRID_CELLS = 64
 POINTS_AT_ONCE = 1024
 NUMBERS_AT_ONCE = 2**20
 
+_ALL_BLOCKS = -1
 PLACEMENT = "rotated binary, cells array<struct<block: long, cell: long, is_home: boolean>>"
 
 
@@ -80,8 +86,9 @@ def _place(points: pa.RecordBatch, rotation: np.ndarray, n_bits: int, threshold:
     width = rotated.shape[1]
     blocks = np.split(rotated, width // BLOCK_DIMENSIONS, axis=1)
     budget = _block_budget(threshold, len(blocks))
-    found = [_cells_in_range(block, n_bits, UNIT / width**0.5, budget) for block in blocks]
-    visits = np.column_stack([np.concatenate(found), np.repeat(np.arange(len(blocks)), [len(part) for part in found])])
+    numbers = range(len(blocks)) if n_bits else [_ALL_BLOCKS]
+    found = [_cells_in_range(blocks[number], n_bits, UNIT / width**0.5, budget) for number in numbers]
+    visits = np.column_stack([np.concatenate(found), np.repeat(numbers, [len(part) for part in found])])
     point, cell, is_home, block = visits[np.argsort(visits[:, 0])].T
     cells = pa.StructArray.from_arrays([block, cell, is_home > 0], ["block", "cell", "is_home"])
     with_coordinates = points.append_column("rotated", unflatten(rotated.ravel(), width * np.arange(len(points) + 1)))
@@ -109,6 +116,18 @@ def _range_join(
         yield own[rows[is_wanted]], right[first + columns[is_wanted]]
 
 
+def _candidates(
+    rotated: np.ndarray, wanted: int, one: np.ndarray, other: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that are in range in the block `wanted`, or in any, and in no block before it."""
+    for block in range(rotated.shape[1]) if wanted == _ALL_BLOCKS else [wanted]:
+        for left, right in _range_join(rotated[:, block], one, other, budget):
+            for earlier in range(block):
+                is_new = ((rotated[left, earlier] - rotated[right, earlier]) ** 2).sum(axis=1) > budget
+                left, right = left[is_new], right[is_new]
+            yield left, right
+
+
 def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     cosines, step = np.empty(len(left)), NUMBERS_AT_ONCE // vectors.shape[1] + 1
     for start in range(0, len(left), step):
@@ -125,10 +144,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     vectors, copies = _vectors(tile["embedding"]), tile["copies"].to_numpy()
     budget, places = _block_budget(threshold, rotated.shape[1]), np.arange(len(tile))
     n_links, roots = np.zeros(len(tile), np.int64), places
-    for left, right in _range_join(rotated[:, block], slices[one], slices[other], budget):
-        for earlier in range(block):
-            is_new = ((rotated[left, earlier] - rotated[right, earlier]) ** 2).sum(axis=1) > budget
-            left, right = left[is_new], right[is_new]
+    for left, right in _candidates(rotated, block, slices[one], slices[other], budget):
         is_link = _cosines(vectors, left, right) >= threshold
         if is_link.any():
             left, right = left[is_link], right[is_link]
@@ -152,14 +168,15 @@ def _point_key() -> Column:
 
 
 def _placed_points(rows: DataFrame, threshold: float, cell_points: int) -> DataFrame:
-    """The distinct vectors of each label, on a grid as fine as the label is large."""
+    """The distinct vectors of each label, on a grid as fine as the label is large, if it needs one."""
     space = ["label", "dimensions"]
     points = store(
         rows.where(F.col("point").isNotNull())
         .groupBy("point", "label", F.size("embedding").alias("dimensions"))
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
-    n_bits = F.greatest(F.ceil(F.log2(F.count("*") / cell_points)), F.lit(0)).alias("n_bits")
+    n_cells = F.count("*") / cell_points
+    n_bits = F.when(n_cells > MIN_GRID_CELLS, F.ceil(F.log2(n_cells))).otherwise(0).alias("n_bits")
     spaces = store(points.groupBy(*space).agg(F.count("*").alias("n_in_space"), n_bits))
     gridded = join_totals(points, spaces, space, "n_in_space").drop("n_in_space")
 
