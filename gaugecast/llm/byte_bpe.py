@@ -51,7 +51,8 @@ def _class_ranges(name: str) -> str:
     sieve = tiktoken.Encoding(name, pat_str=f"{name}+", mergeable_ranks=bytes_only, special_tokens={})
     every = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
     codes = np.frombuffer(bytes(sieve.encode_ordinary(every)).decode().encode("utf-32-le"), "<u4")
-    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
 
 
 @cache

@@ -61,7 +61,7 @@ class Machine(NamedTuple):
     bias: float
 
     def margins(self, words: pa.Array) -> np.ndarray:
-        """The verdict on each word: that on its worst window, but at least HARMLESS_MARGIN."""
+        """The margin of each word: that of its worst window, but at least HARMLESS_MARGIN."""
         windows, bounds = windows_of(words)
         products = KERNEL.dot(windows, self.weights, floor=HARMLESS_MARGIN - self.bias)
         return np.maximum.reduceat(products, bounds[:-1]) + np.float32(self.bias)
@@ -179,7 +179,8 @@ class _Sentences:
 
     def fit(self, texts: np.ndarray, worst: np.ndarray, clean: np.ndarray, effort: Effort) -> Machine:
         """A machine that separates the `worst` occurrences from the `clean` words, as far as `texts` hold them."""
-        support, in_clean = self._n_texts(worst[texts[self.text[worst]]]), self._n_texts((texts & ~self.labels)[self.text])
+        support = self._n_texts(worst[texts[self.text[worst]]])
+        in_clean = self._n_texts((texts & ~self.labels)[self.text])
         if not support.any() or not in_clean.any():
             return Machine(np.zeros(2**SLOT_BITS, np.float32), -1.0)
         toxic, clean = np.argsort(-support, kind="stable")[: np.count_nonzero(support)], clean[in_clean[clean] > 0]
@@ -187,7 +188,7 @@ class _Sentences:
         random = np.random.default_rng(0)
         drawn = [random.choice(len(own), effort.n_disguises, p=own / own.sum()) for own in (support, in_clean)]
         hidden = [disguised(self.vocabulary.take(words), random) for words in drawn]
-        examples = [_first_windows(words) for words in (self.vocabulary.take(toxic), *hidden, self.vocabulary.take(clean))]
+        examples = list(map(_first_windows, (self.vocabulary.take(toxic), *hidden, self.vocabulary.take(clean))))
 
         chosen = [words[: effort.n_landmarks // part] for words, part in zip(examples, (4, 8, 16, 1))]
         landmarks = Landmarks(KERNEL, pa.concat_arrays(chosen)[: effort.n_landmarks])
@@ -237,7 +238,8 @@ class ToxicityModel:
                 n_words += np.bincount(text, minlength=len(texts))
                 suspects.append((text[margins > SUSPECT_MARGIN], margins[margins > SUSPECT_MARGIN]))
             measures = _evidence(*map(np.concatenate, zip(*suspects)), n_words)
-            return pa.array(np.maximum(self.calibration(measures[:, 1:]), self.of_worst_word(measures[:, :1])) * (n_words > 0))
+            scores = np.maximum(self.calibration(measures[:, 1:]), self.of_worst_word(measures[:, :1]))
+            return pa.array(scores * (n_words > 0))
 
         return score
 

@@ -85,7 +85,8 @@ def test_the_machine_reaches_the_least_hinge_loss_that_gradient_descent_finds():
     signs = np.sign(points[:, 0] - points[:, 1] + 0.5 + rng.normal(0, 0.5, 200))
     design, penalty, weights = np.column_stack([points, np.ones(200)]), np.array([1] * 5 + [1e-3]), np.zeros(6)
     for _ in range(3000):
-        weights += (design.T @ (costs * signs * np.maximum(1 - signs * (design @ weights), 0)) - penalty * weights) / 400
+        shortfalls = np.maximum(1 - signs * (design @ weights), 0)
+        weights += (design.T @ (costs * signs * shortfalls) - penalty * weights) / 400
     direction, bias = fit_svm(points, signs, costs)
     np.testing.assert_allclose([*direction, bias], weights, atol=0.01)
 
