@@ -51,7 +51,8 @@ class PanelFeatures(Learner):
     @property
     def features(self) -> list[str]:
         """The columns that the fitted model adds."""
-        return ["delta_days", *self._filled, *own_history_columns(self._lags), "target_lag_7_minus_1", "te_entity_month"]
+        lagged = [*own_history_columns(self._lags), "target_lag_7_minus_1"]
+        return ["delta_days", *self._filled, *lagged, "te_entity_month"]
 
     def _fit(self, rows: DataFrame) -> "FittedPanelFeatures":
         imputer = MedianImputer(self._filled, spec=self.spec)

@@ -197,9 +197,10 @@ _scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 def _folders_read(rows: DataFrame) -> Iterator[str]:
     """The checkpoints and the file tables that `rows` are computed from."""
     for table in source_tables(rows):
-        if table.nodeName() == "LogicalRDD" and (checkpoint := table.rdd().getCheckpointFile()).isDefined():
+        kind = table.nodeName()
+        if kind == "LogicalRDD" and (checkpoint := table.rdd().getCheckpointFile()).isDefined():
             yield checkpoint.get()
-        elif table.nodeName() == "LogicalRelation" and table.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        elif kind == "LogicalRelation" and table.relation().getClass().getSimpleName() == "HadoopFsRelation":
             yield table.relation().location().rootPaths().mkString(",")
 
 

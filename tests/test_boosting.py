@@ -33,7 +33,12 @@ def outputs(model, rows):
 
 def test_the_number_of_trees_follows_the_data_and_no_tree_is_grown_twice(spark, monkeypatch):
     grown, fit = [], RandomForestRegressor._fit
-    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda own, rows: grown.append(own.getNumTrees()) or fit(own, rows))
+
+    def counting(grower, rows):
+        grown.append(grower.getNumTrees())
+        return fit(grower, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", counting)
     x, noise = np.arange(3000) % 50, np.random.default_rng(0).uniform(-1, 1, 3000)
     settings = TreeSettings(max_depth=1, learning_rate=0.4, n_trees=4000, tolerance=0.02, patience=3)
     kept = []
@@ -55,6 +60,10 @@ def test_patience_applies_however_late_a_stage_fails(spark, monkeypatch, patienc
     assert (len(model.model), 25 - len(list(gains))) == (n_kept, n_grown)
 
 
+def mean_step(label, margin):
+    return label.mean() - margin
+
+
 def newton_step(label, margin):
     chance = 1 / (1 + math.exp(-margin))
     return (label - chance).mean() / (chance * (1 - chance))
@@ -65,8 +74,7 @@ def reweighted_step(label, margin):
 
 
 @pytest.mark.parametrize(
-    ("loss", "step"),
-    [(SQUARED, lambda label, margin: label.mean() - margin), (LOGISTIC, newton_step), (HuberLoss(0.3), reweighted_step)],
+    ("loss", "step"), [(SQUARED, mean_step), (LOGISTIC, newton_step), (HuberLoss(0.3), reweighted_step)]
 )
 def test_each_stage_goes_on_from_the_residuals_of_the_parts_that_it_sees(spark, monkeypatch, tmp_path, loss, step):
     x, part = np.arange(500) % 2, np.arange(500) // 100
