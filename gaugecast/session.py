@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 INPUT_BYTES_PER_TASK = 2**20
+MAX_BYTES_PER_TASK = 128 * 2**20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -76,6 +77,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """The session's shuffle partitions, or more where `n_bytes` would overfill them."""
+    return max(shuffle_partitions(spark), n_bytes // MAX_BYTES_PER_TASK + 1)
+
+
 def task_count(rows: DataFrame, tasks_per_core: int = 1) -> int:
     """A number of tasks that grows with the input, from the cores up to the session's shuffle partitions."""
     spark = rows.sparkSession

@@ -2,8 +2,10 @@
 
 import csv
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, StructField, StructType
@@ -28,8 +30,8 @@ _DIALECT = {
 _STRETCH_BYTES = 2**18
 _LINE_BITS = 33
 
-# A table of files that measures more than this, about two million files, is joined by shuffling.
-_BROADCAST_LISTING_BYTES = 32 * 2**20
+# A table of files that measures more than this, about half a million files, is joined by shuffling.
+_BROADCAST_LISTING_BYTES = 8 * 2**20
 
 # To find headers, files up to this size share a task. A larger one has its own, which ends at the first line.
 _SMALL_FILE_BYTES = 2**19
@@ -80,50 +82,53 @@ def read_csv(
     supersedes an earlier one, and so does a file whose path sorts later.
     """
     wanted = {name: (names or {}).get(name, name).lower() for name in schema.names}
-    files = _with_headers(spark, path)
-    layouts = {}
-    for layout, header, example in files.groupBy("layout", "header").agg(F.min("path")).collect():
-        layouts[layout] = [name.lower() for name in next(csv.reader([header]))]
-        if lacking := [wanted[name] for name in required if name in wanted and wanted[name] not in layouts[layout]]:
-            raise ValueError(f"{example} has no column {' or '.join(lacking)}.")
-    if not layouts:
+    files, header = _with_headers(spark, path), F.col("header")
+    needed = F.lit([wanted[name] for name in required if name in wanted]).cast("array<string>")
+    plain = F.lit([delivered for name, delivered in wanted.items() if name not in FREE_TEXT])
+    lacking = F.array_except(needed, header)
+    width, has_free_text, incomplete = files.agg(
+        F.max(F.size(header)),
+        F.max(F.size(F.array_except(header, plain)) > 0),
+        F.min(F.when(F.size(lacking) > 0, F.struct("path", lacking.alias("lacking")))),
+    ).first()
+    if incomplete:
+        raise ValueError(f"{incomplete.path} has no column {' or '.join(incomplete.lacking)}.")
+    if width is None:
         return small_table(spark, [], schema)
-    if multiline is None:
-        plain = {delivered for name, delivered in wanted.items() if name not in FREE_TEXT}
-        multiline = not all(plain.issuperset(header) for header in layouts.values())
 
-    is_numbered, described = "report_id" in schema.names, files.select("file", "layout")
+    is_numbered = "report_id" in schema.names
+    places = F.array(*[F.array_position(header, delivered).cast("int") - 1 for delivered in wanted.values()])
+    about = ["file", places.alias("places"), F.size(header).alias("width")]
     if is_numbered:
         first = (F.col("stretches_so_far") - F.col("stretches") + (ids_above >> _LINE_BITS) + 1).alias("first_stretch")
-        described = store(with_running_totals(files, ["path"], ["stretches"]).select("file", "layout", first))
+        described = store(with_running_totals(files, ["path"], ["stretches"]).select(*about, first))
+    else:
+        described = files.select(*about)
     if input_bytes(described) <= _BROADCAST_LISTING_BYTES:
         described = F.broadcast(described)
-    lines = _lines(spark, path, max(map(len, layouts.values())), multiline).join(described, "file")
+    lines = _lines(spark, path, width, has_free_text if multiline is None else multiline).join(described, "file")
 
-    def by_layout(values: Mapping[int, Column | int]) -> Column:
-        return F.coalesce(*[F.when(F.col("layout") == layout, value) for layout, value in values.items()], F.lit(None))
-
-    columns = {}
-    for field, delivered in zip(schema, wanted.values()):
-        texts = {layout: F.col(f"_c{own.index(delivered)}") for layout, own in layouts.items() if delivered in own}
-        columns[field.name] = _typed(by_layout(texts).cast("string"), field).cast(field.dataType)
+    fields = F.array(*[f"_c{place}" for place in range(width)])
+    lines = lines.withColumns({f"_text{k}": F.get(fields, F.col("places")[k]) for k in range(len(schema))})
+    columns = {field.name: _typed(F.col(f"_text{k}"), field).cast(field.dataType) for k, field in enumerate(schema)}
     if is_numbered:
         generated = F.shiftleft(F.col("first_stretch") + F.col("stretch"), _LINE_BITS) + F.col("line")
         columns["report_id"] = F.coalesce(columns["report_id"], generated)
-    fits_header = F.col("n_fields") == by_layout({layout: len(header) for layout, header in layouts.items()})
+    fits_header = F.col("n_fields") == F.col("width")
     misfit = F.raise_error(F.concat_ws(" ", F.lit("A line has more or fewer fields than its header:"), "odd_line"))
     checked = lines.where(F.when(fits_header, True).otherwise(misfit))
     return checked.select([column.alias(name) for name, column in columns.items()])
 
 
 def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row of each of a task's files."""
+    """The first row of each of a task's files, with its `header` line split into names in lower case."""
     last_path = None
     for batch in batches:
         for path in batch["path"].unique():
             if path != last_path:
                 first, last_path = batch.slice(batch["path"].index(path).as_py(), 1), path
-                yield first
+                names = [name.lower() for name in next(csv.reader(first["header"].to_pylist()))]
+                yield first.drop_columns("header").append_column("header", pa.array([names]))
                 if first["length"][0].as_py() > _SMALL_FILE_BYTES:
                     return
 
@@ -136,18 +141,19 @@ def _with_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     scan = spark.newSession()
     for name, value in (spark.conf.getAll | _HEADER_SCAN).items() - scan.conf.getAll.items():
-        scan.conf.set(name, value)
+        # Settings of the whole application cannot be made for a session, and need not be.
+        with suppress(AnalysisException):
+            scan.conf.set(name, value)
     # Without quotes and separators a record is a line, and `multiLine` keeps files from being split.
     lines = scan.read.csv(path, "header string", sep="\x1f", quote="", multiLine=True)
     about = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length")]
     header = F.ltrim(F.col("header"), F.lit("\ufeff"))
     lines = lines.where(header.rlike(r"\S")).select(*about, header.alias("header"))
-    files = lines.mapInArrow(_first_lines, lines.schema).select(
+    files = lines.mapInArrow(_first_lines, "path string, length long, header array<string>").select(
         "path",
         F.xxhash64("path").alias("file"),
         F.ceil(F.col("length") / _STRETCH_BYTES).alias("stretches"),
         "header",
-        F.xxhash64("header").alias("layout"),
     )
     return store(files, reader=spark)
 

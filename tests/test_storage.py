@@ -1,6 +1,7 @@
 """Outputs that survive failures, intermediate results that go when spent, and files that only Hadoop reaches."""
 
 import gzip
+from itertools import permutations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -133,6 +134,19 @@ def test_compaction_drops_superseded_reports(spark, tmp_path, monkeypatch):
     assert sorted(series_of(latest.table.read(), RAIN)) == [3, 9] and series_of(latest.result(), RAIN) == [9]
 
 
+def test_the_plan_of_a_csv_folder_does_not_grow_with_its_layouts(spark, tmp_path):
+    folder, sizes = tmp_path / "external_series.csv", []
+    folder.mkdir()
+    values = {"date": "2024-01-01", "oni": "1", "dmi": "2", "rh": "3", "aqi": "4"}
+    for number, names in enumerate(permutations(values), 1):
+        (folder / f"{number}.csv").write_text(f"{','.join(names)}\n{','.join(map(values.get, names))}\n")
+        if number in (1, 120):
+            rows = read_table(spark, tmp_path, "external_series")
+            sizes.append(len(rows._jdf.queryExecution().analyzed().toString()))
+            assert rows.collect() == [(day(0), 1, 2, 3, 4)] * number
+    assert sizes[1] < 1.2 * sizes[0]
+
+
 def test_csv_on_any_hadoop_file_system_loads_without_a_second_scan(spark, tmp_path, monkeypatch):
     folder, n_lines = tmp_path / "external_series.csv", 100_000
     folder.mkdir()
