@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.operators.ordering import with_running_totals
 from gaugecast.session import shuffle_partitions
+from gaugecast.session import partitions_for
 from gaugecast.sources.storage import store, write_table
 
 BUCKET_BYTES = 2 * 2**20
@@ -116,7 +117,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
 
     buckets = (
         tagged.select(bucket, F.struct("tag", "record").alias("member"))
-        .repartition("bucket")
+        .repartition(partitions_for(docs.sparkSession, total_bytes or 0), "bucket")
         .groupBy("bucket")
         .agg(F.array_sort(F.collect_list("member"), by_tag).alias("members"))
     )

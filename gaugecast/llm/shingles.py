@@ -31,7 +31,7 @@ from gaugecast.llm.blocks import (
     text_blocks,
     unflatten,
 )
-from gaugecast.session import shuffle_partitions
+from gaugecast.session import partitions_for
 from gaugecast.sources.storage import store
 
 # An entry is one 64-bit word: the n-gram's hash, and below it the row within the block.
@@ -206,7 +206,8 @@ def incidence_rows(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFr
     """
     texts = ids_and_texts(docs)
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    n_column_blocks = max((n_bytes or 0) // TEXT_BYTES_PER_COLUMN_BLOCK, 4 * shuffle_partitions(docs.sparkSession))
+    n_tasks = partitions_for(docs.sparkSession, n_bytes or 0)
+    n_column_blocks = max((n_bytes or 0) // TEXT_BYTES_PER_COLUMN_BLOCK, 4 * n_tasks)
 
     def cut_into_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row_block, block in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 32):
@@ -215,7 +216,7 @@ def incidence_rows(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFr
     def rebuild_rows(tiles: pa.Table) -> pa.Table:
         return _rebuild_rows(tiles, threshold)
 
-    tiles = in_repeatable_order(texts).mapInArrow(cut_into_tiles, TILES)
-    shared = tiles.groupBy("column_block").applyInArrow(_keep_shared_columns, TILES)
+    tiles = in_repeatable_order(texts).mapInArrow(cut_into_tiles, TILES).repartition(n_tasks, "column_block")
+    shared = tiles.groupBy("column_block").applyInArrow(_keep_shared_columns, TILES).repartition(n_tasks, "row_block")
     with _releasing_shuffle_files(docs.sparkSession):
         return store(shared.groupBy("row_block").applyInArrow(rebuild_rows, ROWS))
