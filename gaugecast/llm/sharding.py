@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.operators.ordering import with_running_totals
-from gaugecast.session import shuffle_partitions
-from gaugecast.session import partitions_for
+from gaugecast.session import partitions_for, shuffle_partitions
 from gaugecast.sources.storage import store, write_table
 
 BUCKET_BYTES = 2 * 2**20
