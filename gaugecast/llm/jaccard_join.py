@@ -6,67 +6,39 @@ at last single overlap counts. None of them can lose a link:
 1. Two linked rows have an n-gram in the head of both. The rows with one such n-gram follow the
    smallest document that leads with it, so the product is needed only within each such group.
 2. A large group is cut into slices, which are first multiplied with themselves and one anchor row.
-3. Slices are then multiplied with each other, except where both are connected to the anchor
-   already. A huge group of close copies therefore costs time in proportion to its size.
+   The links found so far give components.
+3. Rows of a group's largest component need not meet again, so a huge group of close copies, or of
+   form letters that chains of links connect, costs time in proportion to its size.
+4. For the pairs that remain, groups that share many rows are pooled, so that two rows meet once
+   rather than in each of those groups, and wide slices are multiplied with each other.
+
+Rows that resemble each other without being connected still cost time by the pair, in bounded tasks.
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugecast.llm.blocks import flatten
-from gaugecast.llm.components import connected_components, local_roots
+from gaugecast.llm.components import connected_components
 from gaugecast.llm.hot_keys import join_totals
-from gaugecast.llm.shingles import group_offsets, incidence_rows
+from gaugecast.llm.shingles import incidence_rows
+from gaugecast.llm.sparse_product import BLOCK_ENTRIES, ROW_WEIGHT, connect_rows
 from gaugecast.session import spread
 from gaugecast.sources.storage import store
 
-SLICE_ENTRIES = 2**20
-# Each row also counts as this many entries, which bounds the rows of a slice and so its square of counts.
-ROW_WEIGHT = 1280
-MAX_SPARSE_COLUMN = 8
-DENSE_COLUMNS = 2048
-
-
-def overlap_counts(n_grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The upper triangle of A @ A.T, where row i of A marks `n_grams[offsets[i]:offsets[i + 1]]`.
+# Slices that meet each other hold between these multiples of `slice_entries`. A task multiplies them
+# block by block, so there a row counts only for what it takes in memory.
+NARROWEST_SLICE, WIDEST_SLICE = 1 / 64, 2
+ROW_OVERHEAD = 32
+MIN_SLICES_PER_GROUP = 4
 
-    Columns with few rows add their pairs one by one; the others are multiplied in dense blocks.
-    """
-    n_rows, order = len(offsets) - 1, np.argsort(n_grams)
-    rows, columns = np.repeat(np.arange(n_rows), np.diff(offsets))[order], n_grams[order]
-    heights = np.diff(group_offsets(columns))
-    is_sparse = np.repeat(heights <= MAX_SPARSE_COLUMN, heights)
-
-    counts, sparse_rows, sparse_columns = np.zeros((n_rows, n_rows), np.int64), rows[is_sparse], columns[is_sparse]
-    for distance in range(1, min(MAX_SPARSE_COLUMN, n_rows)):
-        upper = np.flatnonzero(sparse_columns[distance:] == sparse_columns[:-distance])
-        np.add.at(counts.ravel(), sparse_rows[upper] * n_rows + sparse_rows[upper + distance], 1)
-    counts = counts + counts.T
-
-    tall = heights[heights > MAX_SPARSE_COLUMN]
-    dense_rows, dense_columns = rows[~is_sparse], np.repeat(np.arange(len(tall)), tall)
-    for first in range(0, len(tall), DENSE_COLUMNS):
-        inside = slice(*np.searchsorted(dense_columns, [first, first + DENSE_COLUMNS]))
-        block = np.zeros((n_rows, min(DENSE_COLUMNS, len(tall) - first)), np.float32)
-        block[dense_rows[inside], dense_columns[inside] - first] = 1
-        counts += (block @ block.T).astype(np.int64)
-    return np.triu(counts, 1)
-
-
-def _multiply(members: DataFrame, tile: list[str], threshold: Fraction) -> DataFrame:
-    """`members` with the `root`, the smallest document that links within its `tile` connect each to."""
-
-    def connect(rows: pa.Table) -> pa.Table:
-        overlaps, sizes = overlap_counts(*flatten(rows["shared"], np.int64)), rows["size"].to_numpy()
-        linked = overlaps * threshold.denominator >= (sizes[:, None] + sizes - overlaps) * threshold.numerator
-        return rows.append_column("root", pa.array(local_roots(rows["doc_id"].to_numpy(), *np.nonzero(linked))))
-
-    schema = members.withColumn("root", F.col("doc_id")).schema.toNullable()
-    return spread(members, *tile).groupBy(*tile).applyInArrow(connect, schema)
+# The bits of a row's kind. Two rows need not meet if their kinds have a bit in common.
+_FOLLOWS, _IN_MAIN_COMPONENT = 1, 2
+_N_KINDS = 4
 
 
 def _group_members(distinct: DataFrame, threshold: Fraction) -> DataFrame:
@@ -90,47 +62,141 @@ def _group_members(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _n_slices(slice_entries: int) -> Column:
-    return F.ceil(F.sum(F.col("size") + ROW_WEIGHT) / slice_entries).alias("n_slices")
-
-
-def _own_slice() -> Column:
-    return F.pmod(F.xxhash64("row_key"), "n_slices")
-
-
 def _within_slices(members: DataFrame, slice_entries: int) -> DataFrame:
-    """Each member with its `slice`, and each group's first member as the `anchor` of all of them."""
+    """Each member with its `slice`, and each group's first member, its anchor, with all of them."""
     groups = members.groupBy("group").agg(
-        F.count("*").alias("n_rows"), _n_slices(slice_entries), F.min(F.struct("doc_id", "row_key")).alias("anchor")
+        F.count("*").alias("n_rows"),
+        F.ceil(F.sum(F.col("size") + ROW_WEIGHT) / slice_entries).alias("n_slices"),
+        F.min(F.struct("doc_id", "row_key")).alias("anchor"),
     )
-    is_anchor = F.col("row_key") == F.col("anchor.row_key")
-    slices = F.when(is_anchor, F.sequence(F.lit(0), F.col("n_slices") - 1)).otherwise(F.array(_own_slice()))
+    is_anchor, own_slice = F.col("row_key") == F.col("anchor.row_key"), F.pmod(F.xxhash64("row_key"), "n_slices")
+    slices = F.when(is_anchor, F.sequence(F.lit(0), F.col("n_slices") - 1)).otherwise(F.array(own_slice))
     return join_totals(members, store(groups.where(F.col("n_rows") > 1)), ["group"], "n_rows").select(
-        *members.columns, "n_slices", F.col("anchor.doc_id").alias("anchor"), F.explode(slices).alias("slice")
+        *members.columns, "n_slices", F.explode(slices).alias("slice")
     )
 
 
-def _between_slices(multiplied: DataFrame, slice_entries: int) -> DataFrame:
-    """The members of split groups, each with every pair of slices (`one`, `other`) that may still add a link."""
-    kind = ["group", "settled", "leads"]
-    members = multiplied.withColumn("settled", F.col("root") == F.col("anchor")).drop("n_slices")
-    kinds = store(members.groupBy(*kind).agg(F.count("*").alias("n_rows"), _n_slices(slice_entries)))
-    sliced = join_totals(members, kinds, kind, "n_rows").select(
-        "group", "doc_id", "size", "shared", F.struct(*kind[1:], _own_slice().alias("number")).alias("slice")
+def _roots(rows: pa.Table, ids: str, threshold: Fraction, n_left: int = 0) -> np.ndarray:
+    sets = flatten(rows["shared"], np.int64)
+    return connect_rows(rows[ids].to_numpy(), rows["size"].to_numpy(), *sets, threshold, n_left)
+
+
+def _multiply_slices(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """`members` with the `root`, the smallest document that links within its slice connect each to."""
+
+    def connect(rows: pa.Table) -> pa.Table:
+        return rows.append_column("root", pa.array(_roots(rows, "doc_id", threshold)))
+
+    schema = members.withColumn("root", F.col("doc_id")).schema.toNullable()
+    return spread(members, "group", "slice").groupBy("group", "slice").applyInArrow(connect, schema)
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components, F.col("doc_id") == F.col("node"), "left")
+    return joined.select(*rows.columns, F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _open_groups(members: DataFrame) -> DataFrame:
+    """Per `group`: `n_rows`, its `main` component, and `work`, twice the pairs that may still add a link."""
+
+    def pairs(n_rows: Column, n_following: Column) -> Column:
+        return (n_rows - n_following).cast("double") * (n_rows + n_following)
+
+    inside = pairs(F.col("n_members"), F.col("n_following"))
+    return (
+        members.groupBy("group", "component_id")
+        .agg(F.count("*").alias("n_members"), F.count_if(~F.col("leads")).alias("n_following"))
+        .groupBy("group")
+        .agg(
+            F.sum("n_members").alias("n_rows"),
+            F.max(F.struct(inside, "component_id"))["component_id"].alias("main"),
+            (pairs(F.sum("n_members"), F.sum("n_following")) - F.max(inside)).alias("work"),
+        )
     )
-    slices, one, other = sliced.select("group", "slice").distinct(), F.col("one"), F.col("other")
-    tiles = (
-        slices.toDF("group", "one")
-        .where(~one["settled"])
-        .join(slices.toDF("group", "other"), "group")
-        .where((one <= other) & (one["leads"] | other["leads"]))
-        .withColumn("slice", F.explode(F.array_distinct(F.array(one, other))))
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    """The members of open groups with their groups' totals, regrouped wherever that leaves less work.
+
+    A group's pool is named after the first group that shares a row with it. Pooling only adds pairs,
+    so it loses no link.
+    """
+
+    def regrouped(pools: DataFrame) -> DataFrame:
+        joined = join_totals(members.drop("n_rows", "work"), pools, ["group"], "n_rows")
+        in_pool = joined.groupBy(F.col("pool").alias("group"), "row_key", "size", "component_id")
+        return in_pool.agg(F.max("leads").alias("leads"))
+
+    with_first = members.withColumn("first", F.min("group").over(Window.partitionBy("row_key")))
+    pools = store(with_first.groupBy("group", "n_rows", "work").agg(F.xxhash64(F.min("first")).alias("pool")))
+    together = _open_groups(regrouped(pools)).select("group", -F.col("work"))
+    savings = pools.select("pool", "work").union(together).groupBy("pool").agg(F.sum("work").alias("saving"))
+    choice = F.when(F.col("saving") > 0, F.col("pool")).otherwise(F.col("group"))
+    chosen = store(regrouped(store(pools.join(savings, "pool").withColumn("pool", choice))))
+    return join_totals(chosen, store(_open_groups(chosen)), ["group"], "n_rows")
+
+
+def _between_slices(members: DataFrame, sets: DataFrame, slice_entries: int) -> DataFrame:
+    """Each member with its set, its `slice`, and every pair of slices (`one`, `other`) that it is needed in.
+
+    Each kind of row has slices of its own, no wider than all rows outside the main component together.
+    A few strays are thus copied to many small tiles, while a row of the main component travels once.
+    """
+    kind, weights, n_slices = map(F.col, ("kind", "weights", "n_slices"))
+    is_main, follows = F.col("component_id") == F.col("main"), ~F.col("leads")
+    own_kind = _IN_MAIN_COMPONENT * is_main.cast("int") + _FOLLOWS * follows.cast("int")
+    members = members.select("group", "row_key", "size", "component_id", own_kind.alias("kind"))
+    by_kind = (F.sum(F.when(kind == number, F.col("size") + ROW_OVERHEAD).otherwise(0)) for number in range(_N_KINDS))
+    groups = store(members.groupBy("group").agg(F.count("*").alias("n_rows"), F.array(*by_kind).alias("weights")))
+    narrowest, widest = F.lit(NARROWEST_SLICE * slice_entries), F.lit(WIDEST_SLICE * slice_entries)
+    outside, total = weights[0] + weights[_FOLLOWS], sum(weights[number] for number in range(_N_KINDS))
+    width = F.greatest(F.least(outside, total / MIN_SLICES_PER_GROUP, widest), narrowest)
+    return (
+        join_totals(members, groups, ["group"], "n_rows")
+        .join(sets, "row_key")
+        .withColumn("n_slices", F.transform(weights, lambda weight: F.ceil(weight / width)))
+        .withColumn("slice", F.pmod(F.xxhash64("row_key"), F.get(n_slices, kind)) * _N_KINDS + kind)
+        .select("*", F.posexplode(n_slices).alias("other_kind", "n_others"))
+        .where((kind.bitwiseAND(F.col("other_kind")) == 0) & (F.col("n_others") > 0))
+        .withColumn("partner", F.explode(F.sequence("other_kind", F.col("n_others") * _N_KINDS - 1, F.lit(_N_KINDS))))
+        .withColumns({"one": F.least("slice", "partner"), "other": F.greatest("slice", "partner")})
+        .select("group", "one", "other", "slice", "component_id", "size", "shared")
     )
-    return sliced.join(tiles, ["group", "slice"])
+
+
+def _multiply_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `component_id` that links between two slices connect to a smaller one, with that `root`."""
+
+    def connect(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("slice", "ascending"), ("component_id", "ascending")])
+        n_left = np.searchsorted(rows["slice"].to_numpy(), rows["other"][0].as_py())
+        components, firsts = np.unique(rows["component_id"].to_numpy(), return_index=True)
+        roots = _roots(rows, "component_id", threshold, n_left)[firsts]
+        return pa.table({"component_id": components, "root": roots}).filter(components != roots)
+
+    tile = ["group", "one", "other"]
+    return spread(members, *tile, tasks_per_core=4).groupBy(*tile).applyInArrow(connect, "component_id long, root long")
+
+
+def _completed(components: DataFrame, split: DataFrame, threshold: Fraction, slice_entries: int) -> DataFrame:
+    """`components` with the links added that run between the slices of the `split` groups."""
+    if split.isEmpty():
+        return components
+    members = store(_with_component(split.select("group", "row_key", "doc_id", "size", "leads").distinct(), components))
+    groups = store(_open_groups(members).where(F.col("work") > 0))
+    (most_partners,) = groups.agg(F.max(F.col("work") / F.col("n_rows"))).first()
+    if most_partners is None:
+        return components
+    members = join_totals(members, groups, ["group"], "n_rows")
+    if most_partners * ROW_WEIGHT > slice_entries:
+        members = _pooled(members)
+    sets = split.select("row_key", "shared").dropDuplicates(["row_key"])
+    links = store(_multiply_tiles(_between_slices(members, sets, slice_entries), threshold))
+    return components if links.isEmpty() else connected_components(components.union(links))
 
 
 def jaccard_components(
-    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, slice_entries: int = SLICE_ENTRIES
+    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, slice_entries: int = BLOCK_ENTRIES
 ) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id`, the smallest `doc_id` that links lead to, for each of `docs`.
 
@@ -154,16 +220,9 @@ def jaccard_components(
 
     members = _within_slices(store(_group_members(distinct, bound)), slice_entries).join(matrix, "row_key")
     is_split = F.col("n_slices") > 1
-    multiplied = _multiply(members, ["group", "slice"], bound)
-    multiplied = store(multiplied.withColumn("shared", F.when(is_split, F.col("shared"))))
+    multiplied = store(_multiply_slices(members, bound).withColumn("shared", F.when(is_split, F.col("shared"))))
     firsts = distinct.select("row_key", F.col("doc_id").alias("root"), "copies")
     twins = join_totals(candidates, firsts.where(F.col("copies") > 1), ["row_key"], "copies")
     links = twins.select("doc_id", "root").union(multiplied.select("doc_id", "root"))
-    split = multiplied.where(is_split)
-    if not split.where(F.col("root") != F.col("anchor")).isEmpty():
-        further = _multiply(_between_slices(split, slice_entries), ["group", "one", "other"], bound)
-        links = links.union(further.select("doc_id", "root"))
-
-    return rows.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    components = _completed(connected_components(links), multiplied.where(is_split), bound, slice_entries)
+    return _with_component(rows.select("doc_id", F.col("size").alias("n_shingles")), components)
