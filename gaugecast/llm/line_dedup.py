@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugecast.llm.blocks import ids_and_texts, text_or_empty
-from gaugecast.session import shuffle_partitions
+from gaugecast.session import partitions_for
 from gaugecast.sources.storage import store
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_BITS = 64
-_LEADERS_RUN = -1
+
+# A key is hot from about this share of one partition's lines, as judged on so many lines a partition.
+HOT_SHARE = 0.25
+SAMPLED_LINES_PER_PARTITION = 200
+_BYTES_PER_LINE = 64
 
 
 def _lines(text: Column) -> Column:
@@ -42,12 +46,28 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     return stripped.withColumn("hash", F.when(F.length(line) >= min_length, digest)).drop("line")
 
 
-def _drop_after_first(lines: DataFrame, run: Column) -> DataFrame:
-    """Sort each `run` of equal hashes by document and position, and drop what follows its first document."""
-    in_order = Window.partitionBy("hash", "run").orderBy(F.col("doc_id").asc_nulls_last(), "position")
+def _hot_keys(keyed: DataFrame, n_lines: int, n_partitions: int) -> DataFrame:
+    """The `hash` and `first_document` of the hot keys, of which there are at most `n_partitions` / `HOT_SHARE`.
+
+    The sample only chooses which way a key takes. Its first document comes from all its lines.
+    """
+    sample = keyed.sample(min(SAMPLED_LINES_PER_PARTITION * n_partitions / max(n_lines, 1), 1.0), seed=0)
+    frequent = sample.groupBy("hash").count().where(F.col("count") >= HOT_SHARE * SAMPLED_LINES_PER_PARTITION)
+    hot = frequent.orderBy(F.desc("count"), "hash").limit(int(n_partitions / HOT_SHARE))
+    own_lines = keyed.join(F.broadcast(hot), "hash", "left_semi")
+    return store(own_lines.groupBy("hash").agg(F.min("doc_id").alias("first_document")))
+
+
+def _dropped_lines(lines: DataFrame) -> DataFrame:
+    """The stored `lines` whose key an earlier document has too."""
+    keyed, n_lines = lines.where(F.col("hash").isNotNull()), lines.count()
+    n_partitions = partitions_for(lines.sparkSession, n_lines * _BYTES_PER_LINE)
+    hot = F.broadcast(_hot_keys(keyed, n_lines, n_partitions))
+    in_order = Window.partitionBy("hash").orderBy(F.col("doc_id").asc_nulls_last(), "position")
     first_document = F.first("doc_id").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    ranges = lines.withColumn("run", run).repartitionByRange("hash", "run")
-    return ranges.withColumn("dropped", F.col("dropped") | ~F.col("doc_id").eqNullSafe(first_document))
+    ranges = keyed.join(hot, "hash", "left_anti").repartitionByRange(n_partitions, "hash")
+    judged = ranges.withColumn("first_document", first_document).unionByName(keyed.join(hot, "hash"))
+    return judged.where(~F.col("doc_id").eqNullSafe(F.col("first_document")))
 
 
 def line_keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
@@ -62,18 +82,13 @@ def line_keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     `keep` is compressed by leaving out the 64-bit words in which all lines stay. It maps the number
     `w` of every other word to its bits, where bit `b` is set if line `64 * w + b` stays.
 
-    The hashes are range-partitioned twice. The first pass splits a key into as many runs as there
-    are partitions, so that a line found in every document burdens no single task. In the second,
-    only the leaders of those runs meet.
+    The hashes are range-partitioned once, and sorted by document and position. A key so common that
+    it would burden one task stays out of that shuffle: its first document is broadcast to its lines.
     """
     lines = store(_hashed_lines(docs, min_length))
-    salt = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(shuffle_partitions(docs.sparkSession))).cast("int")
-    judged = _drop_after_first(lines.where(F.col("hash").isNotNull()).withColumn("dropped", F.lit(False)), salt)
-    judged = _drop_after_first(judged, F.when(F.col("dropped"), F.col("run")).otherwise(_LEADERS_RUN))
-
     document = ["doc_id", "text_hash"]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % WORD_BITS)
-    marks = judged.where("dropped").select(*document, _word(F.col("position")).alias("word"), bit.alias("bits"))
+    marks = _dropped_lines(lines).select(*document, _word(F.col("position")).alias("word"), bit.alias("bits"))
     counts = lines.select(*document, (F.col("position") + 1).cast("long").alias("n_lines"))
     keep_word = F.when(F.col("word").isNotNull(), F.struct("word", F.bitwise_not("bits")))
     return (
