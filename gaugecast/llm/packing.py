@@ -1,7 +1,8 @@
 """Packing documents into training sequences by bounded-space online best fit.
 
 A piece's place is final as soon as the piece arrives, so token ids stream through a task without
-being held, and the corpus is never shuffled.
+being held, and a corpus that has a stream for every core is never shuffled. A smaller one is
+tokenized on all cores all the same, and its ids are then gathered into its few streams.
 """
 
 from collections import defaultdict
@@ -13,13 +14,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.llm.blocks import ids_and_texts, in_repeatable_order, offsets_of, places_within, text_blocks, unflatten
-from gaugecast.llm.tokenizing import TextEncoder, ship_tokenizer
-from gaugecast.session import input_bytes
+from gaugecast.llm.blocks import (
+    block_slices,
+    flatten,
+    ids_and_texts,
+    in_repeatable_order,
+    offsets_of,
+    places_within,
+    text_blocks,
+    unflatten,
+)
+from gaugecast.llm.tokenizing import TOKEN, TextEncoder, ship_tokenizer
+from gaugecast.session import input_bytes, spread
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 
-# Every stream ends on a few part-filled sequences, so smaller partitions are read one after another.
+# Every stream ends on a few part-filled sequences, so smaller partitions share a stream.
 MIN_STREAM_BYTES = 8 * 2**20
 SEQUENCES_PER_STREAM = 2**32
 
@@ -64,6 +74,32 @@ class OpenBins:
         return number, self._capacity - free
 
 
+def _pack_stream(blocks: Iterator[pa.RecordBatch], capacity: int, open_bins: int) -> Iterator[pa.RecordBatch]:
+    """The placed pieces of one task's blocks of `doc_id` and `token_ids`."""
+    bins, first_sequence = OpenBins(capacity, open_bins), TaskContext.get().partitionId() * SEQUENCES_PER_STREAM
+    for block in blocks:
+        ids, offsets = flatten(block["token_ids"], TOKEN)
+        n_full, remainder = np.divmod(np.diff(offsets) - 1, capacity)
+        row, piece = np.repeat(np.arange(len(block)), n_full + 1), places_within(n_full + 1)
+        length = np.where(piece == 0, remainder[row] + 1, capacity)
+        bounds = offsets_of(length)
+
+        arrival = np.argsort(-length, kind="stable")
+        places = np.empty((len(length), 2), np.int64)
+        places[arrival] = [bins.place(size) for size in length[arrival].tolist()]
+        yield pa.record_batch(
+            {
+                "doc_id": block["doc_id"].take(row),
+                "piece": piece.astype(np.int32),
+                "start": bounds[:-1] - offsets[row],
+                "length": length,
+                "token_ids": unflatten(ids, bounds),
+                "sequence_id": first_sequence + places[:, 0],
+                "offset": places[:, 1],
+            }
+        )
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, open_bins: int = 1024
 ) -> DataFrame:
@@ -74,41 +110,32 @@ def pack_documents(
     row is packed on its own, also one with a null or repeated `doc_id`; other columns are ignored.
 
     `start` counts the document's ids before the piece, `token_ids` holds little-endian unsigned
-    32-bit integers, and `offset` is the piece's place in sequence `sequence_id`. Each partition is
-    one stream with `open_bins` bins. The pieces of a block arrive longest first, ties in an order
-    fixed by `doc_id` and text, so the same partitions always give the same sequences.
+    32-bit integers, and `offset` is the piece's place in sequence `sequence_id`. Each stream has
+    `open_bins` bins. The pieces of a block arrive longest first, ties in an order fixed by `doc_id`
+    and text, so the same partitions on as many cores always give the same sequences.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be at least 1.")
     tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = TextEncoder(tokenizer, end_id), OpenBins(capacity, open_bins)
-        first_sequence = TaskContext.get().partitionId() * SEQUENCES_PER_STREAM
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = TextEncoder(tokenizer, end_id)
         for block in text_blocks(batches):
-            ids, offsets = encode(block["text"])
-            n_full, remainder = np.divmod(np.diff(offsets) - 1, capacity)
-            row, piece = np.repeat(np.arange(len(block)), n_full + 1), places_within(n_full + 1)
-            length = np.where(piece == 0, remainder[row] + 1, capacity)
-            bounds = offsets_of(length)
-
-            arrival = np.argsort(-length, kind="stable")
-            places = np.empty((len(length), 2), np.int64)
-            places[arrival] = [bins.place(size) for size in length[arrival].tolist()]
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": bounds[:-1] - offsets[row],
-                    "length": length,
-                    "token_ids": unflatten(ids, bounds),
-                    "sequence_id": first_sequence + places[:, 0],
-                    "offset": places[:, 1],
-                }
-            )
-
-    max_streams = min(max(input_bytes(docs) // MIN_STREAM_BYTES, 1), 2**31 - 1)
-    return in_repeatable_order(ids_and_texts(docs).coalesce(max_streams)).mapInArrow(pack, PIECES)
+            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": unflatten(*encode(block["text"]))})
+
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack_stream(tokenize(batches), capacity, open_bins)
+
+    def pack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch[rows] for batch in batches for rows in block_slices(batch["token_ids"]))
+        return _pack_stream(blocks, capacity, open_bins)
+
+    texts, n_streams = ids_and_texts(docs), min(max(input_bytes(docs) // MIN_STREAM_BYTES, 1), 2**31 - 1)
+    if n_streams >= docs.sparkSession.sparkContext.defaultParallelism:
+        return in_repeatable_order(texts.coalesce(n_streams)).mapInArrow(pack_texts, PIECES)
+    tokenized = spread(texts).mapInArrow(tokenize, "doc_id long, token_ids binary")
+    streams = tokenized.repartition(n_streams, "doc_id", "token_ids")
+    return streams.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "token_ids").mapInArrow(pack_ids, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def test_items_take_the_tightest_bin_and_the_fullest_closes(max_open):
         assert bins.n_open == len(free) <= max_open
 
 
-def test_pieces_hold_every_id_and_fill_their_sequences(spark):
+@pytest.mark.parametrize("stream_bytes", [1, 2**40], ids=["packed in place", "gathered"])
+def test_pieces_hold_every_id_and_fill_their_sequences(spark, monkeypatch, stream_bytes):
+    monkeypatch.setattr("gaugecast.llm.packing.MIN_STREAM_BYTES", stream_bytes)
     capacity, rng = 64, random.Random(0)
     exact = [" a" * n for n in (capacity - 1, capacity, 2 * capacity - 1)]
     rows = odd_rows([*(prose(seed, rng.randint(1, 30)) for seed in range(400)), prose(0, 20_000), *exact])
@@ -56,5 +58,13 @@ def test_streams_never_share_a_sequence(spark, monkeypatch):
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 30
 
 
+def test_a_small_corpus_is_tokenized_on_all_cores_and_packed_alike_from_any_layout(spark, capsys):
+    docs = documents(spark, [(n, prose(n, 1 + n % 40)) for n in range(200)])
+    packed, from_one_file = (pack_documents(rows, tokenizer_path(), 0, 64) for rows in (docs, docs.coalesce(1)))
+    packed.explain()
+    assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in capsys.readouterr().out
+    assert packed.collect() == from_one_file.collect()
+
+
 def test_no_documents_give_no_pieces(spark):
     assert assemble_sequences(pack_documents(documents(spark, []), tokenizer_path(), 0)).collect() == []
