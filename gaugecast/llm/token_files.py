@@ -7,10 +7,14 @@ segment lies and how many ids come before it.
 
 Every attempt of a task writes under a name of its own, and `segments` names only the files of
 attempts that Spark committed. What a lost executor leaves behind is therefore never read.
+
+Tasks open the files through PyArrow. In a store that only Spark reaches, such as `viewfs://`, the
+same segments are the rows of the Parquet table `contents` instead. A token is still found without
+decoding any other there, but a look-up scans that table, where it reads only a few bytes of a file.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,17 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 # Positions find their segment by a join on pages of this many ids.
 PAGE_TOKENS = 2**20
 
+PLACE = ["file", "byte_offset"]
+_LISTED = "file string, byte_offset long, n_tokens long"
+
+# Parquet looks at the size of a row group after every segment, so a reader holds only a few at a time.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def _segment(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> bytes:
     documents = np.empty(len(doc_ids), DOCUMENT)
@@ -57,13 +72,30 @@ class Segment:
         return np.frombuffer(self._file.read_at(self._table_bytes, self._table_offset), DOCUMENT)
 
 
-def _by_segment(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Segment, list[dict]]]:
-    """Consecutive rows that name the same segment, with that segment opened."""
-    files, folder = task_file_system(uri)
+def _tasks_can_open(uri: str) -> bool:
+    try:
+        task_file_system(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _with_contents(segments: DataFrame, path: str) -> DataFrame:
+    """Rows that name a segment, with its `content` if the corpus at `path` is kept in a table."""
+    spark, table = segments.sparkSession, f"{path}/contents"
+    return spark.read.parquet(table).drop("n_tokens").join(segments, PLACE) if exists(spark, table) else segments
+
+
+def _opened(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Segment, dict]]:
+    """Each row of `_with_contents`, with the segment that it names."""
     for batch in batches:
-        for (name, byte_offset), rows in groupby(batch.to_pylist(), lambda row: (row["file"], row["byte_offset"])):
-            with files.open_input_file(f"{folder}/{name}") as file:
-                yield Segment(file, byte_offset), list(rows)
+        if "content" in batch.column_names:
+            yield from ((Segment(pa.BufferReader(row["content"]), 0), row) for row in batch.to_pylist())
+            continue
+        files, folder = task_file_system(uri)
+        for row in batch.to_pylist():
+            with files.open_input_file(f"{folder}/{row['file']}") as file:
+                yield Segment(file, row["byte_offset"]), row
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -71,38 +103,48 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     Null or empty text is `end_id` alone. Every row is written: rows without a `doc_id` come last,
     and rows that share one are ordered by the first 32 characters of their text. Other columns are
-    ignored. `path` must be in a store that both Spark and PyArrow reach, such as a shared mount, HDFS
-    or S3; if it exists, FileExistsError is raised.
+    ignored. `path` may be in any store that Spark reaches; if it exists, FileExistsError is raised.
     """
     spark = docs.sparkSession
     if exists(spark, path):
         raise FileExistsError(f"{path} exists; token files are only written to a new folder.")
     tokenizer, uri = ship_tokenizer(spark, tokenizer_path), full_uri(spark, path)
 
+    def encode_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, tokenize, byte_offset = TaskContext.get(), None, 0
+        name = f"tokens-{task.partitionId():08d}-{task.taskAttemptId()}.dac"
+        for block in text_blocks(batches):
+            tokenize = tokenize or TextEncoder(tokenizer, end_id)
+            ids, offsets = tokenize(block["text"])
+            content = _segment(block["doc_id"], ids, offsets)
+            yield pa.record_batch([[name], [byte_offset], [len(ids)], [content]], [*PLACE, "n_tokens", "content"])
+            byte_offset += len(content)
+
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, task = text_blocks(batches), TaskContext.get()
-        if (first := next(blocks, None)) is None:
+        segments = encode_range(batches)
+        if (first := next(segments, None)) is None:
             return
-        tokenize = TextEncoder(tokenizer, end_id)
-        name = f"tokens-{task.partitionId():08d}-{task.taskAttemptId()}.dac"
         files, folder = task_file_system(uri)
         files.create_dir(folder)
-        with files.open_output_stream(f"{folder}/{name}") as file:
-            for block in chain([first], blocks):
-                ids, offsets = tokenize(block["text"])
-                yield pa.record_batch({"file": [name], "byte_offset": [file.tell()], "n_tokens": [len(ids)]})
-                file.write(_segment(block["doc_id"], ids, offsets))
+        with files.open_output_stream(f"{folder}/{first['file'][0]}") as file:
+            for segment in chain([first], segments):
+                file.write(segment["content"][0].as_buffer())
+                yield segment.drop_columns("content")
 
     order = F.col("doc_id").asc_nulls_last()
     # The input partition is a last key, so that even countless copies of one row are cut over many ranges.
     texts = ids_and_texts(docs).withColumn("origin", F.spark_partition_id())
     ranges = texts.repartitionByRange(order, F.substring("text", 1, 32), "origin").drop("origin")
-    written = ranges.sortWithinPartitions(order, "text").mapInArrow(
-        write_range, "file string, byte_offset long, n_tokens long"
-    )
-    segments = with_running_totals(store(written), ["file", "byte_offset"], ["n_tokens"])
+    ranges = ranges.sortWithinPartitions(order, "text")
+    if _tasks_can_open(uri):
+        written = store(ranges.mapInArrow(write_range, _LISTED))
+    else:
+        contents = ranges.mapInArrow(encode_range, f"{_LISTED}, content binary")
+        contents.write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/contents", compression="none")
+        written = spark.read.schema(_LISTED).parquet(f"{path}/contents")
+    segments = with_running_totals(written, PLACE, ["n_tokens"])
     start = (F.col("n_tokens_so_far") - F.col("n_tokens")).alias("start")
-    segments.select("file", "byte_offset", start, "n_tokens").write.parquet(f"{path}/segments")
+    segments.select(*PLACE, start, "n_tokens").write.parquet(f"{path}/segments")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -113,7 +155,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     uri = full_uri(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment, (row,) in _by_segment(uri, batches):
+        for segment, row in _opened(uri, batches):
             documents = segment.documents()
             offsets = offsets_of(documents["n_tokens"])
             yield pa.record_batch(
@@ -126,7 +168,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             )
 
     segments = spark.read.parquet(f"{path}/segments").repartition(shuffle_partitions(spark), "start")
-    return segments.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
+    return _with_contents(segments, path).mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:
@@ -138,17 +180,18 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     uri = full_uri(spark, path)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment, rows in _by_segment(uri, batches):
-            ids = [segment.codes[row["position"] - row["start"]] for row in rows]
-            yield pa.record_batch({"position": [row["position"] for row in rows], "token_id": ids})
+        for segment, row in _opened(uri, batches):
+            ids = [segment.codes[position - row["start"]] for position in row["positions"]]
+            yield pa.record_batch({"position": row["positions"], "token_id": ids})
 
     position, start, last = F.col("position"), F.col("start"), F.col("start") + F.col("n_tokens") - 1
     pages = F.explode(F.sequence(F.floor(start / PAGE_TOKENS), F.floor(last / PAGE_TOKENS)))
     wanted = positions.select(position.cast("long").alias("position")).distinct()
-    return (
+    by_page = (
         wanted.withColumn("page", F.floor(position / PAGE_TOKENS))
         .join(spark.read.parquet(f"{path}/segments").withColumn("page", pages), "page")
         .where(position.between(start, last))
-        .sortWithinPartitions("position")
-        .mapInArrow(look_up, "position long, token_id long")
+        .groupBy("page", *PLACE, "start")
+        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
     )
+    return _with_contents(by_page, path).mapInArrow(look_up, "position long, token_id long")

@@ -1,5 +1,7 @@
 """Token files give back every id, in bulk and one by one."""
 
+import uuid
+
 import numpy as np
 import pytest
 from corpora import bag, documents, library_ids, odd_rows, prose, tokenizer_path
@@ -27,10 +29,21 @@ def test_small_values_take_few_bits():
     assert len(encode(np.arange(80_000) % 256)) < 80_000 * 1.15
 
 
-def test_files_hold_the_corpus_in_id_order(spark, tmp_path, many_ranges):
+@pytest.fixture(params=["local", "viewfs"])
+def store_root(request, spark, tmp_path) -> str:
+    """The test's folder by its own path, and by a mount that only Spark can follow."""
+    if request.param == "local":
+        return str(tmp_path)
+    table = f"lake{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./corpus", tmp_path.as_uri())
+    return f"viewfs://{table}/corpus"
+
+
+def test_files_hold_the_corpus_in_id_order(spark, tmp_path, store_root, many_ranges, monkeypatch):
+    monkeypatch.setattr("gaugecast.llm.token_files.PAGE_TOKENS", 5000)
     rows = odd_rows([*(prose(seed, 40) for seed in range(60)), prose(0, 30_000)])
-    folder = tmp_path / "token files é"
-    write_token_files(documents(spark, rows), str(folder), tokenizer_path(), end_id=2)
+    folder, path = tmp_path / "token files é", f"{store_root}/token files é"
+    write_token_files(documents(spark, rows), path, tokenizer_path(), end_id=2)
     # Made up for the test: what an executor might leave when it is lost while writing.
     (folder / "tokens-00000000-999999.dac").write_bytes(b"DAC1 broken off")
 
@@ -39,16 +52,16 @@ def test_files_hold_the_corpus_in_id_order(spark, tmp_path, many_ranges):
         ids = library_ids(text) + [2]
         expected.append((doc_id, len(corpus), len(ids), np.array(ids, "<u4").tobytes()))
         corpus += ids
-    assert len(list(folder.glob("*.dac"))) > 3
-    assert bag(read_token_files(spark, str(folder))) == bag(expected)
+    assert len(list(folder.glob("contents/*.parquet" if path.startswith("viewfs") else "*.dac"))) > 3
+    assert bag(read_token_files(spark, path)) == bag(expected)
 
     inside = {*range(0, len(corpus), 97), len(corpus) - 1}
     positions = small_table(spark, [(n,) for n in [*inside, 0, -1, len(corpus), None]], "position long")
-    assert bag(tokens_at(positions, str(folder))) == bag((n, corpus[n]) for n in inside)
+    assert bag(tokens_at(positions, path)) == bag((n, corpus[n]) for n in inside)
 
 
-def test_no_documents_give_an_empty_store_that_is_never_replaced(spark, tmp_path):
-    path = str(tmp_path / "tokens")
+def test_no_documents_give_an_empty_store_that_is_never_replaced(spark, store_root):
+    path = f"{store_root}/tokens"
     write_token_files(documents(spark, []), path, tokenizer_path(), end_id=2)
     assert read_token_files(spark, path).collect() == []
     with pytest.raises(FileExistsError):
