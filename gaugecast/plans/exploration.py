@@ -100,6 +100,7 @@ def rain_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataF
     return distributions.histogram(_rain_counts(spark, input_dir), bins)
 
 
+@frees_scratch
 def rain_box_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the exact quartiles, whiskers and outlier counts of reported daily rain."""
     return distributions.box_summary(_rain_counts(spark, input_dir))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from gaugecast.schema import RAIN, SCHEMAS
 from gaugecast.session import small_table
+from gaugecast.sources.storage import scratch_scope
 
 START = datetime.date(2024, 1, 1)
 
@@ -58,6 +59,16 @@ def run_sql(input_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def run_tidily(job, spark, input_dir: str) -> pa.Table:
+    """The result of a job, which must have left no intermediate result that this does not read."""
+    with scratch_scope(spark) as scope:
+        rows = job(spark, input_dir)
+        left = set(scope.folders)
+        scope.free_all_but(rows)
+        assert scope.folders == left, "The job left spent intermediate results behind."
+        return rows.toArrow()
+
+
 def frame_of(rows: DataFrame | pa.Table) -> pd.DataFrame:
     """The rows in pandas, sorted by their exact columns first."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
