@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugecast.llm.exact_dedup import mark_exact_copies
 from gaugecast.llm.jaccard_join import jaccard_components
 from gaugecast.llm.jobs import QUALITY, TOXICITY, packed_pieces, read_corpus_table
-from gaugecast.sources.storage import output_folder, write_table
+from gaugecast.sources.storage import output_folder, scratch_scope, write_table
 
 
 def _with_neutral_names(docs: DataFrame) -> DataFrame:
@@ -72,8 +72,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each is written as Parquet under its name, and read again."""
+    """Apply the stages to the folder's `documents`. Each is written as Parquet under its name, and read again.
+
+    A stage's intermediate results are freed as soon as it is written.
+    """
     docs, folder = read_corpus_table(spark, sf_dir), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

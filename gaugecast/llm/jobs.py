@@ -25,7 +25,7 @@ from gaugecast.llm.source_divergence import audit_sources
 from gaugecast.llm.token_files import read_token_files, write_token_files
 from gaugecast.llm.tokenizing import vocabulary_path
 from gaugecast.llm.toxicity import ToxicityModel, fit_toxicity
-from gaugecast.sources.storage import output_folder
+from gaugecast.sources.storage import frees_scratch, output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -76,11 +76,13 @@ QUALITY = Classification("quality", fit_quality, n_folds=3, held_out_fold=1, thr
 TOXICITY = Classification("toxic", fit_toxicity, n_folds=4, held_out_fold=2, threshold=0.3)
 
 
+@frees_scratch
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how likely each document is good text, by how it compresses."""
     return QUALITY.report(spark, input_dir)
 
 
+@frees_scratch
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how likely each document is toxic, also where its insults are disguised."""
     return TOXICITY.report(spark, input_dir)
@@ -100,6 +102,7 @@ def best_fit_packing(
     return packed_pieces(read_corpus_table(spark, input_dir), capacity, tokenizer_dir).drop("token_ids")
 
 
+@frees_scratch
 def token_id_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -110,6 +113,7 @@ def token_id_files(
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+@frees_scratch
 def line_dedup(spark: SparkSession, input_dir: str, min_length: int = 10) -> DataFrame:
     """Keep each shared line only in the first document that has it, and report what is left of every text."""
     docs = ids_and_texts(read_corpus_table(spark, input_dir))
@@ -117,6 +121,7 @@ def line_dedup(spark: SparkSession, input_dir: str, min_length: int = 10) -> Dat
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+@frees_scratch
 def shuffled_shards(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, n_shards: int = 24, seed: int = 0
 ) -> DataFrame:
@@ -137,12 +142,14 @@ def shuffled_shards(
     )
 
 
+@frees_scratch
 def exact_dedup(spark: SparkSession, input_dir: str, keep: str = "largest") -> DataFrame:
     """Group the documents whose texts are identical, and report which one of each group stays."""
     marked = mark_exact_copies(ids_and_texts(read_corpus_table(spark, input_dir)), keep=keep)
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
 
 
+@frees_scratch
 def byte_bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode the ids again, and report digests of both."""
     ranks = read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir))
@@ -154,16 +161,19 @@ def byte_bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str
     )
 
 
+@frees_scratch
 def jaccard_groups(spark: SparkSession, input_dir: str, n_words: int = 3, threshold: float = 0.9) -> DataFrame:
     """Group the documents that share nearly all their word shingles."""
     return jaccard_components(read_corpus_table(spark, input_dir), n_words, threshold)
 
 
+@frees_scratch
 def embedding_near_dedup(spark: SparkSession, input_dir: str, threshold: float = 0.93) -> DataFrame:
     """Group the embeddings of each label that point nearly the same way, and report which one of each group stays."""
     return near_duplicate_vectors(read_corpus_table(spark, input_dir, "embeddings"), threshold)
 
 
+@frees_scratch
 def source_divergence(
     spark: SparkSession, input_dir: str, min_docs: int = 30, smoothing: int = 5, top_terms: int = 50
 ) -> DataFrame:
@@ -171,6 +181,7 @@ def source_divergence(
     return audit_sources(read_corpus_table(spark, input_dir), min_docs, smoothing, top_terms)
 
 
+@frees_scratch
 def benchmark_contamination(spark: SparkSession, input_dir: str, window: int = 10) -> DataFrame:
     """Report how many words of each document repeat a benchmark passage, and of which items."""
     docs, benchmark = (read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark"))
@@ -185,6 +196,7 @@ def benchmark_contamination(spark: SparkSession, input_dir: str, window: int = 1
     )
 
 
+@frees_scratch
 def centroid_clusters(
     spark: SparkSession, input_dir: str, n_clusters: int = 16, rounds: int = 3, seed: int = 1, dimensions: int = 64
 ) -> DataFrame:
