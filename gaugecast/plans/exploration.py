@@ -95,6 +95,7 @@ def _rain_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(distributions.value_counts(read_table(spark, input_dir, "observations"), [RAIN]))
 
 
+@frees_scratch
 def rain_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
     """Show the distribution of reported daily rain in equal bins."""
     return distributions.histogram(_rain_counts(spark, input_dir), bins)
@@ -106,11 +107,13 @@ def rain_box_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return distributions.box_summary(_rain_counts(spark, input_dir))
 
 
+@frees_scratch
 def rain_density_curve(spark: SparkSession, input_dir: str, points: int = 200) -> DataFrame:
     """Estimate the smooth density of reported daily rain on a grid."""
     return distributions.density_curve(_rain_counts(spark, input_dir), points)
 
 
+@frees_scratch
 def wet_log_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
     """Show the distribution of log rain on wet training days, the scale on which amounts are learned."""
     wet = train_rows(read_split(spark, input_dir)).where("is_wet = 1").select(F.log(LABEL).alias("log_rain"))

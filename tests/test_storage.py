@@ -23,6 +23,7 @@ from gaugecast.sources.csv_files import read_export, write_csv
 from gaugecast.sources.partitioned import Layout
 from gaugecast.sources.storage import materialize, scratch_scope, store, store_bucketed, write_table, write_tables
 from gaugecast.sources.tables import read_table
+from gaugecast.streaming.arrivals import catch_up, read_arrivals
 from gaugecast.streaming.sinks import LatestReports
 
 
@@ -118,6 +119,17 @@ def test_a_job_keeps_only_what_its_result_reads_and_the_command_line_nothing(spa
     assert new_scratch() == 1 and cleaned.count() == len(pd.read_parquet(tmp_path / "result"))
 
 
+def test_a_stream_frees_the_intermediate_results_of_each_batch(spark, small_dir, new_scratch, tmp_path):
+    held = []
+
+    def apply_batch(batch, _):
+        store(batch)
+        held.append(new_scratch())
+
+    catch_up(read_arrivals(spark, small_dir, "observations", ["date"], str(tmp_path)), apply_batch, str(tmp_path))
+    assert held == [1, 1, 1] and new_scratch() == 0
+
+
 def test_computing_the_panel_again_cannot_change_the_count_of_silent_days(spark, odd_dir, tmp_path, monkeypatch):
     panel, clean = read_panel(spark, odd_dir), cleaning.clean
     monkeypatch.setattr(cleaning, "clean", lambda rows: clean(rows.union(rows).distinct()))
