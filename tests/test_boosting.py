@@ -16,7 +16,7 @@ from gaugecast.models.losses import LOGISTIC, SQUARED, HuberLoss
 from gaugecast.models.preparation import input_array
 from gaugecast.models.settings import TreeSettings
 from gaugecast.models.trees import Stage, boost
-from gaugecast.session import small_table
+from gaugecast.session import concurrently, small_table
 
 
 def examples_of(spark, x, label, max_bins=128):
@@ -112,3 +112,22 @@ def test_a_single_date_and_a_perfect_fit_end_the_boosting(spark):
     for own in (examples, one_part):
         model = boost(own, TreeSettings(max_depth=2, learning_rate=0.05))
         assert model.n_trees == 8 and outputs(model, rows) == [0, 4] * 5
+
+
+def test_large_fits_take_turns_without_cached_copies_and_grow_the_same_trees(spark, monkeypatch):
+    x = np.arange(300) % 20
+    rows, examples = examples_of(spark, x, x + np.random.default_rng(3).random(300))
+    settings = TreeSettings(max_depth=1, learning_rate=0.4, n_trees=3, row_share=0.8)
+    expected, fit, running, seen = outputs(boost(examples, settings), rows), RandomForestRegressor._fit, [], []
+
+    def watching(grower, rows):
+        running.append(grower)
+        forest = fit(grower, rows)
+        seen.append((len(running), spark._jsparkSession.sharedState().cacheManager().isEmpty()))
+        running.pop()
+        return forest
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", watching)
+    monkeypatch.setattr(trees, "LARGE_ROWS_PER_CORE", 0)
+    models = concurrently(spark, *[lambda: boost(examples, settings)] * 2)
+    assert seen == [(1, True)] * 6 and [outputs(model, rows) for model in models] == [expected] * 2
