@@ -112,6 +112,16 @@ def test_a_scope_frees_spent_rounds_and_everything_after_a_failure(spark, new_sc
     assert new_scratch() == 0
 
 
+def test_materializing_frees_the_shuffles_behind_the_rows(spark):
+    def shuffles():
+        return set(spark._jsc.env().mapOutputTracker().shuffleStatuses().keys().mkString(" ").split())
+
+    rows, before = spark.range(100).repartition(3, "id").groupBy(F.col("id") % 2).count(), shuffles()
+    saved = materialize(rows)
+    assert shuffles() <= before
+    assert sorted(saved.collect()) == sorted(rows.collect()) == [(0, 50), (1, 50)]
+
+
 def test_a_job_keeps_only_what_its_result_reads_and_the_command_line_nothing(spark, odd_dir, new_scratch, tmp_path):
     main(["clean_panel", "--input", odd_dir, "--output", str(tmp_path)])
     assert new_scratch() == 0
