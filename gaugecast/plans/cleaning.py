@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugecast.models.imputation import MedianImputer
 from gaugecast.operators.cleaning import clean, fill_report, has_signal
 from gaugecast.operators.gaps import audit_gaps, insert_missing_days, pad_years
-from gaugecast.operators.panel import daily_panel, stack_sources
+from gaugecast.operators.panel import by_station, daily_panel, stack_sources
 from gaugecast.plans.inputs import read_future, read_panel
 from gaugecast.schema import KEY, MEASURES, WEATHER
 from gaugecast.session import concurrently, small_table
@@ -37,7 +37,7 @@ def clean_panel(
 
 def cleaning_fill_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how much of each cleaned temperature and wind series was measured, and how the rest was filled."""
-    return fill_report(read_panel(spark, input_dir))
+    return fill_report(by_station(read_panel(spark, input_dir)))
 
 
 def gap_repair(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def gap_repair(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
 def pad_station_years(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pad every observed station-year to a full calendar, so that years can be compared day by day."""
-    return pad_years(read_panel(spark, input_dir)).select(*KEY, "year", "doy", "is_added", *MEASURES)
+    return pad_years(by_station(read_panel(spark, input_dir))).select(*KEY, "year", "doy", "is_added", *MEASURES)
 
 
 @frees_scratch

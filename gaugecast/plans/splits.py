@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.models.tuning import score_climatology
 from gaugecast.operators import splits, weights
 from gaugecast.operators.distributions import describe, value_counts
+from gaugecast.operators.panel import by_station
 from gaugecast.plans.inputs import read_labelled, read_panel, read_split
 from gaugecast.schema import KEY, LABEL, MEASURES
 from gaugecast.sources.storage import frees_scratch, materialize, output_folder, write_tables
@@ -37,12 +38,12 @@ def training_split(
 
 def station_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the exact upper quantiles of each station's daily rain."""
-    return weights.tail_quantiles(read_labelled(spark, input_dir))
+    return weights.tail_quantiles(by_station(read_labelled(spark, input_dir)))
 
 
 def tail_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weight labelled rows by how far into their station's upper tail their rain lies."""
-    weighted = weights.with_tail_weights(read_labelled(spark, input_dir))
+    weighted = weights.with_tail_weights(by_station(read_labelled(spark, input_dir)))
     return weighted.select(*KEY, LABEL, "global_weight", "station_weight")
 
 
@@ -61,7 +62,7 @@ def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def wet_holdout_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split each station's wet days into tuning rows and a last-year holdout."""
-    wet = splits.with_wet_holdout(read_labelled(spark, input_dir)).where("is_wet = 1")
+    wet = splits.with_wet_holdout(by_station(read_labelled(spark, input_dir))).where("is_wet = 1")
     return wet.select(*KEY, LABEL, "cutoff", "role", "n_train_wet", "n_validation_wet", "tunable")
 
 
@@ -78,13 +79,13 @@ def year_folds(spark: SparkSession, input_dir: str, folds: int = 3, years_per_fo
 
 def expanding_folds(spark: SparkSession, input_dir: str, folds: int = 5) -> DataFrame:
     """Assign each station's rows to time-ordered folds with a growing training period."""
-    rows = splits.in_expanding_folds(read_labelled(spark, input_dir), folds)
+    rows = splits.in_expanding_folds(by_station(read_labelled(spark, input_dir)), folds)
     return rows.select("fold", *KEY, "row_index", "role")
 
 
 def shuffled_folds(spark: SparkSession, input_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Deal each station's rows at random, but repeatably, into near-equal folds."""
-    return splits.with_shuffled_fold(read_labelled(spark, input_dir).select(KEY), folds, seed)
+    return splits.with_shuffled_fold(by_station(read_labelled(spark, input_dir).select(KEY)), folds, seed)
 
 
 @frees_scratch
