@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.models.tuning import score_climatology
 from gaugecast.operators import splits, weights
 from gaugecast.operators.distributions import describe, value_counts
-from gaugecast.operators.panel import by_station
+from gaugecast.operators.panel import by_station, materialize_by_station
 from gaugecast.plans.inputs import read_labelled, read_panel, read_split
 from gaugecast.schema import KEY, LABEL, MEASURES
+from gaugecast.session import joins_in_buckets
 from gaugecast.sources.storage import frees_scratch, materialize, output_folder, write_tables
 
 
@@ -66,14 +67,13 @@ def wet_holdout_split(spark: SparkSession, input_dir: str) -> DataFrame:
     return wet.select(*KEY, LABEL, "cutoff", "role", "n_train_wet", "n_validation_wet", "tunable")
 
 
-def _year_folds(rows: DataFrame, folds: int, years_per_fold: int) -> DataFrame:
-    rows = materialize(rows)
-    return splits.in_year_folds(rows, splits.validation_years(rows, folds, years_per_fold), years_per_fold)
+def _year_folds(stored: DataFrame, folds: int, years_per_fold: int) -> DataFrame:
+    return splits.in_year_folds(stored, splits.validation_years(stored, folds, years_per_fold), years_per_fold)
 
 
 def year_folds(spark: SparkSession, input_dir: str, folds: int = 3, years_per_fold: int = 1) -> DataFrame:
     """Assign rows to forward-moving folds that each validate on whole calendar years."""
-    rows = _year_folds(read_labelled(spark, input_dir).select(KEY), folds, years_per_fold)
+    rows = _year_folds(materialize(read_labelled(spark, input_dir).select(KEY)), folds, years_per_fold)
     return rows.select("fold", *KEY, "validation_year", "role")
 
 
@@ -93,4 +93,6 @@ def climatology_fold_scores(
     spark: SparkSession, input_dir: str, folds: int = 3, years_per_fold: int = 1
 ) -> DataFrame:
     """Cross-validate the smoothed station-month mean as a baseline, refitting it in every year fold."""
-    return score_climatology(_year_folds(read_labelled(spark, input_dir).select(*KEY, LABEL), folds, years_per_fold))
+    rows = materialize_by_station(read_labelled(spark, input_dir).select(*KEY, LABEL))
+    with joins_in_buckets(spark):
+        return materialize(score_climatology(_year_folds(rows, folds, years_per_fold)))
